@@ -47,18 +47,22 @@ def normalize_units(events: DataFrame, rules: tuple[UnitRule, ...] = METRIC_RULE
     })
 
 
-def stay_chart_events(chartevents: DataFrame, icustays: DataFrame,
-                      rules: tuple[UnitRule, ...] = METRIC_RULES) -> DataFrame:
-    """Valid chart measurements inside their ICU stay, in metric units.
+def valid_chart_row() -> Column:
+    """Chart rows not marked in error (null ``error`` kept) that carry a number."""
+    return ~F.col("error").eqNullSafe(1) & F.col("valuenum").isNotNull()
+
+
+def chart_rows_in_stays(chartevents: DataFrame, icustays: DataFrame) -> DataFrame:
+    """Valid chart rows inside their ICU stay, before unit conversion.
 
     A row is kept when its ``icustay_id`` names a stay with
     ``intime <= charttime <= outtime`` (both inclusive; a null ``outtime`` matches
-    nothing), ``error`` is not 1 (null kept) and ``valuenum`` is not null.
-    ``subject_id`` comes from the event and ``hadm_id`` from the stay.
+    nothing), ``error`` is not 1 and ``valuenum`` is not null.  ``subject_id``
+    comes from the event and ``hadm_id`` from the stay; ``value`` is still text.
     """
-    ev = chartevents.where(
-        ~F.col("error").eqNullSafe(1) & F.col("valuenum").isNotNull()
-    ).select("subject_id", "icustay_id", "charttime", "itemid", "value", "valueuom")
+    ev = chartevents.where(valid_chart_row()).select(
+        "subject_id", "icustay_id", "charttime", "itemid", "value", "valueuom"
+    )
     st = _stays(icustays, "icustay_id", "hadm_id", "intime", "outtime")
     joined = ev.join(
         st,
@@ -68,11 +72,20 @@ def stay_chart_events(chartevents: DataFrame, icustays: DataFrame,
     )
     return joined.select(
         ev["subject_id"], st["hadm_id"], ev["icustay_id"], ev["charttime"], ev["itemid"],
-        converted_value(ev["value"], ev["valueuom"], rules).alias("value"),
-        converted_unit(ev["valueuom"], rules).alias("valueuom"),
+        ev["value"], ev["valueuom"],
     )
 
 
+def stay_chart_events(chartevents: DataFrame, icustays: DataFrame,
+                      rules: tuple[UnitRule, ...] = METRIC_RULES) -> DataFrame:
+    """Valid chart measurements inside their ICU stay, in metric units.
+
+    See :func:`chart_rows_in_stays` for the stay filter; ``value`` becomes the
+    converted double and ``valueuom`` the converted unit.
+    """
+    return normalize_units(chart_rows_in_stays(chartevents, icustays), rules)
+
+
 def _lab_window_join(labevents: DataFrame, icustays: DataFrame, lookback: str) -> DataFrame:
     st = _stays(icustays, "subject_id", "hadm_id", "icustay_id", "intime", "outtime")
     lab = labevents.select("row_id", "hadm_id", "charttime", "itemid", "value", "valuenum", "valueuom")

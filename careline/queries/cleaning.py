@@ -14,7 +14,7 @@ from careline.queries.sql_parts import (
 from careline.sources.tables import Tables
 
 
-def _ranges(t: Tables, per_label: str = "last") -> DataFrame:
+def per_item_rules(t: Tables, per_label: str = "last") -> DataFrame:
     return cleaning.item_ranges(t["d_items"], cleaning.range_rules(t["variable_ranges"]), per_label)
 
 
@@ -30,7 +30,7 @@ SELECT level2, outlier_low, valid_low, impute, valid_high, outlier_high FROM var
 
 def item_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rule attached to the highest item id carrying its label."""
-    return _ranges(Tables(spark, tables_dir), "last")
+    return per_item_rules(Tables(spark, tables_dir), "last")
 
 
 ITEM_RANGES_SQL = ITEM_RANGES_CTE
@@ -38,7 +38,7 @@ ITEM_RANGES_SQL = ITEM_RANGES_CTE
 
 def item_ranges_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rule attached to every item carrying its label."""
-    return _ranges(Tables(spark, tables_dir), "all")
+    return per_item_rules(Tables(spark, tables_dir), "all")
 
 
 ITEM_RANGES_ALL_SQL = """
@@ -50,7 +50,7 @@ FROM d_items d JOIN variable_ranges r ON d.label = r.level2
 def imputed_chart_events(t: Tables) -> DataFrame:
     """Stay chart events cleaned with the per-item rules."""
     events = extract.stay_chart_events(t["chartevents"], t["icustays"])
-    return cleaning.impute_outliers(events, _ranges(t))
+    return cleaning.impute_outliers(events, per_item_rules(t))
 
 
 def impute_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def imputed_lab_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stay lab results with NaN and implausible values replaced, every row kept."""
     t = Tables(spark, tables_dir)
     events = extract.stay_lab_events(t["labevents"], t["icustays"])
-    return cleaning.impute_outliers(events, _ranges(t))
+    return cleaning.impute_outliers(events, per_item_rules(t))
 
 
 _STAY_LABS = f"SELECT subject_id, hadm_id, icustay_id, charttime, itemid, value, valueuom FROM ({STAY_LAB_EVENTS_CTE})"
