@@ -42,6 +42,14 @@ def range_rules(variable_ranges: DataFrame) -> DataFrame:
     )
 
 
+def assert_unique_rules(variable_ranges: DataFrame) -> None:
+    """Raise DuplicateRuleError when a rule label occurs twice (one tiny job over the rule table)."""
+    repeated = (variable_ranges.groupBy("level2").count().where(F.col("count") > 1)
+                .select("level2").limit(1).collect())
+    if repeated:
+        raise DuplicateRuleError(f"repeated plausibility rule label: {repeated[0]['level2']!r}")
+
+
 def item_ranges(d_items: DataFrame, rules: DataFrame, per_label: str = "last") -> DataFrame:
     """Per-item rules: ``itemid, valid_low, valid_high, impute``.
 
