@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that reads as a number once outer spaces are trimmed: decimal or
@@ -56,26 +56,25 @@ METRIC_RULES: tuple[UnitRule, ...] = (
 )
 
 
-def _chain(unit: Column, rules: tuple[UnitRule, ...], pick: Callable[[UnitRule], Column],
+def _chain(lower_unit: Column, rules: tuple[UnitRule, ...], pick: Callable[[UnitRule], Column],
            otherwise: Column) -> Column:
-    lower = F.lower(unit)
     expr = None
     for rule in rules:
-        cond = rule.matches(lower)
+        cond = rule.matches(lower_unit)
         expr = F.when(cond, pick(rule)) if expr is None else expr.when(cond, pick(rule))
     return otherwise if expr is None else expr.otherwise(otherwise)
 
 
 def converted_value(value_text: Column, unit: Column,
                     rules: tuple[UnitRule, ...] = METRIC_RULES) -> Column:
-    """The value after unit conversion, read from the measurement text."""
+    """The value after unit conversion, read from the measurement text (one-column form)."""
     number = text_to_double(value_text)
-    return _chain(unit, rules, lambda r: r.convert(number), number)
+    return _chain(F.lower(unit), rules, lambda r: r.convert(number), number)
 
 
 def converted_unit(unit: Column, rules: tuple[UnitRule, ...] = METRIC_RULES) -> Column:
     """The unit after conversion; unmatched and null units are unchanged."""
-    return _chain(unit, rules, lambda r: F.lit(r.unit), unit)
+    return _chain(F.lower(unit), rules, lambda r: F.lit(r.unit), unit)
 
 
 def is_converted(unit: Column, rules: tuple[UnitRule, ...] = METRIC_RULES) -> Column:
@@ -85,3 +84,39 @@ def is_converted(unit: Column, rules: tuple[UnitRule, ...] = METRIC_RULES) -> Co
     for rule in rules:
         cond = cond | F.coalesce(rule.matches(lower), F.lit(False))
     return cond
+
+
+_NUMBER = "__number"
+_LOWER_UNIT = "__lower_unit"
+_RAW_TEXT = "__raw_text"
+
+
+def convert_units(df: DataFrame, value: str = "value", unit: str = "valueuom",
+                  rules: tuple[UnitRule, ...] = METRIC_RULES,
+                  text_key: str | None = None) -> DataFrame:
+    """Replace the text column ``value`` and the unit ``unit`` by the metric double and unit.
+
+    The parsed number and the lower-cased unit are computed once in their own
+    projection and shared by every rule branch, which keeps the generated code
+    small.  With ``text_key`` set, a further column of that name holds the raw
+    text for unconverted rows and the converted number as text otherwise (the
+    identity of a reposted result).
+    """
+    staged = df.withColumns({
+        _NUMBER: text_to_double(F.col(value)),
+        _LOWER_UNIT: F.lower(F.col(unit)),
+        _RAW_TEXT: F.col(value),
+    })
+    number, lower = F.col(_NUMBER), F.col(_LOWER_UNIT)
+    converted = staged.withColumns({
+        value: _chain(lower, rules, lambda r: r.convert(number), number),
+        unit: _chain(lower, rules, lambda r: F.lit(r.unit), F.col(unit)),
+        "__converted": F.coalesce(
+            _chain(lower, rules, lambda r: F.lit(True), F.lit(False)), F.lit(False)),
+    })
+    if text_key is not None:
+        converted = converted.withColumn(
+            text_key,
+            F.when(F.col("__converted"), F.col(value).cast("string")).otherwise(F.col(_RAW_TEXT)),
+        )
+    return converted.drop(_NUMBER, _LOWER_UNIT, _RAW_TEXT, "__converted")

@@ -11,13 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careline.functions.values import (
-    METRIC_RULES,
-    UnitRule,
-    converted_unit,
-    converted_value,
-    is_converted,
-)
+from careline.functions.values import METRIC_RULES, UnitRule, convert_units
 
 EVENT_COLUMNS = ["subject_id", "hadm_id", "icustay_id", "charttime", "itemid", "value", "valueuom"]
 
@@ -41,10 +35,7 @@ def normalize_units(events: DataFrame, rules: tuple[UnitRule, ...] = METRIC_RULE
     Keeps every input row (repeats included) and replaces the text ``value`` and
     ``valueuom`` by the converted double and unit; other columns pass through.
     """
-    return events.withColumns({
-        "value": converted_value(F.col("value"), F.col("valueuom"), rules),
-        "valueuom": converted_unit(F.col("valueuom"), rules),
-    })
+    return convert_units(events, "value", "valueuom", rules)
 
 
 def valid_chart_row() -> Column:
@@ -117,23 +108,15 @@ def stay_lab_events(labevents: DataFrame, icustays: DataFrame, lookback: str = L
     number otherwise (``7`` and ``7.0`` stay two rows).
     """
     positive = labevents.where(positive_number(F.col("valuenum")))
-    rows = _lab_window_join(positive, icustays, lookback)
-    number = converted_value(F.col("value"), F.col("valueuom"), rules)
-    rows = rows.select(
-        "subject_id", "hadm_id", "icustay_id", "charttime", "itemid",
-        number.alias("value_num"),
-        converted_unit(F.col("valueuom"), rules).alias("unit"),
-        F.when(is_converted(F.col("valueuom"), rules), number.cast("string"))
-        .otherwise(F.col("value")).alias("value_text"),
-    )
-    keys = ["subject_id", "hadm_id", "icustay_id", "charttime", "itemid", "unit", "value_text"]
-    # value_num is a function of (unit, value_text) within a group, so any row of
-    # the group carries the right number.
+    rows = convert_units(_lab_window_join(positive, icustays, lookback), rules=rules,
+                         text_key="value_text")
+    keys = ["subject_id", "hadm_id", "icustay_id", "charttime", "itemid", "valueuom", "value_text"]
+    # The converted value is a function of (unit, value_text) within a group, so
+    # any row of the group carries the right number.
     return (
         rows.groupBy(*keys)
-        .agg(F.first("value_num").alias("value"))
-        .select("subject_id", "hadm_id", "icustay_id", "charttime", "itemid", "value",
-                F.col("unit").alias("valueuom"))
+        .agg(F.first("value").alias("value"))
+        .select(*EVENT_COLUMNS)
     )
 
 
