@@ -27,11 +27,11 @@ def complete_measurements(events: DataFrame) -> DataFrame:
     return events.where(cond)
 
 
-def bucket_measurements(events: DataFrame, width: str = "1 hour") -> DataFrame:
-    """Sum, mean and count of values per stay, item, unit and clock bucket of ``width``.
+def bucket_partials(events: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Per stay, item, unit and clock bucket: ``value_sum`` and ``value_count`` of complete rows.
 
-    Buckets are half-open ``[charttime_start, charttime_end)`` and aligned to the
-    clock; empty buckets give no row and repeated rows count each time.
+    Sums and counts add up across batches, so this is also the unit of
+    incremental upkeep; the mean is derived at the end.
     """
     agg = complete_measurements(events).groupBy(
         *MEASUREMENT_KEYS, bucket(F.col("charttime"), width).alias("w")
@@ -43,15 +43,28 @@ def bucket_measurements(events: DataFrame, width: str = "1 hour") -> DataFrame:
         *MEASUREMENT_KEYS,
         F.col("w.start").alias("charttime_start"),
         F.col("w.end").alias("charttime_end"),
-        "value_sum",
+        "value_sum", "value_count",
+    )
+
+
+def finish_buckets(partials: DataFrame) -> DataFrame:
+    """Bucket sums and counts with the mean added, in the published column order."""
+    return partials.select(
+        *MEASUREMENT_KEYS, "charttime_start", "charttime_end", "value_sum",
         (F.col("value_sum") / F.col("value_count")).alias("value_avg"),
-        "value_count",
-    ).select(
-        *MEASUREMENT_KEYS, "charttime_start", "charttime_end", "value_sum", "value_avg",
-        "value_count",
+        F.col("value_count").cast("long").alias("value_count"),
     )
 
 
+def bucket_measurements(events: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Sum, mean and count of values per stay, item, unit and clock bucket of ``width``.
+
+    Buckets are half-open ``[charttime_start, charttime_end)`` and aligned to the
+    clock; empty buckets give no row and repeated rows count each time.
+    """
+    return finish_buckets(bucket_partials(events, width))
+
+
 def hourly_measurements(events: DataFrame) -> DataFrame:
     """Hourly sum, mean and count of values per stay, item and unit."""
     return bucket_measurements(events, "1 hour")
