@@ -9,12 +9,18 @@ from careline.operators import extract, hourly
 from careline.queries.sql_parts import (
     COHORT_CTE,
     PATIENT_STATIC_CTE,
+    STAY_CHART_EVENTS_CTE,
     bucket_sql,
     hourly_starts_sql,
     imputed_sql,
-    STAY_CHART_EVENTS_CTE,
 )
-from careline.queries.extraction import DIAGNOSIS_CODES_CTE, EPISODES_VASOPRESSOR_SQL, STAY_NOTES_CTE
+from careline.queries.extraction import (
+    DIAGNOSIS_CODES_CTE,
+    EPISODES_VASOPRESSOR_SQL,
+    EPISODES_VENTILATION_SQL,
+    STAY_LAB_EVENTS_SQL as STAY_LABS_SQL,
+    STAY_NOTES_CTE,
+)
 from careline.operators.cleaning import impute_outliers, item_ranges, range_rules
 from careline.sources.tables import Tables
 
@@ -141,3 +147,31 @@ COHORT_NOTES_SQL = f"""
 SELECT * FROM ({STAY_NOTES_CTE})
 WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
+
+
+def cohort_hourly_lab_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly lab aggregates of the study cohort's stays."""
+    t = Tables(spark, tables_dir)
+    labs = ops.restrict_to_stays(extract.stay_lab_events(t["labevents"], t["icustays"]),
+                                 _cohort_stays(t))
+    return hourly.hourly_measurements(labs)
+
+
+COHORT_HOURLY_LAB_MEASUREMENTS_SQL = f"""
+SELECT * FROM ({bucket_sql(STAY_LABS_SQL)})
+WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
+"""
+
+
+def cohort_ventilation_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly ventilation start counts of the study cohort's stays."""
+    t = Tables(spark, tables_dir)
+    episodes = ops.restrict_to_stays(
+        extract.ventilation_episodes(t["ventilation_durations"], t["icustays"]), _cohort_stays(t))
+    return hourly.hourly_starts(episodes, "ventnum")
+
+
+COHORT_VENTILATION_STARTS_SQL = f"""
+SELECT * FROM ({hourly_starts_sql(EPISODES_VENTILATION_SQL, 'ventnum')})
+WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
+"""

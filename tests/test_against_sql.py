@@ -40,6 +40,10 @@ PAIRS = {
     "cohort_drug_starts": (cohort.cohort_drug_starts, cohort.COHORT_DRUG_STARTS_SQL),
     "cohort_diagnosis_codes": (cohort.cohort_diagnosis_codes, cohort.COHORT_DIAGNOSIS_CODES_SQL),
     "cohort_notes": (cohort.cohort_notes, cohort.COHORT_NOTES_SQL),
+    "cohort_hourly_lab_measurements": (cohort.cohort_hourly_lab_measurements,
+                                       cohort.COHORT_HOURLY_LAB_MEASUREMENTS_SQL),
+    "cohort_ventilation_starts": (cohort.cohort_ventilation_starts,
+                                  cohort.COHORT_VENTILATION_STARTS_SQL),
     "range_rules": (cleaning.range_rules, cleaning.RANGE_RULES_SQL),
     "item_ranges": (cleaning.item_ranges, cleaning.ITEM_RANGES_SQL),
     "item_ranges_all": (cleaning.item_ranges_all, cleaning.ITEM_RANGES_ALL_SQL),
