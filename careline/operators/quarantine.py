@@ -59,8 +59,8 @@ def lab_events_quarantine(labevents: DataFrame, icustays: DataFrame,
     """Lab rows that attach to no stay: no stay of the admission, not positive, or outside every window.
 
     The result joins each stay of its admission; per-row flags are then folded
-    with one aggregation keyed by (hadm_id, row_id), which the join's partitioning
-    on hadm_id already satisfies when the join is sort-merge.
+    by ``row_id`` (unique per result).  Folding by row rather than by admission
+    leaves the join free to split a hot admission across tasks.
     """
     lab = labevents.select("row_id", "hadm_id", "charttime", "valuenum")
     st = icustays.select(F.col("hadm_id").alias("_hadm"), "intime", "outtime")
@@ -69,7 +69,7 @@ def lab_events_quarantine(labevents: DataFrame, icustays: DataFrame,
         F.col("charttime").between(F.col("intime") - F.expr(f"INTERVAL {lookback}"), F.col("outtime")),
         F.lit(False),
     )
-    per_row = joined.groupBy("hadm_id", "row_id").agg(
+    per_row = joined.groupBy("row_id").agg(
         F.max(F.col("_hadm").isNotNull()).alias("has_stay"),
         F.max(in_window).alias("in_window"),
         F.max(positive_number(F.col("valuenum"))).alias("positive"),

@@ -14,8 +14,9 @@ from careline.functions.values import METRIC_RULES, UnitRule, converted_unit, co
 # Relative error of the approximate distinct count (HyperLogLog++); 1% keeps every
 # item within 5% with a wide margin.
 DISTINCT_RSD = 0.01
-# Accuracy of the approximate percentiles; the rank error is at most rows / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Accuracy of the approximate percentiles; the rank error is at most rows / accuracy,
+# here 0.1% of an item's rows, well inside a 1% review tolerance.
+PERCENTILE_ACCURACY = 1_000
 PERCENTILES = (0.05, 0.5, 0.95)
 
 

@@ -53,20 +53,30 @@ def conform(df: DataFrame, schema: T.StructType, required: list[str] | None = No
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = "parquet", required: list[str] | None = None,
-               table: str | None = None, **options: str) -> DataFrame:
-    """Read one table, bound to ``schema`` when given (see :func:`conform`)."""
-    df = spark.read.format(fmt).options(**options).load(path)
+               table: str | None = None, check_columns: bool = True,
+               **options: str) -> DataFrame:
+    """Read one table, bound to ``schema`` when given.
+
+    With ``check_columns`` the file's own schema is read first and checked (see
+    :func:`conform`), which costs one small job per table.  Without it the
+    declared schema is handed to the reader directly: no schema inference runs,
+    and a declared column the files lack reads as null.
+    """
+    reader = spark.read.format(fmt).options(**options)
     if schema is None:
-        return df
-    return conform(df, schema, required, table or path)
+        return reader.load(path)
+    if not check_columns:
+        return reader.schema(schema).load(path)
+    return conform(reader.load(path), schema, required, table or path)
 
 
 class Tables:
     """The raw tables of one data set, read lazily with their declared schemas.
 
-    ``Tables(spark, folder)["chartevents"]`` reads ``<folder>/chartevents.parquet``.
-    ``required`` maps a table name to the columns that must exist; by default
-    every declared column of the table is required.
+    ``Tables(spark, folder)["chartevents"]`` reads ``<folder>/chartevents.parquet``
+    with its declared schema.  When ``required`` is given (a table name mapped to
+    the columns that must exist), each table's own schema is checked first and a
+    missing required column raises :class:`MissingColumnError`.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet",
@@ -74,7 +84,7 @@ class Tables:
         self.spark = spark
         self.tables_dir = tables_dir
         self.fmt = fmt
-        self.required = required or {}
+        self.required = required
         self.options = options
         self._cache: dict[str, DataFrame] = {}
 
@@ -83,8 +93,9 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
+            check = self.required is not None
             self._cache[name] = read_table(
                 self.spark, self.path(name), schemas.RAW_TABLES.get(name), self.fmt,
-                self.required.get(name), name, **self.options,
+                (self.required or {}).get(name), name, check, **self.options,
             )
         return self._cache[name]
