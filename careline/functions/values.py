@@ -1,12 +1,13 @@
 """Column expressions for measurement values and units.
 
 Everything here is a built-in Spark expression, so it runs inside whole-stage
-code generation with no Python in the row path.
+code generation with no Python in the row path.  The conversion rules are SQL
+snippets: the whole rule chain becomes one ``CASE`` expression, which is cheap
+to build and reads the same way in any SQL engine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,66 +30,57 @@ def text_to_double(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class UnitRule:
-    """One unit conversion: when ``matches(lower_unit)``, value -> ``convert(value)``, unit -> ``unit``."""
+    """One unit conversion written as SQL.
+
+    When ``matches`` holds for the lower-cased unit (written ``{unit}``), the
+    value (written ``{value}``) becomes ``convert`` and the unit becomes ``unit``.
+    """
 
     name: str
-    matches: Callable[[Column], Column]
-    convert: Callable[[Column], Column]
+    matches: str
+    convert: str
     unit: str
 
 
 # The metric conversions applied to chart and lab values, tested in this order on
 # the lower-cased unit text; the first rule that matches wins.
-#   ounces      unit contains 'oz'                      value / 16 * 0.45359237   -> 'kg'
-#   pounds      unit contains 'lbs'                     value * 0.45359237        -> 'kg'
-#   fahrenheit  unit like '%deg%f%' or equal to '?f'    round((value - 32) * 5 / 9, 15) -> 'Deg C'
-#   inches      unit equal to 'in' or contains 'inch'   value * 2.54              -> 'cm'
 METRIC_RULES: tuple[UnitRule, ...] = (
-    UnitRule("ounces", lambda u: u.contains("oz"), lambda v: v / 16 * 0.45359237, "kg"),
-    UnitRule("pounds", lambda u: u.contains("lbs"), lambda v: v * 0.45359237, "kg"),
-    UnitRule(
-        "fahrenheit",
-        lambda u: u.like("%deg%f%") | (u == "?f"),
-        lambda v: F.round((v - 32) * 5 / 9, 15),
-        "Deg C",
-    ),
-    UnitRule("inches", lambda u: (u == "in") | u.contains("inch"), lambda v: v * 2.54, "cm"),
+    UnitRule("ounces", "{unit} LIKE '%oz%'", "{value} / 16 * 0.45359237", "kg"),
+    UnitRule("pounds", "{unit} LIKE '%lbs%'", "{value} * 0.45359237", "kg"),
+    UnitRule("fahrenheit", "{unit} LIKE '%deg%f%' OR {unit} = '?f'",
+             "round(({value} - 32) * 5 / 9, 15)", "Deg C"),
+    UnitRule("inches", "{unit} = 'in' OR {unit} LIKE '%inch%'", "{value} * 2.54", "cm"),
 )
 
 
-def _chain(lower_unit: Column, rules: tuple[UnitRule, ...], pick: Callable[[UnitRule], Column],
-           otherwise: Column) -> Column:
-    expr = None
-    for rule in rules:
-        cond = rule.matches(lower_unit)
-        expr = F.when(cond, pick(rule)) if expr is None else expr.when(cond, pick(rule))
-    return otherwise if expr is None else expr.otherwise(otherwise)
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _case(rules: tuple[UnitRule, ...], lower_unit: str, pick, otherwise: str) -> str:
+    if not rules:
+        return otherwise
+    branches = " ".join(f"WHEN {r.matches.format(unit=lower_unit)} THEN {pick(r)}" for r in rules)
+    return f"CASE {branches} ELSE {otherwise} END"
 
 
-def converted_value(value_text: Column, unit: Column,
-                    rules: tuple[UnitRule, ...] = METRIC_RULES) -> Column:
-    """The value after unit conversion, read from the measurement text (one-column form)."""
-    number = text_to_double(value_text)
-    return _chain(F.lower(unit), rules, lambda r: r.convert(number), number)
+def value_case_sql(rules: tuple[UnitRule, ...], number: str, lower_unit: str) -> str:
+    """SQL of the converted value, from SQL of the parsed number and of the lower-cased unit."""
+    return _case(rules, lower_unit, lambda r: r.convert.format(value=number), number)
 
 
-def converted_unit(unit: Column, rules: tuple[UnitRule, ...] = METRIC_RULES) -> Column:
-    """The unit after conversion; unmatched and null units are unchanged."""
-    return _chain(F.lower(unit), rules, lambda r: F.lit(r.unit), unit)
+def unit_case_sql(rules: tuple[UnitRule, ...], unit: str, lower_unit: str) -> str:
+    """SQL of the converted unit; unmatched and null units are unchanged."""
+    return _case(rules, lower_unit, lambda r: _literal(r.unit), unit)
 
 
-def is_converted(unit: Column, rules: tuple[UnitRule, ...] = METRIC_RULES) -> Column:
-    """True when some conversion rule applies to ``unit`` (false for a null unit)."""
-    lower = F.lower(unit)
-    cond = F.lit(False)
-    for rule in rules:
-        cond = cond | F.coalesce(rule.matches(lower), F.lit(False))
-    return cond
+def applies_sql(rules: tuple[UnitRule, ...], lower_unit: str) -> str:
+    """SQL that is true when some rule applies to the unit (false for a null unit)."""
+    return _case(rules, lower_unit, lambda r: "true", "false")
 
 
 _NUMBER = "__number"
 _LOWER_UNIT = "__lower_unit"
-_RAW_TEXT = "__raw_text"
 
 
 def convert_units(df: DataFrame, value: str = "value", unit: str = "valueuom",
@@ -100,23 +92,22 @@ def convert_units(df: DataFrame, value: str = "value", unit: str = "valueuom",
     projection and shared by every rule branch, which keeps the generated code
     small.  With ``text_key`` set, a further column of that name holds the raw
     text for unconverted rows and the converted number as text otherwise (the
-    identity of a reposted result).
+    identity of a reposted result).  Column order is kept.
     """
-    staged = df.withColumns({
-        _NUMBER: text_to_double(F.col(value)),
-        _LOWER_UNIT: F.lower(F.col(unit)),
-        _RAW_TEXT: F.col(value),
-    })
-    number, lower = F.col(_NUMBER), F.col(_LOWER_UNIT)
-    converted = staged.withColumns({
-        value: _chain(lower, rules, lambda r: r.convert(number), number),
-        unit: _chain(lower, rules, lambda r: F.lit(r.unit), F.col(unit)),
-        "__converted": F.coalesce(
-            _chain(lower, rules, lambda r: F.lit(True), F.lit(False)), F.lit(False)),
-    })
+    staged = df.select("*", text_to_double(F.col(value)).alias(_NUMBER),
+                       F.lower(F.col(unit)).alias(_LOWER_UNIT))
+    new_value = value_case_sql(rules, _NUMBER, _LOWER_UNIT)
+    new_unit = unit_case_sql(rules, f"`{unit}`", _LOWER_UNIT)
+    out = []
+    for c in df.columns:
+        if c == value:
+            out.append(F.expr(new_value).alias(value))
+        elif c == unit:
+            out.append(F.expr(new_unit).alias(unit))
+        else:
+            out.append(F.col(f"`{c}`"))
     if text_key is not None:
-        converted = converted.withColumn(
-            text_key,
-            F.when(F.col("__converted"), F.col(value).cast("string")).otherwise(F.col(_RAW_TEXT)),
-        )
-    return converted.drop(_NUMBER, _LOWER_UNIT, _RAW_TEXT, "__converted")
+        out.append(F.expr(
+            f"CASE WHEN {applies_sql(rules, _LOWER_UNIT)} THEN CAST({new_value} AS STRING) "
+            f"ELSE `{value}` END").alias(text_key))
+    return staged.select(*out)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careline.functions.values import METRIC_RULES, UnitRule, converted_unit, converted_value
+from careline.functions.values import METRIC_RULES, UnitRule, convert_units
 
 # Relative error of the approximate distinct count (HyperLogLog++); 1% keeps every
 # item within 5% with a wide margin.
@@ -24,16 +24,17 @@ def unit_conversion_summary(stay_rows: DataFrame,
                             rules: tuple[UnitRule, ...] = METRIC_RULES) -> DataFrame:
     """Per item and recorded unit: the unit it becomes, rows, and rows whose value is null after conversion.
 
-    ``stay_rows`` are stay chart rows before conversion (text values).
+    ``stay_rows`` are stay chart rows before conversion (text values).  The new
+    unit depends on the recorded unit alone, so grouping by both keeps one row
+    per item and recorded unit.
     """
-    return stay_rows.groupBy("itemid", F.col("valueuom").alias("source_unit")).agg(
+    rows = convert_units(
+        stay_rows.select("itemid", F.col("valueuom").alias("source_unit"), "value", "valueuom"),
+        rules=rules,
+    )
+    return rows.groupBy("itemid", "source_unit", "valueuom").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(converted_value(F.col("value"), F.col("valueuom"), rules).isNull())
-        .alias("null_values"),
-    ).select(
-        "itemid", "source_unit",
-        converted_unit(F.col("source_unit"), rules).alias("valueuom"),
-        "rows", "null_values",
+        F.count_if(F.col("value").isNull()).alias("null_values"),
     )
 
 
