@@ -32,9 +32,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="folder holding <name>.parquet raw tables")
     parser.add_argument("--out", required=True, help="folder for the job's stored tables")
     parser.add_argument("--mode", default=None, help="save mode of the stored tables")
+    parser.add_argument("--rules", default=None,
+                        help="plausibility rule file (CSV with header, or Parquet)")
+    parser.add_argument("--min-age", type=int, default=None)
+    parser.add_argument("--visit", type=int, default=None)
+    parser.add_argument("--min-icu-hours", type=int, default=None)
+    parser.add_argument("--max-icu-hours", type=int, default=None)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"careline-{args.job}").getOrCreate()
     kwargs = {"mode": args.mode} if args.mode else {}
+    if args.rules and args.job in ("chart_hourly_job", "feature_extraction_job"):
+        kwargs["rules_path"] = args.rules
+    if args.job in ("cohort_job", "feature_extraction_job"):
+        for name in ("min_age", "visit", "min_icu_hours", "max_icu_hours"):
+            if getattr(args, name) is not None:
+                kwargs[name] = getattr(args, name)
     result = JOBS[args.job](spark, args.tables, args.out, **kwargs)
     print(f"{args.job}: {result.count()} rows stored under {args.out}")
 

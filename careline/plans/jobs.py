@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from careline import schemas
 from careline.operators import cleaning, cohort, extract, hourly
 from careline.sources.files import export_csv, store_table
+from careline.sources.rules import read_range_rules
 from careline.sources.tables import Tables
 
 # Columns each raw table must carry for the jobs below; others may be absent.
@@ -43,20 +44,23 @@ def job_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> Ta
     return Tables(spark, tables_dir, fmt, REQUIRED_COLUMNS)
 
 
-def _rules(t: Tables) -> DataFrame:
-    cleaning.assert_unique_rules(t["variable_ranges"])
-    return cleaning.item_ranges(t["d_items"], cleaning.range_rules(t["variable_ranges"]))
+def _rules(t: Tables, rules_path: str | None = None) -> DataFrame:
+    """Per-item rules from the rule table of ``t`` or from a rule file (CSV or Parquet)."""
+    rules = read_range_rules(t.spark, rules_path) if rules_path else t["variable_ranges"]
+    cleaning.assert_unique_rules(rules)
+    return cleaning.item_ranges(t["d_items"], cleaning.range_rules(rules))
 
 
 def chart_hourly_job(spark: SparkSession, tables_dir: str, out_dir: str,
-                     mode: str = "overwrite") -> DataFrame:
+                     mode: str = "overwrite", rules_path: str | None = None) -> DataFrame:
     """Raw chart events to stored stay chart events and a stored hourly table of cleaned values.
 
     Stores ``stay_chart_events`` and ``hourly_measurements`` under ``out_dir`` and
-    returns the stored hourly table.
+    returns the stored hourly table.  Rules come from the ``variable_ranges``
+    table, or from ``rules_path`` when given.
     """
     t = job_tables(spark, tables_dir)
-    ranges = _rules(t)
+    ranges = _rules(t, rules_path)
     stay = store_table(extract.stay_chart_events(t["chartevents"], t["icustays"]),
                        f"{out_dir}/stay_chart_events", mode)
     table = hourly.hourly_measurements(cleaning.impute_outliers(stay, ranges))
@@ -101,7 +105,10 @@ def cohort_job(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def feature_extraction_job(spark: SparkSession, tables_dir: str, out_dir: str,
-                           mode: str = "overwrite") -> DataFrame:
+                           mode: str = "overwrite", rules_path: str | None = None,
+                           min_age: int = cohort.MIN_AGE, visit: int = cohort.VISIT,
+                           min_icu_hours: int = cohort.MIN_ICU_HOURS,
+                           max_icu_hours: int = cohort.MAX_ICU_HOURS) -> DataFrame:
     """The whole extraction with the cohort restriction on.
 
     Stores the cohort, stay chart and lab events, cleaned chart events, the
@@ -109,9 +116,10 @@ def feature_extraction_job(spark: SparkSession, tables_dir: str, out_dir: str,
     table holds all stays; the returned rows are the hourly rows of cohort stays.
     """
     t = job_tables(spark, tables_dir)
-    ranges = _rules(t)
+    ranges = _rules(t, rules_path)
     static = cohort.patient_static(t["icustays"], t["admissions"], t["patients"])
-    study = store_table(cohort.cohort(static), f"{out_dir}/cohort", mode)
+    study = store_table(cohort.cohort(static, min_age, visit, min_icu_hours, max_icu_hours),
+                        f"{out_dir}/cohort", mode)
     chart = store_table(extract.stay_chart_events(t["chartevents"], t["icustays"]),
                         f"{out_dir}/stay_chart_events", mode)
     store_table(extract.stay_lab_events(t["labevents"], t["icustays"]),

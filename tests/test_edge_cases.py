@@ -328,3 +328,15 @@ def test_csv_round_trip_and_modes(spark, scratch_dir):
         write_csv(df, path)
     write_csv(df.union(df), path, mode="overwrite")
     assert read_csv(spark, path, schema).count() == 2
+
+
+def test_range_rules_from_csv(spark, small_tables, scratch_dir):
+    from careline.sources.rules import read_range_rules
+
+    rules = read_range_rules(spark, os.path.join(small_tables, "variable_ranges.parquet"))
+    path = os.path.join(scratch_dir, "variable_ranges.csv")
+    write_csv(rules.coalesce(1), path)
+    from_csv = read_range_rules(spark, path)
+    assert from_csv.schema == rules.schema
+    assert sorted(cleaning.range_rules(from_csv).collect()) == sorted(
+        cleaning.range_rules(rules).collect())
