@@ -57,7 +57,9 @@ def patient_static(icustays: DataFrame, admissions: DataFrame, patients: DataFra
     )
     adm = admissions.select("hadm_id", "admittime", "dischtime", "admission_type", "insurance")
     pat = patients.select("subject_id", "dob", "gender")
-    joined = stays.join(adm, "hadm_id", "inner").join(pat, "subject_id", "inner")
+    # Patients join first: the ranked stays are already partitioned by subject,
+    # so only the patients move for that join.
+    joined = stays.join(pat, "subject_id", "inner").join(adm, "hadm_id", "inner")
     age = whole_years(F.col("dob"), F.col("admittime")).cast("double")
     return joined.select(
         "subject_id", "hadm_id", "icustay_id", "dob", "gender", "admittime", "dischtime",
