@@ -340,3 +340,16 @@ def test_range_rules_from_csv(spark, small_tables, scratch_dir):
     assert from_csv.schema == rules.schema
     assert sorted(cleaning.range_rules(from_csv).collect()) == sorted(
         cleaning.range_rules(rules).collect())
+
+
+def test_typed_events_from_text_columns(spark):
+    raw = spark.createDataFrame(
+        [("1", "10", "100", "2130-01-01 08:00:00", "5", " 7.5 ", "bpm"),
+         ("1", "10", "100", "not a time", "5", "n/a", None)],
+        "subject_id string, hadm_id string, icustay_id string, charttime string, itemid string, "
+        "value string, valueuom string")
+    typed = extract.typed_events(raw)
+    assert typed.schema == schemas.STAY_EVENTS
+    rows = typed.collect()
+    assert rows[0]["charttime"] == ts(8) and rows[0]["value"] == 7.5 and rows[0]["itemid"] == 5
+    assert rows[1]["charttime"] is None and rows[1]["value"] is None
