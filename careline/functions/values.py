@@ -13,19 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Text that reads as a number once outer spaces are trimmed: decimal or
-# scientific notation, or the special values NaN and (signed) infinity.
-NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^(?i)(nan|[+-]?inf(inity)?)$"
+# Text that reads as a number, ignoring outer white space: decimal or scientific
+# notation, or the special values NaN and (signed) infinity in any case.
+NUMERIC_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|[+-]?inf(inity)?))\s*$"
 
 
 def text_to_double(text: Column) -> Column:
-    """Measurement text as a double: outer spaces ignored, ``NaN`` is NaN, other words null.
+    """Measurement text as a double: outer white space ignored, ``NaN`` is NaN, other words null.
 
     The pattern check keeps suffixed text such as ``1d`` null, which a bare cast
-    would accept.
+    would accept; the cast itself ignores outer white space.
     """
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(NUMERIC_TEXT), trimmed.try_cast("double"))
+    return F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
 
 
 @dataclass(frozen=True)

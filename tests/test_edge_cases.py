@@ -54,13 +54,14 @@ def lab(**kw):
 
 
 def test_text_to_double(spark):
-    texts = [" 7.5 ", "NaN", "n/a", "", "1d", "Error", "-3", "1e3", ".5", "Infinity", None]
+    texts = [" 7.5 ", "NaN", "n/a", "", "1d", "Error", "-3", "1e3", ".5", "Infinity", None,
+             "\t7\r\n", "nan", "1 2"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(text_to_double(F.col("t"))).collect()]
     assert got[0] == 7.5 and math.isnan(got[1])
     assert got[2] is None and got[3] is None and got[4] is None and got[5] is None
     assert got[6] == -3.0 and got[7] == 1000.0 and got[8] == 0.5 and got[9] == math.inf
-    assert got[10] is None
+    assert got[10] is None and got[11] == 7.0 and math.isnan(got[12]) and got[13] is None
 
 
 def test_unit_conversions(spark):
