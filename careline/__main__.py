@@ -39,7 +39,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-icu-hours", type=int, default=None)
     parser.add_argument("--max-icu-hours", type=int, default=None)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"careline-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"careline-{args.job}")
+        # Split a hot stay or admission in a join even when the aggregate after it
+        # then needs its own shuffle; without skew nothing changes.
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .getOrCreate()
+    )
     kwargs = {"mode": args.mode} if args.mode else {}
     if args.rules and args.job in ("chart_hourly_job", "feature_extraction_job"):
         kwargs["rules_path"] = args.rules
