@@ -131,3 +131,51 @@ def test_distinct_patients_within_five_percent(spark, odd_tables):
     for item, (rows, patients) in exact.items():
         assert approx[item][0] == rows
         assert abs(approx[item][1] - patients) <= 0.05 * patients
+
+
+def test_hot_admission_is_split_in_lab_join(spark):
+    """Eight in ten lab rows (made up here) belong to one admission; with broadcast off
+    and forced skew handling, AQE splits that admission across tasks."""
+    import datetime as dt
+
+    from careline import schemas
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    base = dt.datetime(2130, 1, 1)
+    try:
+        stays = spark.createDataFrame(
+            [(i, i, i, 100 + i, "x", "M", "M", base, base + dt.timedelta(days=30)) for i in range(20)],
+            schemas.ICUSTAYS)
+        labs = spark.range(60000).select(
+            F.col("id").alias("row_id"), F.lit(1).cast("long").alias("subject_id"),
+            F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 20).cast("long")
+            .alias("hadm_id"),
+            (F.col("id") % 50).alias("itemid"),
+            (F.lit(base).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id") % 500))
+            .alias("charttime"),
+            (F.col("id") % 97 + 1).cast("string").alias("value"),
+            (F.col("id") % 97 + 1).cast("double").alias("valuenum"),
+            F.lit("mg").alias("valueuom"), F.lit(None).cast("string").alias("flag"))
+        expected = sorted(extract.stay_lab_events(labs, stays).collect())
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = extract.stay_lab_events(labs, stays)
+        rows = sorted(df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString().lower()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert rows == expected
