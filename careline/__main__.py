@@ -11,6 +11,7 @@ local default).  Each job stores its tables under ``--out``.
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -39,8 +40,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--min-icu-hours", type=int, default=None)
     parser.add_argument("--max-icu-hours", type=int, default=None)
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = (
         SparkSession.builder.appName(f"careline-{args.job}")
+        .config("spark.ui.enabled", "false")
         # Split a hot stay or admission in a join even when the aggregate after it
         # then needs its own shuffle; without skew nothing changes.
         .config("spark.sql.adaptive.enabled", "true")

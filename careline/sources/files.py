@@ -8,11 +8,15 @@ stored table back does not recompute it and survives the loss of executors.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger("careline")
+
 # CSV layout: a header row, RFC 4180 quoting (a quote inside text is doubled),
 # timestamps with all six fractional digits, and texts kept exactly as they are
 # (no trimming).  Nulls are written as empty unquoted fields and empty strings
@@ -89,12 +93,15 @@ def store_table(df: DataFrame, path: str, mode: str = "overwrite",
     The write commits atomically per job (Spark's file commit protocol), so a
     rerun after a stop with ``mode="overwrite"`` leaves one complete copy.
     Reading back the stored files cuts the lineage: later steps start from the
-    files, not from a recomputation.
+    files, not from a recomputation.  The stored row count is observed during
+    the write (no extra job) and logged on the ``careline`` logger.
     """
-    writer = df.write.mode(mode)
+    counted = Observation("stored_rows")
+    writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    log.info("stored %s rows at %s", counted.get.get("rows"), path)
     reader = df.sparkSession.read
     if partition_by:
         return reader.parquet(path).select(*df.columns)
