@@ -1,7 +1,7 @@
 """Plausibility rules and replacement of implausible values.
 
 Rules are keyed by a variable label; each label names the items it cleans.  The
-rule table and the item dictionary are fixed-size reference data, so after the
+rule table and the item dictionary are fixed-size lookup tables, so after the
 label join the per-item rules are small and the planner broadcasts them into
 the event join; the events themselves are never shuffled for cleaning.
 """

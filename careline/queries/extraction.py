@@ -173,7 +173,7 @@ def episodes_ventilation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drug_episodes_sql(drug: str) -> str:
-    """Reference SQL of the contained episodes of one drug series."""
+    """SQL statement of the contained episodes of one drug series."""
     return episodes_sql("drug_durations", "vasonum", f"d.drug = '{drug}'")
 
 

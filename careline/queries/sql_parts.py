@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that the queries are tested against.
+"""Shared fragments of the SQL statements (DuckDB dialect) that the queries are tested against.
 
 Each query module states, beside its Spark code, a SQL text that computes the
 same rows over the raw tables registered as views under their own names.
