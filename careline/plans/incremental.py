@@ -73,7 +73,9 @@ def apply_batch(spark: SparkSession, table_path: str, batch_id: int, partition_c
     if "staged" not in done:
         build(read_if_exists(spark, f"{table_path}/data")).write.mode("overwrite").parquet(staging)
         log.record(batch_id, "staged")
-    (spark.read.parquet(staging).write.mode("overwrite")
+    # Rebalancing on the partition column lets AQE gather each partition's rows
+    # into few tasks (few files per partition) and split an oversized one.
+    (spark.read.parquet(staging).hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(f"{table_path}/data"))
     log.record(batch_id, "committed")
