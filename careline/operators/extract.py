@@ -91,6 +91,14 @@ def _lab_window_join(labevents: DataFrame, icustays: DataFrame, lookback: str) -
     )
 
 
+def lab_rows_in_stays(labevents: DataFrame, icustays: DataFrame,
+                      lookback: str = LAB_LOOKBACK) -> DataFrame:
+    """Positive lab rows joined to every stay window of their admission, before conversion
+    and before repeats are removed."""
+    positive = labevents.where(positive_number(F.col("valuenum")))
+    return _lab_window_join(positive, icustays, lookback).drop("valuenum")
+
+
 def positive_number(valuenum: Column) -> Column:
     """True for a numeric result above zero; null, NaN, zero and negatives are false."""
     return F.coalesce((valuenum > 0) & ~F.isnan(valuenum), F.lit(False))

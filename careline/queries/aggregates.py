@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careline.operators import extract, hourly
-from careline.queries.cleaning import IMPUTE_OUTLIERS_SQL, imputed_chart_events
+from careline.operators.cleaning import impute_outliers
+from careline.queries.cleaning import (
+    IMPUTE_OUTLIERS_SQL,
+    IMPUTED_LAB_EVENTS_SQL,
+    imputed_chart_events,
+    per_item_rules,
+)
 from careline.queries.extraction import EPISODES_VASOPRESSOR_SQL, EPISODES_VENTILATION_SQL
 from careline.queries.sql_parts import STAY_LAB_EVENTS_CTE, bucket_sql, hourly_starts_sql
 from careline.sources.tables import Tables
@@ -84,3 +90,13 @@ WHERE d.starttime BETWEEN s.intime AND s.outtime
   AND s.subject_id IS NOT NULL AND s.hadm_id IS NOT NULL
 GROUP BY ALL
 """
+
+
+def imputed_hourly_lab_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly sum, mean and count of cleaned stay lab results per item and unit."""
+    t = Tables(spark, tables_dir)
+    labs = extract.stay_lab_events(t["labevents"], t["icustays"])
+    return hourly.hourly_measurements(impute_outliers(labs, per_item_rules(t)))
+
+
+IMPUTED_HOURLY_LAB_MEASUREMENTS_SQL = bucket_sql(IMPUTED_LAB_EVENTS_SQL, "1 hour")

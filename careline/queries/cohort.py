@@ -175,3 +175,18 @@ COHORT_VENTILATION_STARTS_SQL = f"""
 SELECT * FROM ({hourly_starts_sql(EPISODES_VENTILATION_SQL, 'ventnum')})
 WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
+
+
+def cohort_daily_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily cleaned measurement aggregates of the study cohort's stays."""
+    t = Tables(spark, tables_dir)
+    events = ops.restrict_to_stays(
+        extract.stay_chart_events(t["chartevents"], t["icustays"]), _cohort_stays(t))
+    ranges = item_ranges(t["d_items"], range_rules(t["variable_ranges"]))
+    return hourly.daily_measurements(impute_outliers(events, ranges))
+
+
+COHORT_DAILY_MEASUREMENTS_SQL = f"""
+SELECT * FROM ({bucket_sql(imputed_sql(STAY_CHART_EVENTS_CTE), '1 day')})
+WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
+"""

@@ -164,3 +164,26 @@ JOIN icustays s ON e.icustay_id = s.icustay_id
 WHERE NOT coalesce(e.starttime BETWEEN s.intime AND s.outtime
                    AND e.endtime BETWEEN s.intime AND s.outtime, false)
 """
+
+
+def lab_unit_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lab results of each stay window per item and recorded unit, with the unit each becomes.
+
+    Counts the positive results inside a stay window before repeats are removed,
+    like the chart version counts stay chart rows.
+    """
+    t = Tables(spark, tables_dir)
+    rows = extract.lab_rows_in_stays(t["labevents"], t["icustays"])
+    return reports.unit_conversion_summary(rows)
+
+
+LAB_UNIT_CONVERSION_SUMMARY_SQL = f"""
+SELECT l.itemid, l.valueuom AS source_unit, {converted_unit_sql('l.valueuom')} AS valueuom,
+       CAST(count(*) AS BIGINT) AS "rows",
+       CAST(count(*) FILTER (WHERE {converted_value_sql('l.value', 'l.valueuom')} IS NULL) AS BIGINT)
+         AS null_values
+FROM labevents l JOIN icustays s ON l.hadm_id = s.hadm_id
+WHERE l.charttime BETWEEN s.intime - INTERVAL 6 HOUR AND s.outtime
+  AND l.valuenum > 0 AND NOT isnan(l.valuenum)
+GROUP BY l.itemid, l.valueuom
+"""

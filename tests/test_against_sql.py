@@ -44,6 +44,12 @@ PAIRS = {
                                        cohort.COHORT_HOURLY_LAB_MEASUREMENTS_SQL),
     "cohort_ventilation_starts": (cohort.cohort_ventilation_starts,
                                   cohort.COHORT_VENTILATION_STARTS_SQL),
+    "cohort_daily_measurements": (cohort.cohort_daily_measurements,
+                                  cohort.COHORT_DAILY_MEASUREMENTS_SQL),
+    "imputed_hourly_lab_measurements": (aggregates.imputed_hourly_lab_measurements,
+                                        aggregates.IMPUTED_HOURLY_LAB_MEASUREMENTS_SQL),
+    "lab_unit_conversion_summary": (reports.lab_unit_conversion_summary,
+                                    reports.LAB_UNIT_CONVERSION_SUMMARY_SQL),
     "range_rules": (cleaning.range_rules, cleaning.RANGE_RULES_SQL),
     "item_ranges": (cleaning.item_ranges, cleaning.ITEM_RANGES_SQL),
     "item_ranges_all": (cleaning.item_ranges_all, cleaning.ITEM_RANGES_ALL_SQL),
