@@ -354,3 +354,22 @@ def test_typed_events_from_text_columns(spark):
     rows = typed.collect()
     assert rows[0]["charttime"] == ts(8) and rows[0]["value"] == 7.5 and rows[0]["itemid"] == 5
     assert rows[1]["charttime"] is None and rows[1]["value"] is None
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv", "orc"])
+def test_tables_read_any_spark_format(spark, small_tables, scratch_dir, fmt):
+    from careline.sources.tables import Tables
+
+    source = Tables(spark, small_tables)
+    target = os.path.join(scratch_dir, fmt)
+    micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    options = {"csv": {"header": "true", **micros}, "json": micros}.get(fmt, {})
+    for name in ("chartevents", "icustays"):
+        source[name].write.options(**options).format(fmt).save(os.path.join(target, f"{name}.{fmt}"))
+    other = Tables(spark, target, fmt, **options)
+    import helpers
+
+    got = helpers.rows_of_spark(extract.stay_chart_events(other["chartevents"], other["icustays"]))
+    want = helpers.rows_of_spark(extract.stay_chart_events(source["chartevents"], source["icustays"]))
+    result = helpers.diff(got, want)
+    assert result is None, result
