@@ -362,11 +362,14 @@ def test_tables_read_any_spark_format(spark, small_tables, scratch_dir, fmt):
 
     source = Tables(spark, small_tables)
     target = os.path.join(scratch_dir, fmt)
+    from careline.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+
     micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    options = {"csv": {"header": "true", **micros}, "json": micros}.get(fmt, {})
+    write = {"csv": CSV_WRITE_OPTIONS, "json": micros}.get(fmt, {})
+    read = {"csv": CSV_READ_OPTIONS, "json": micros}.get(fmt, {})
     for name in ("chartevents", "icustays"):
-        source[name].write.options(**options).format(fmt).save(os.path.join(target, f"{name}.{fmt}"))
-    other = Tables(spark, target, fmt, **options)
+        source[name].write.options(**write).format(fmt).save(os.path.join(target, f"{name}.{fmt}"))
+    other = Tables(spark, target, fmt, **read)
     import helpers
 
     got = helpers.rows_of_spark(extract.stay_chart_events(other["chartevents"], other["icustays"]))
