@@ -96,7 +96,10 @@ def impute_outliers(events: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def range_audit(events: DataFrame, itemid: int = AUDIT_ITEM,
                 threshold: float = AUDIT_THRESHOLD) -> DataFrame:
-    """Rows of one item whose value is at or above ``threshold``; a null value counts as 0."""
-    return events.where(
-        (F.col("itemid") == itemid) & (F.coalesce(F.col("value"), F.lit(0.0)) >= threshold)
-    )
+    """Rows of one item whose value is at or above ``threshold``; a null value counts as 0.
+
+    NaN never qualifies: Spark orders NaN above every number, so it is excluded
+    explicitly to keep the comparison numeric.
+    """
+    value = F.coalesce(F.col("value"), F.lit(0.0))
+    return events.where((F.col("itemid") == itemid) & (value >= threshold) & ~F.isnan(value))

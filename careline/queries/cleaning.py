@@ -80,4 +80,5 @@ def range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 RANGE_AUDIT_SQL = f"""
 SELECT * FROM ({IMPUTE_OUTLIERS_SQL})
 WHERE itemid = {cleaning.AUDIT_ITEM} AND coalesce(value, 0) >= {cleaning.AUDIT_THRESHOLD}
+  AND NOT isnan(coalesce(value, 0))
 """

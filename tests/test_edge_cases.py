@@ -376,3 +376,12 @@ def test_tables_read_any_spark_format(spark, small_tables, scratch_dir, fmt):
     want = helpers.rows_of_spark(extract.stay_chart_events(source["chartevents"], source["icustays"]))
     result = helpers.diff(got, want)
     assert result is None, result
+
+
+def test_range_audit_threshold_null_and_nan(spark):
+    events = spark.createDataFrame(
+        [(7, 300.0), (7, 299.99), (7, None), (7, float("nan")), (8, 500.0)],
+        "itemid long, value double")
+    got = sorted(r["value"] for r in cleaning.range_audit(events, 7, 300.0).collect())
+    assert got == [300.0]
+    assert cleaning.range_audit(events, 7, -1.0).count() == 3
