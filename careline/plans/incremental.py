@@ -21,12 +21,6 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-LOG_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType(), False),
-    T.StructField("phase", T.StringType(), False),
-])
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -54,8 +48,10 @@ class BatchLog:
         return {r["phase"] for r in rows}
 
     def record(self, batch_id: int, phase: str) -> None:
-        self.spark.createDataFrame([(batch_id, phase)], LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.path)
+        # A one-row frame built in the JVM: no Python rows to ship for a log entry.
+        entry = self.spark.range(1).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(phase).alias("phase"))
+        entry.write.mode("append").parquet(self.path)
 
 
 def apply_batch(spark: SparkSession, table_path: str, batch_id: int, partition_col: str,
