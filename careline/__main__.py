@@ -24,13 +24,16 @@ JOBS = {
     "cohort_job": jobs.cohort_job,
     "feature_extraction_job": jobs.feature_extraction_job,
     "derived_tables_build": jobs.derived_tables_build,
+    "features_from_derived_tables": jobs.features_from_derived_tables,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="careline", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding <name>.parquet raw tables")
+    parser.add_argument("--tables", required=True,
+                        help="folder holding <name>.parquet raw tables (stored derived tables "
+                             "for features_from_derived_tables)")
     parser.add_argument("--out", required=True, help="folder for the job's stored tables")
     parser.add_argument("--mode", default=None, help="save mode of the stored tables")
     parser.add_argument("--rules", default=None,
@@ -52,9 +55,13 @@ def main(argv: list[str] | None = None) -> None:
         .getOrCreate()
     )
     kwargs = {"mode": args.mode} if args.mode else {}
-    if args.rules and args.job in ("chart_hourly_job", "feature_extraction_job"):
+    if args.job == "features_from_derived_tables":
+        if not args.rules:
+            parser.error("features_from_derived_tables needs --rules")
+        kwargs = {"rules_path": args.rules, **({"csv_mode": args.mode} if args.mode else {})}
+    elif args.rules and args.job in ("chart_hourly_job", "feature_extraction_job"):
         kwargs["rules_path"] = args.rules
-    if args.job in ("cohort_job", "feature_extraction_job"):
+    if args.job in ("cohort_job", "feature_extraction_job", "features_from_derived_tables"):
         for name in ("min_age", "visit", "min_icu_hours", "max_icu_hours"):
             if getattr(args, name) is not None:
                 kwargs[name] = getattr(args, name)

@@ -134,6 +134,7 @@ def feature_extraction_job(spark: SparkSession, tables_dir: str, out_dir: str,
 
 # Names under which the extraction results are stored for later jobs.
 DERIVED_TABLE_NAMES = {
+    "patients_static": "static stay records",
     "codes": "diagnosis codes per stay",
     "admission_summary": "admission date, hospital hours and visit number",
     "items": "item dictionary",
@@ -149,11 +150,15 @@ def derived_tables_build(spark: SparkSession, tables_dir: str, out_dir: str,
                          mode: str = "overwrite") -> DataFrame:
     """Run all extraction queries over the raw tables and store each result under its name.
 
+    Also stores the static stay table (``patients_static``), which
+    :func:`features_from_derived_tables` reads.
+
     Returns one row per stored table: ``table``, ``path`` and ``rows`` counted
     from the stored files.
     """
     t = job_tables(spark, tables_dir)
     outputs: dict[str, DataFrame] = {
+        "patients_static": cohort.patient_static(t["icustays"], t["admissions"], t["patients"]),
         "codes": extract.diagnosis_codes(t["diagnoses_icd"], t["icustays"], t["ccs_dx"]),
         "admission_summary": cohort.admission_summary(t["admissions"]),
         "items": extract.item_dictionary(t["d_items"]),
@@ -175,3 +180,34 @@ def derived_tables_build(spark: SparkSession, tables_dir: str, out_dir: str,
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def features_from_derived_tables(spark: SparkSession, derived_dir: str, out_dir: str,
+                                 rules_path: str, csv_mode: str = "errorifexists",
+                                 restrict_to_cohort: bool = False,
+                                 min_age: int = cohort.MIN_AGE, visit: int = cohort.VISIT,
+                                 min_icu_hours: int = cohort.MIN_ICU_HOURS,
+                                 max_icu_hours: int = cohort.MAX_ICU_HOURS) -> DataFrame:
+    """The feature job over tables stored by :func:`derived_tables_build` (or by any tool
+    that writes the same names and columns).
+
+    Reads ``patients_static``, ``icustay_chartevents``, ``items`` and
+    ``icu_vasopressor_dur`` from ``derived_dir``; event tables may carry times and
+    values as text and are typed first.  Stores the cleaned chart events and the
+    hourly table, writes hourly vasopressor start counts as CSV, and returns the
+    hourly table (only the cohort's stays with ``restrict_to_cohort``).
+    """
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{derived_dir}/{name}")
+
+    static = stored("patients_static")
+    study = cohort.cohort(static, min_age, visit, min_icu_hours, max_icu_hours)
+    events = extract.typed_events(stored("icustay_chartevents"))
+    rules = read_range_rules(spark, rules_path)
+    cleaning.assert_unique_rules(rules)
+    ranges = cleaning.item_ranges(stored("items"), cleaning.range_rules(rules))
+    imputed = store_table(cleaning.impute_outliers(events, ranges), f"{out_dir}/impute_outliers")
+    table = store_table(hourly.hourly_measurements(imputed), f"{out_dir}/hourly_measurements")
+    export_csv(hourly.hourly_starts(stored("icu_vasopressor_dur"), "vasonum"),
+               f"{out_dir}/hourly_drug_starts_csv", schemas.HOURLY_STARTS, csv_mode)
+    return cohort.restrict_to_stays(table, study) if restrict_to_cohort else table

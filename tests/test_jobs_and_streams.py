@@ -132,3 +132,22 @@ def test_replayed_batch_changes_nothing(spark, small_tables, scratch_dir):
     assert upkeep.merge_hourly_batch(spark, table, halves[1], t["icustays"], ranges, 1)
     assert not upkeep.merge_hourly_batch(spark, table, halves[1], t["icustays"], ranges, 1)
     same_rows(upkeep.hourly_table(spark, table), aggregates.hourly_measurements(spark, small_tables))
+
+
+def test_features_from_derived_tables(spark, small_tables, scratch_dir):
+    derived = os.path.join(scratch_dir, "derived")
+    built = {r["table"]: r["rows"] for r in jobs.derived_tables_build(spark, small_tables, derived).collect()}
+    assert built["patients_static"] == cohort.patient_static(spark, small_tables).count()
+    rules = os.path.join(scratch_dir, "rules.csv")
+    from careline.sources.files import write_csv
+    write_csv(Tables(spark, small_tables)["variable_ranges"].coalesce(1), rules)
+    out = os.path.join(scratch_dir, "features")
+    table = jobs.features_from_derived_tables(spark, derived, out, rules)
+    same_rows(table, aggregates.hourly_measurements(spark, small_tables))
+    restricted = jobs.features_from_derived_tables(spark, derived, out + "2", rules,
+                                                   restrict_to_cohort=True)
+    same_rows(restricted, cohort.cohort_hourly_measurements(spark, small_tables))
+    from careline import schemas
+    from careline.sources.files import read_csv
+    same_rows(read_csv(spark, f"{out}/hourly_drug_starts_csv", schemas.HOURLY_STARTS),
+              aggregates.hourly_drug_starts(spark, small_tables))
