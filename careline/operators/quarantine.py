@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from careline.functions.keys import spread_null_key
 from careline.operators.extract import LAB_LOOKBACK, contained, positive_number
 
 # Reasons a chart row is rejected, in the order they are tested.
@@ -32,13 +33,18 @@ def chart_reason(stay_found: Column, intime: Column, outtime: Column, charttime:
 def classify_chart_rows(chartevents: DataFrame, icustays: DataFrame) -> DataFrame:
     """Every chart row with the stay's ``hadm_id`` and a ``reason`` (null for kept rows).
 
-    Stay ids are unique, so the left join neither adds nor removes rows.
+    Stay ids are unique, so the left join neither adds nor removes rows.  Rows
+    without a stay id are spread over the shuffle instead of all landing in one
+    partition.
     """
     st = icustays.select(
         F.col("icustay_id").alias("_stay"), F.col("hadm_id").alias("_stay_hadm"),
         "intime", "outtime",
     )
-    joined = chartevents.join(st, chartevents["icustay_id"] == st["_stay"], "left")
+    ev = chartevents.withColumn(
+        "_join_stay", spread_null_key(F.col("icustay_id"), F.col("row_id"), F.col("charttime")))
+    joined = ev.join(
+        st, (ev["_join_stay"] == st["_stay"]) & ev["icustay_id"].isNotNull(), "left")
     reason = chart_reason(
         F.col("_stay").isNotNull(), F.col("intime"), F.col("outtime"), F.col("charttime"),
         F.col("error"), F.col("valuenum"),
@@ -58,13 +64,16 @@ def lab_events_quarantine(labevents: DataFrame, icustays: DataFrame,
                           lookback: str = LAB_LOOKBACK) -> DataFrame:
     """Lab rows that attach to no stay: no stay of the admission, not positive, or outside every window.
 
-    The result joins each stay of its admission; per-row flags are then folded
-    by ``row_id`` (unique per result).  Folding by row rather than by admission
+    The result joins each stay of its admission (results without an admission
+    are spread over the shuffle); per-row flags are then folded by ``row_id``
+    (unique per result).  Folding by row rather than by admission
     leaves the join free to split a hot admission across tasks.
     """
-    lab = labevents.select("row_id", "hadm_id", "charttime", "valuenum")
+    lab = labevents.select(
+        "row_id", "hadm_id", "charttime", "valuenum",
+        spread_null_key(F.col("hadm_id"), F.col("row_id")).alias("_join_hadm"))
     st = icustays.select(F.col("hadm_id").alias("_hadm"), "intime", "outtime")
-    joined = lab.join(st, lab["hadm_id"] == st["_hadm"], "left")
+    joined = lab.join(st, (lab["_join_hadm"] == st["_hadm"]) & lab["hadm_id"].isNotNull(), "left")
     in_window = F.coalesce(
         F.col("charttime").between(F.col("intime") - F.expr(f"INTERVAL {lookback}"), F.col("outtime")),
         F.lit(False),
