@@ -10,6 +10,9 @@ one complete copy of each table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,24 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
 }
 
 
+# Independent writes a job submits at once; Spark runs their stages side by side
+# in free task slots.
+CONCURRENT_WRITES = 4
+
+
+def run_together(steps: dict[str, Callable[[], DataFrame]],
+                 workers: int = CONCURRENT_WRITES) -> dict[str, DataFrame]:
+    """Run independent store steps as concurrent Spark jobs; return each step's result.
+
+    Each step is one action (a table write).  Submitting them from separate
+    threads lets small or single-task stages of one step overlap with another's
+    instead of leaving the cluster idle.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def job_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> Tables:
     """The raw tables, bound to their declared schemas with the jobs' required columns."""
     return Tables(spark, tables_dir, fmt, REQUIRED_COLUMNS)
@@ -118,18 +139,24 @@ def feature_extraction_job(spark: SparkSession, tables_dir: str, out_dir: str,
     t = job_tables(spark, tables_dir)
     ranges = _rules(t, rules_path)
     static = cohort.patient_static(t["icustays"], t["admissions"], t["patients"])
-    study = store_table(cohort.cohort(static, min_age, visit, min_icu_hours, max_icu_hours),
-                        f"{out_dir}/cohort", mode)
-    chart = store_table(extract.stay_chart_events(t["chartevents"], t["icustays"]),
-                        f"{out_dir}/stay_chart_events", mode)
-    store_table(extract.stay_lab_events(t["labevents"], t["icustays"]),
-                f"{out_dir}/stay_lab_events", mode)
-    imputed = store_table(cleaning.impute_outliers(chart, ranges), f"{out_dir}/impute_outliers", mode)
-    table = store_table(hourly.hourly_measurements(imputed), f"{out_dir}/hourly_measurements", mode)
     episodes = extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor")
-    export_csv(hourly.hourly_starts(episodes, "vasonum"), f"{out_dir}/hourly_drug_starts_csv",
-               schemas.HOURLY_STARTS, mode)
-    return cohort.restrict_to_stays(table, study)
+    # The cohort, the stay events and the CSV export do not depend on each other.
+    first = run_together({
+        "cohort": lambda: store_table(
+            cohort.cohort(static, min_age, visit, min_icu_hours, max_icu_hours),
+            f"{out_dir}/cohort", mode),
+        "chart": lambda: store_table(extract.stay_chart_events(t["chartevents"], t["icustays"]),
+                                     f"{out_dir}/stay_chart_events", mode),
+        "labs": lambda: store_table(extract.stay_lab_events(t["labevents"], t["icustays"]),
+                                    f"{out_dir}/stay_lab_events", mode),
+        "starts": lambda: export_csv(hourly.hourly_starts(episodes, "vasonum"),
+                                     f"{out_dir}/hourly_drug_starts_csv", schemas.HOURLY_STARTS,
+                                     mode),
+    })
+    imputed = store_table(cleaning.impute_outliers(first["chart"], ranges),
+                          f"{out_dir}/impute_outliers", mode)
+    table = store_table(hourly.hourly_measurements(imputed), f"{out_dir}/hourly_measurements", mode)
+    return cohort.restrict_to_stays(table, first["cohort"])
 
 
 # Names under which the extraction results are stored for later jobs.
@@ -170,12 +197,16 @@ def derived_tables_build(spark: SparkSession, tables_dir: str, out_dir: str,
         outputs[f"icu_{drug}_dur"] = extract.drug_episodes(t["drug_durations"], t["icustays"], drug)
     outputs["icu_ventilator_dur"] = extract.ventilation_episodes(
         t["ventilation_durations"], t["icustays"])
-    counts = []
-    for name, df in outputs.items():
-        path = f"{out_dir}/{name}"
-        stored = store_table(df, path, mode)
-        counts.append(stored.groupBy().count().select(
-            F.lit(name).alias("table"), F.lit(path).alias("path"), F.col("count").alias("rows")))
+    stored = run_together({
+        name: (lambda df=df, name=name: store_table(df, f"{out_dir}/{name}", mode))
+        for name, df in outputs.items()
+    })
+    counts = [
+        table.groupBy().count().select(
+            F.lit(name).alias("table"), F.lit(f"{out_dir}/{name}").alias("path"),
+            F.col("count").alias("rows"))
+        for name, table in stored.items()
+    ]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -96,7 +96,7 @@ def store_table(df: DataFrame, path: str, mode: str = "overwrite",
     files, not from a recomputation.  The stored row count is observed during
     the write (no extra job) and logged on the ``careline`` logger.
     """
-    counted = Observation("stored_rows")
+    counted = Observation(f"stored_rows_{uuid.uuid4().hex}")
     writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
