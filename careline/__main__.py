@@ -5,7 +5,8 @@
         --tables hdfs:///raw/icu --out hdfs:///derived/run-1
 
 The Spark session comes from the environment (``spark-submit`` settings or a
-local default).  Each job stores its tables under ``--out``.
+local default) with ``careline.session.RECOMMENDED_SETTINGS`` applied.  Each
+job stores its tables under ``--out``.
 """
 
 from __future__ import annotations
@@ -13,9 +14,8 @@ from __future__ import annotations
 import argparse
 import logging
 
-from pyspark.sql import SparkSession
-
 from careline.plans import jobs
+from careline.session import session_builder
 
 JOBS = {
     "chart_hourly_job": jobs.chart_hourly_job,
@@ -44,16 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-icu-hours", type=int, default=None)
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
-    spark = (
-        SparkSession.builder.appName(f"careline-{args.job}")
-        .config("spark.ui.enabled", "false")
-        # Split a hot stay or admission in a join even when the aggregate after it
-        # then needs its own shuffle; without skew nothing changes.
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    spark = session_builder(f"careline-{args.job}").getOrCreate()
     kwargs = {"mode": args.mode} if args.mode else {}
     if args.job == "features_from_derived_tables":
         if not args.rules:
