@@ -151,3 +151,31 @@ def test_features_from_derived_tables(spark, small_tables, scratch_dir):
     from careline.sources.files import read_csv
     same_rows(read_csv(spark, f"{out}/hourly_drug_starts_csv", schemas.HOURLY_STARTS),
               aggregates.hourly_drug_starts(spark, small_tables))
+
+
+@pytest.mark.parametrize("table,ingest_fn,batch_query,output", [
+    ("labevents", ingest.lab_events_stream_ingest, extraction.stay_lab_events, "stay_lab_events"),
+    ("noteevents", ingest.notes_stream_ingest, extraction.stay_notes, "stay_notes"),
+])
+def test_file_sink_streams_restart(spark, odd_tables, scratch_dir, table, ingest_fn, batch_query,
+                                   output):
+    # Two files arrive before the first run and two more before the restart.
+    landing, arrive_rest = _landing(scratch_dir, odd_tables, table, 4, arrived=2)
+    icustays = Tables(spark, odd_tables)["icustays"]
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    ingest_fn(spark, landing, icustays, out, ckpt, file_glob="*.parquet", max_files_per_trigger=1)
+    arrive_rest()
+    ingest_fn(spark, landing, icustays, out, ckpt, file_glob="*.parquet", max_files_per_trigger=1)
+    same_rows(ingest.read_ingested(spark, out, output), batch_query(spark, odd_tables))
+
+
+def test_start_count_stream_restart(spark, odd_tables, scratch_dir):
+    landing, arrive_rest = _landing(scratch_dir, odd_tables, "drug_durations", 3, arrived=1)
+    icustays = Tables(spark, odd_tables)["icustays"]
+    table, ckpt = os.path.join(scratch_dir, "starts"), os.path.join(scratch_dir, "ckpt")
+    stream_aggregates.hourly_starts_stream(spark, landing, icustays, table, ckpt,
+                                           file_glob="*.parquet", max_files_per_trigger=1)
+    arrive_rest()
+    stream_aggregates.hourly_starts_stream(spark, landing, icustays, table, ckpt,
+                                           file_glob="*.parquet", max_files_per_trigger=1)
+    same_rows(upkeep.starts_table(spark, table), aggregates.hourly_drug_starts(spark, odd_tables))
