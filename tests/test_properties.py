@@ -179,3 +179,31 @@ def test_hot_admission_is_split_in_lab_join(spark):
                 spark.conf.set(k, v)
     assert "skew=true" in plan
     assert rows == expected
+
+
+@pytest.mark.parametrize("settings", [
+    {"spark.sql.ansi.enabled": "false"},
+    {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    {"spark.sql.shuffle.partitions": "1"},
+])
+def test_results_ignore_session_settings(spark, odd_tables, settings):
+    import helpers
+    from careline.queries import cohort as cohort_queries, extraction
+
+    queries = [aggregates.hourly_measurements, extraction.stay_lab_events,
+               cohort_queries.patient_static, report_queries.lab_events_quarantine,
+               extraction.diagnosis_codes]
+    expected = [helpers.rows_of_spark(q(spark, odd_tables)) for q in queries]
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = [helpers.rows_of_spark(q(spark, odd_tables)) for q in queries]
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    for q, a, b in zip(queries, got, expected):
+        assert helpers.diff(a, b) is None, q.__name__
