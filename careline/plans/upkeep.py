@@ -42,6 +42,13 @@ def merge_hourly_batch(spark: SparkSession, table_path: str, chart_batch: DataFr
     Returns False when the batch had already been applied.
     """
     events = cleaning.impute_outliers(extract.stay_chart_events(chart_batch, icustays), ranges)
+    return merge_events_batch(spark, table_path, events, batch_id)
+
+
+def merge_events_batch(spark: SparkSession, table_path: str, events: DataFrame,
+                       batch_id: int) -> bool:
+    """Add one batch of stay events (already scoped, converted and cleaned as wanted) to a
+    stored hourly table: sums and counts per key and hour are added to the stored hours."""
     partials = hourly.bucket_partials(events).withColumn(BUCKET_DAY, F.to_date("charttime_start"))
     return apply_batch(spark, table_path, batch_id, BUCKET_DAY,
                        additive_merge(HOURLY_KEYS, ["value_sum", "value_count"], BUCKET_DAY, partials))

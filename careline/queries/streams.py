@@ -14,6 +14,7 @@ from careline.operators import extract
 from careline.plans import upkeep
 from careline.queries.aggregates import (
     HOURLY_DRUG_STARTS_SQL,
+    HOURLY_LAB_MEASUREMENTS_SQL,
     HOURLY_MEASUREMENTS_SQL,
     HOURLY_VENTILATION_STARTS_SQL,
 )
@@ -101,3 +102,15 @@ def hourly_ventilation_starts_stream(spark: SparkSession, tables_dir: str) -> Da
 
 
 HOURLY_VENTILATION_STARTS_STREAM_SQL = HOURLY_VENTILATION_STARTS_SQL
+
+
+def hourly_lab_measurements_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly lab aggregates maintained from a lab result stream, repeats removed first."""
+    run = new_run_dir(spark, "hourly_lab_measurements_stream")
+    icustays = Tables(spark, tables_dir)["icustays"]
+    aggregates.hourly_lab_measurements_stream(spark, tables_dir, icustays, f"{run}/hourly",
+                                              f"{run}/checkpoint", file_glob=_glob("labevents"))
+    return upkeep.hourly_table(spark, f"{run}/hourly")
+
+
+HOURLY_LAB_MEASUREMENTS_STREAM_SQL = HOURLY_LAB_MEASUREMENTS_SQL

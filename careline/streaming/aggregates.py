@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from careline import schemas
 from careline.plans import upkeep
-from careline.streaming.ingest import file_stream, run_available
+from careline.streaming.ingest import file_stream, run_available, unique_stay_labs
 
 
 def hourly_measurements_stream(spark: SparkSession, source_dir: str, icustays: DataFrame,
@@ -52,3 +52,23 @@ def hourly_starts_stream(spark: SparkSession, source_dir: str, icustays: DataFra
         upkeep.merge_starts_batch(spark, table_path, batch, icustays, number_col, batch_id)
 
     return run_available(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
+
+
+def hourly_lab_measurements_stream(spark: SparkSession, source_dir: str, icustays: DataFrame,
+                                   table_path: str, checkpoint: str,
+                                   file_glob: str | None = None,
+                                   max_files_per_trigger: int | None = None,
+                                   available_now: bool = True) -> StreamingQuery:
+    """Maintain the hourly lab table at ``table_path`` from a lab result stream.
+
+    Repeats are removed across the whole stream before they are counted (a
+    result reposted much later is not counted again); each micro-batch's
+    distinct new results are then added to the stored hours.
+    """
+    stream = file_stream(spark, source_dir, schemas.LABEVENTS, file_glob, max_files_per_trigger)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        upkeep.merge_events_batch(spark, table_path, batch, batch_id)
+
+    writer = unique_stay_labs(stream, icustays).writeStream.foreachBatch(fold)
+    return run_available(writer, checkpoint, available_now)

@@ -87,7 +87,19 @@ def lab_events_stream_ingest(spark: SparkSession, source_dir: str, icustays: Dat
                              available_now: bool = True) -> StreamingQuery:
     """Stream lab rows into ``<out>/stay_lab_events``, without repeats across the whole stream."""
     stream = file_stream(spark, source_dir, schemas.LABEVENTS, file_glob, max_files_per_trigger)
-    positive = stream.where(extract.positive_number(F.col("valuenum")))
+    writer = unique_stay_labs(stream, icustays, lookback, rules).writeStream.format("parquet") \
+        .outputMode("append").option("path", f"{out_dir}/stay_lab_events")
+    return run_available(writer, checkpoint, available_now)
+
+
+def unique_stay_labs(labs: DataFrame, icustays: DataFrame, lookback: str = extract.LAB_LOOKBACK,
+                     rules: tuple[UnitRule, ...] = METRIC_RULES) -> DataFrame:
+    """Stay lab events of a lab stream, each distinct result emitted once over the whole stream.
+
+    The stream joins the static stays per micro-batch; repeats are removed with
+    streaming state keyed by the result's identity (no watermark).
+    """
+    positive = labs.where(extract.positive_number(F.col("valuenum")))
     st = icustays.select("subject_id", "hadm_id", "icustay_id", "intime", "outtime")
     joined = positive.join(
         st,
@@ -97,10 +109,7 @@ def lab_events_stream_ingest(spark: SparkSession, source_dir: str, icustays: Dat
     ).select(st["subject_id"], st["hadm_id"], st["icustay_id"], positive["charttime"],
              positive["itemid"], positive["value"], positive["valueuom"])
     rows = convert_units(joined, rules=rules, text_key="value_text")
-    unique = rows.dropDuplicates(LAB_KEYS).select(*extract.EVENT_COLUMNS)
-    writer = unique.writeStream.format("parquet").outputMode("append") \
-        .option("path", f"{out_dir}/stay_lab_events")
-    return run_available(writer, checkpoint, available_now)
+    return rows.dropDuplicates(LAB_KEYS).select(*extract.EVENT_COLUMNS)
 
 
 def notes_stream_ingest(spark: SparkSession, source_dir: str, icustays: DataFrame, out_dir: str,

@@ -91,6 +91,8 @@ PAIRS = {
                                   streams.HOURLY_DRUG_STARTS_STREAM_SQL),
     "hourly_ventilation_starts_stream": (streams.hourly_ventilation_starts_stream,
                                          streams.HOURLY_VENTILATION_STARTS_STREAM_SQL),
+    "hourly_lab_measurements_stream": (streams.hourly_lab_measurements_stream,
+                                       streams.HOURLY_LAB_MEASUREMENTS_STREAM_SQL),
 }
 
 

@@ -179,3 +179,16 @@ def test_start_count_stream_restart(spark, odd_tables, scratch_dir):
     stream_aggregates.hourly_starts_stream(spark, landing, icustays, table, ckpt,
                                            file_glob="*.parquet", max_files_per_trigger=1)
     same_rows(upkeep.starts_table(spark, table), aggregates.hourly_drug_starts(spark, odd_tables))
+
+
+def test_lab_hourly_stream_counts_reposts_once(spark, odd_tables, scratch_dir):
+    # Results arrive over three files and a restart; reposts must not be counted twice.
+    landing, arrive_rest = _landing(scratch_dir, odd_tables, "labevents", 3, arrived=1)
+    icustays = Tables(spark, odd_tables)["icustays"]
+    table, ckpt = os.path.join(scratch_dir, "hourly"), os.path.join(scratch_dir, "ckpt")
+    stream_aggregates.hourly_lab_measurements_stream(spark, landing, icustays, table, ckpt,
+                                                     file_glob="*.parquet", max_files_per_trigger=1)
+    arrive_rest()
+    stream_aggregates.hourly_lab_measurements_stream(spark, landing, icustays, table, ckpt,
+                                                     file_glob="*.parquet", max_files_per_trigger=1)
+    same_rows(upkeep.hourly_table(spark, table), aggregates.hourly_lab_measurements(spark, odd_tables))
