@@ -16,6 +16,7 @@ import logging
 
 from careline.plans import jobs
 from careline.session import session_builder
+from careline.sources.tables import Tables
 
 JOBS = {
     "chart_hourly_job": jobs.chart_hourly_job,
@@ -35,6 +36,9 @@ def main(argv: list[str] | None = None) -> None:
                         help="folder holding <name>.parquet raw tables (stored derived tables "
                              "for features_from_derived_tables)")
     parser.add_argument("--out", required=True, help="folder for the job's stored tables")
+    parser.add_argument("--format", default="parquet", help="file format of the raw tables")
+    parser.add_argument("--pattern", default="{name}.{fmt}",
+                        help='table location under --tables, e.g. "{name}" for folders')
     parser.add_argument("--mode", default=None, help="save mode of the stored tables")
     parser.add_argument("--rules", default=None,
                         help="plausibility rule file (CSV with header, or Parquet)")
@@ -56,7 +60,10 @@ def main(argv: list[str] | None = None) -> None:
         for name in ("min_age", "visit", "min_icu_hours", "max_icu_hours"):
             if getattr(args, name) is not None:
                 kwargs[name] = getattr(args, name)
-    result = JOBS[args.job](spark, args.tables, args.out, **kwargs)
+    source = args.tables
+    if args.job != "features_from_derived_tables":
+        source = Tables(spark, args.tables, args.format, pattern=args.pattern)
+    result = JOBS[args.job](spark, source, args.out, **kwargs)
     print(f"{args.job}: {result.count()} rows stored under {args.out}")
 
 

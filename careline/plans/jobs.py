@@ -60,9 +60,16 @@ def run_together(steps: dict[str, Callable[[], DataFrame]],
         return {name: future.result() for name, future in futures.items()}
 
 
-def job_tables(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> Tables:
-    """The raw tables, bound to their declared schemas with the jobs' required columns."""
-    return Tables(spark, tables_dir, fmt, REQUIRED_COLUMNS)
+def job_tables(spark: SparkSession, tables: str | Tables, fmt: str = "parquet") -> Tables:
+    """The raw tables, bound to their declared schemas with the jobs' required columns.
+
+    ``tables`` is a folder of ``<name>.parquet`` tables, or a :class:`Tables`
+    describing another layout or format (its settings are kept).
+    """
+    if isinstance(tables, Tables):
+        return Tables(spark, tables.tables_dir, tables.fmt, REQUIRED_COLUMNS, tables.pattern,
+                      **tables.options)
+    return Tables(spark, tables, fmt, REQUIRED_COLUMNS)
 
 
 def _rules(t: Tables, rules_path: str | None = None) -> DataFrame:
@@ -72,7 +79,7 @@ def _rules(t: Tables, rules_path: str | None = None) -> DataFrame:
     return cleaning.item_ranges(t["d_items"], cleaning.range_rules(rules))
 
 
-def chart_hourly_job(spark: SparkSession, tables_dir: str, out_dir: str,
+def chart_hourly_job(spark: SparkSession, tables_dir: str | Tables, out_dir: str,
                      mode: str = "overwrite", rules_path: str | None = None) -> DataFrame:
     """Raw chart events to stored stay chart events and a stored hourly table of cleaned values.
 
@@ -88,7 +95,7 @@ def chart_hourly_job(spark: SparkSession, tables_dir: str, out_dir: str,
     return store_table(table, f"{out_dir}/hourly_measurements", mode)
 
 
-def lab_hourly_job(spark: SparkSession, tables_dir: str, out_dir: str,
+def lab_hourly_job(spark: SparkSession, tables_dir: str | Tables, out_dir: str,
                    mode: str = "overwrite") -> DataFrame:
     """Raw lab results to stored stay lab events and a stored hourly lab table (returned)."""
     t = job_tables(spark, tables_dir)
@@ -97,7 +104,7 @@ def lab_hourly_job(spark: SparkSession, tables_dir: str, out_dir: str,
     return store_table(hourly.hourly_measurements(labs), f"{out_dir}/hourly_lab_measurements", mode)
 
 
-def vasopressor_csv_job(spark: SparkSession, tables_dir: str, out_dir: str,
+def vasopressor_csv_job(spark: SparkSession, tables_dir: str | Tables, out_dir: str,
                         csv_path: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Vasopressor episodes to hourly start counts written as a CSV folder (read back and returned).
 
@@ -114,7 +121,7 @@ def vasopressor_csv_job(spark: SparkSession, tables_dir: str, out_dir: str,
     return result
 
 
-def cohort_job(spark: SparkSession, tables_dir: str, out_dir: str,
+def cohort_job(spark: SparkSession, tables_dir: str | Tables, out_dir: str,
                min_age: int = cohort.MIN_AGE, visit: int = cohort.VISIT,
                min_icu_hours: int = cohort.MIN_ICU_HOURS, max_icu_hours: int = cohort.MAX_ICU_HOURS,
                mode: str = "overwrite") -> DataFrame:
@@ -125,7 +132,7 @@ def cohort_job(spark: SparkSession, tables_dir: str, out_dir: str,
     return cohort.cohort(static, min_age, visit, min_icu_hours, max_icu_hours)
 
 
-def feature_extraction_job(spark: SparkSession, tables_dir: str, out_dir: str,
+def feature_extraction_job(spark: SparkSession, tables_dir: str | Tables, out_dir: str,
                            mode: str = "overwrite", rules_path: str | None = None,
                            min_age: int = cohort.MIN_AGE, visit: int = cohort.VISIT,
                            min_icu_hours: int = cohort.MIN_ICU_HOURS,
@@ -173,7 +180,7 @@ DERIVED_TABLE_NAMES = {
 }
 
 
-def derived_tables_build(spark: SparkSession, tables_dir: str, out_dir: str,
+def derived_tables_build(spark: SparkSession, tables_dir: str | Tables, out_dir: str,
                          mode: str = "overwrite") -> DataFrame:
     """Run all extraction queries over the raw tables and store each result under its name.
 

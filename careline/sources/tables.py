@@ -21,9 +21,15 @@ class MissingColumnError(ValueError):
     """A table lacks a column that a job needs."""
 
 
-def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+# Default file name of a table in its folder; use "{name}" for tables stored as
+# folders without an extension.
+NAME_PATTERN = "{name}.{fmt}"
+
+
+def table_path(tables_dir: str, name: str, fmt: str = "parquet",
+               pattern: str = NAME_PATTERN) -> str:
     """Location of table ``name`` under ``tables_dir``."""
-    return os.path.join(tables_dir, f"{name}.{fmt}")
+    return os.path.join(tables_dir, pattern.format(name=name, fmt=fmt))
 
 
 def conform(df: DataFrame, schema: T.StructType, required: list[str] | None = None,
@@ -74,22 +80,39 @@ class Tables:
     """The raw tables of one data set, read lazily with their declared schemas.
 
     ``Tables(spark, folder)["chartevents"]`` reads ``<folder>/chartevents.parquet``
-    with its declared schema.  When ``required`` is given (a table name mapped to
+    (``pattern="{name}"`` reads ``<folder>/chartevents``) with its declared schema.  When ``required`` is given (a table name mapped to
     the columns that must exist), each table's own schema is checked first and a
     missing required column raises :class:`MissingColumnError`.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, fmt: str = "parquet",
-                 required: dict[str, list[str]] | None = None, **options: str):
+                 required: dict[str, list[str]] | None = None, pattern: str = NAME_PATTERN,
+                 **options: str):
         self.spark = spark
         self.tables_dir = tables_dir
         self.fmt = fmt
         self.required = required
+        self.pattern = pattern
         self.options = options
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return table_path(self.tables_dir, name, self.fmt)
+        return table_path(self.tables_dir, name, self.fmt, self.pattern)
+
+    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Register tables as temporary views (``prefix + name``) for ``spark.sql``.
+
+        Views carry the declared schemas; only tables whose files exist are
+        registered when ``names`` is not given.  Returns the view names.
+        """
+        wanted = names if names is not None else list(schemas.RAW_TABLES)
+        registered = []
+        for name in wanted:
+            if names is None and not os.path.exists(self.path(name)) and "://" not in self.path(name):
+                continue
+            self[name].createOrReplaceTempView(prefix + name)
+            registered.append(prefix + name)
+        return registered
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -385,3 +385,18 @@ def test_range_audit_threshold_null_and_nan(spark):
     got = sorted(r["value"] for r in cleaning.range_audit(events, 7, 300.0).collect())
     assert got == [300.0]
     assert cleaning.range_audit(events, 7, -1.0).count() == 3
+
+
+def test_folder_tables_and_sql_views(spark, small_tables, scratch_dir):
+    from careline.sources.tables import Tables
+
+    source = Tables(spark, small_tables)
+    folder = os.path.join(scratch_dir, "icu")
+    for name in ("chartevents", "icustays"):
+        source[name].write.parquet(os.path.join(folder, name))
+    tables = Tables(spark, folder, pattern="{name}")
+    assert sorted(tables.register_views(prefix="t_")) == ["t_chartevents", "t_icustays"]
+    via_sql = spark.sql(
+        "SELECT count(*) AS n FROM t_chartevents c JOIN t_icustays s ON c.icustay_id = s.icustay_id"
+    ).first()["n"]
+    assert via_sql == source["chartevents"].join(source["icustays"], "icustay_id").count()
