@@ -115,15 +115,31 @@ def upsert_static_batch(spark: SparkSession, store_path: str, patients: DataFram
         apply_batch(spark, f"{store_path}/sources/{name}", batch_id, SUBJECT_BUCKET,
                     replace_by_key(key, SUBJECT_BUCKET, rows.withColumn(SUBJECT_BUCKET, bucket)))
 
-    def source(name: str) -> DataFrame:
-        return read_table(spark, f"{store_path}/sources/{name}").drop(SUBJECT_BUCKET)
-
+    def stored(name: str) -> DataFrame:
+        table = read_table(spark, f"{store_path}/sources/{name}")
+        if table is None:
+            # Nothing of this source has arrived yet: an empty copy with its columns.
+            rows = sources[name][0]
+            table = rows.withColumn(SUBJECT_BUCKET, bucket).where(F.lit(False))
+        return table
+
+    # Subjects whose static rows can change: those named by the batch, and those
+    # with a stay on an admission the batch changes (an admission's own subject
+    # need not be its stays' subject in dirty data).
+    stays_all = stored("icustays").drop(SUBJECT_BUCKET)
     subjects = (patients.select("subject_id")
                 .unionByName(admissions.select("subject_id"))
                 .unionByName(icustays.select("subject_id"))
+                .unionByName(stays_all.join(admissions.select("hadm_id"), "hadm_id", "left_semi")
+                             .select("subject_id"))
                 .where(F.col("subject_id").isNotNull()).distinct())
-    stays = source("icustays").join(subjects, "subject_id", "left_semi")
-    static = cohort.patient_static(stays, source("admissions"), source("patients"))
+    stays = stays_all.join(subjects, "subject_id", "left_semi")
+    adm = stored("admissions").drop(SUBJECT_BUCKET).join(
+        stays.select("hadm_id"), "hadm_id", "left_semi")
+    # Patients are keyed by subject, so only the buckets of these subjects are read.
+    touched = subjects.select(bucket.alias(SUBJECT_BUCKET)).distinct()
+    pat = stored("patients").join(touched, SUBJECT_BUCKET, "left_semi").drop(SUBJECT_BUCKET)
+    static = cohort.patient_static(stays, adm, pat)
     apply_batch(spark, f"{store_path}/patient_static", batch_id, SUBJECT_BUCKET,
                 replace_by_key(["subject_id"], SUBJECT_BUCKET, static.withColumn(SUBJECT_BUCKET, bucket),
                                replaced_keys=subjects))

@@ -192,3 +192,14 @@ def test_lab_hourly_stream_counts_reposts_once(spark, odd_tables, scratch_dir):
     stream_aggregates.hourly_lab_measurements_stream(spark, landing, icustays, table, ckpt,
                                                      file_glob="*.parquet", max_files_per_trigger=1)
     same_rows(upkeep.hourly_table(spark, table), aggregates.hourly_lab_measurements(spark, odd_tables))
+
+
+def test_static_upsert_patients_before_their_stays(spark, small_tables, scratch_dir):
+    t = Tables(spark, small_tables)
+    store = os.path.join(scratch_dir, "static")
+    none_adm = t["admissions"].where(F.lit(False))
+    none_stays = t["icustays"].where(F.lit(False))
+    upkeep.upsert_static_batch(spark, store, t["patients"], none_adm, none_stays, 0)
+    upkeep.upsert_static_batch(spark, store, t["patients"].where(F.lit(False)), t["admissions"],
+                               t["icustays"], 1)
+    same_rows(upkeep.static_table(spark, store), cohort.patient_static(spark, small_tables))
