@@ -39,21 +39,38 @@ CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"
 SAVE_MODES = ("errorifexists", "error", "overwrite")
 
 
+_NESTED = (T.ArrayType, T.StructType, T.MapType)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a CSV folder with a header row.
 
     With the default mode the write fails, writing nothing, when ``path``
-    exists; ``mode="overwrite"`` replaces the folder.  Array and struct columns
-    are not representable in CSV and raise an error.
+    exists; ``mode="overwrite"`` replaces the folder.  Array, struct and map
+    columns, which CSV cannot hold, are written as JSON text.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {SAVE_MODES}")
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, _NESTED)
+            else F.col(f.name) for f in df.schema.fields]
+    df.select(*cols).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` with the declared column types."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read a CSV folder written by :func:`write_csv` with the declared column types.
+
+    Nested columns are read as JSON text and parsed back to their declared type.
+    """
+    nested = {f.name for f in schema.fields if isinstance(f.dataType, _NESTED)}
+    if not nested:
+        return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    text_schema = T.StructType([
+        T.StructField(f.name, T.StringType(), True) if f.name in nested else f
+        for f in schema.fields
+    ])
+    df = spark.read.schema(text_schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(*[F.from_json(F.col(f.name), f.dataType).alias(f.name) if f.name in nested
+                       else F.col(f.name) for f in schema.fields])
 
 
 def export_csv(df: DataFrame, path: str, schema: T.StructType,

@@ -400,3 +400,15 @@ def test_folder_tables_and_sql_views(spark, small_tables, scratch_dir):
         "SELECT count(*) AS n FROM t_chartevents c JOIN t_icustays s ON c.icustay_id = s.icustay_id"
     ).first()["n"]
     assert via_sql == source["chartevents"].join(source["icustays"], "icustay_id").count()
+
+
+def test_csv_round_trip_of_code_lists(spark, small_tables, scratch_dir):
+    import helpers
+    from careline.queries import extraction
+
+    codes = extraction.diagnosis_codes(spark, small_tables)
+    back = export_csv(codes, os.path.join(scratch_dir, "codes.csv"), codes.schema)
+    assert [(f.name, f.dataType.simpleString()) for f in back.schema.fields] == [
+        (f.name, f.dataType.simpleString()) for f in codes.schema.fields]
+    result = helpers.diff(helpers.rows_of_spark(back), helpers.rows_of_spark(codes))
+    assert result is None, result
