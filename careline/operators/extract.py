@@ -228,21 +228,24 @@ def typed_events(events: DataFrame) -> DataFrame:
     """A stored event table bound to the event record: ids as long, ``charttime`` as
     ``timestamp_ntz``, ``value`` as double and ``valueuom`` as text.
 
-    Tables written by other tools may carry times and values as text: times that
-    do not parse and values that are not numbers become null instead of failing
-    the job.  Columns already of the right type pass through unchanged.
+    Tables written by other tools may carry times and values as text, and
+    column names in any case: times that do not parse and values that are not
+    numbers become null instead of failing the job.  Columns already of the
+    right type pass through unchanged.
     """
-    fields = dict((f.name, f.dataType.simpleString()) for f in events.schema.fields)
+    fields = {f.name.lower(): (f.name, f.dataType.simpleString()) for f in events.schema.fields}
     missing = [c for c in EVENT_COLUMNS if c not in fields]
     if missing:
         raise ValueError(f"event table lacks column(s): {', '.join(missing)}")
 
     def cast(name: str, target: str) -> Column:
-        if fields[name] == target:
-            return F.col(name)
-        if name == "value" and fields[name] == "string":
-            return text_to_double(F.col(name)).alias(name)
-        return F.col(name).try_cast(target).alias(name)
+        source, dtype = fields[name]
+        col = F.col(f"`{source}`")
+        if dtype == target:
+            return col.alias(name)
+        if name == "value" and dtype == "string":
+            return text_to_double(col).alias(name)
+        return col.try_cast(target).alias(name)
 
     return events.select(
         cast("subject_id", "bigint"), cast("hadm_id", "bigint"), cast("icustay_id", "bigint"),

@@ -347,8 +347,8 @@ def test_typed_events_from_text_columns(spark):
     raw = spark.createDataFrame(
         [("1", "10", "100", "2130-01-01 08:00:00", "5", " 7.5 ", "bpm"),
          ("1", "10", "100", "not a time", "5", "n/a", None)],
-        "subject_id string, hadm_id string, icustay_id string, charttime string, itemid string, "
-        "value string, valueuom string")
+        "SUBJECT_ID string, HADM_ID string, ICUSTAY_ID string, CHARTTIME string, ITEMID string, "
+        "VALUE string, VALUEUOM string")
     typed = extract.typed_events(raw)
     assert typed.schema == schemas.STAY_EVENTS
     rows = typed.collect()
