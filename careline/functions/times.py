@@ -24,7 +24,3 @@ def bucket(ts: Column, width: str = "1 hour") -> Column:
     """
     return F.window(ts, width)
 
-
-def day_start(ts: Column) -> Column:
-    """Midnight at the start of the calendar day of ``ts``, as ``timestamp_ntz``."""
-    return F.to_date(ts).cast("timestamp_ntz")

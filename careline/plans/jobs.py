@@ -187,8 +187,8 @@ def derived_tables_build(spark: SparkSession, tables_dir: str | Tables, out_dir:
     Also stores the static stay table (``patients_static``), which
     :func:`features_from_derived_tables` reads.
 
-    Returns one row per stored table: ``table``, ``path`` and ``rows`` counted
-    from the stored files.
+    Returns one row per stored table: ``table``, what it ``holds``, ``path`` and
+    ``rows`` counted from the stored files.
     """
     t = job_tables(spark, tables_dir)
     outputs: dict[str, DataFrame] = {
@@ -210,8 +210,8 @@ def derived_tables_build(spark: SparkSession, tables_dir: str | Tables, out_dir:
     })
     counts = [
         table.groupBy().count().select(
-            F.lit(name).alias("table"), F.lit(f"{out_dir}/{name}").alias("path"),
-            F.col("count").alias("rows"))
+            F.lit(name).alias("table"), F.lit(DERIVED_TABLE_NAMES[name]).alias("holds"),
+            F.lit(f"{out_dir}/{name}").alias("path"), F.col("count").alias("rows"))
         for name, table in stored.items()
     ]
     result = counts[0]

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from careline import schemas
 from careline.operators import cleaning, extract, hourly, quarantine, reports
 from careline.queries import aggregates, cleaning as cleaning_queries, reports as report_queries
 from careline.sources.tables import Tables
@@ -34,15 +35,23 @@ def test_hourly_counts_add_up_to_complete_rows(spark, odd_tables):
     events = cleaning.impute_outliers(extract.stay_chart_events(t["chartevents"], t["icustays"]),
                                       cleaning_queries.per_item_rules(t))
     complete = hourly.complete_measurements(events).count()
-    total = hourly.hourly_measurements(events).agg(F.sum("value_count")).first()[0]
+    table = hourly.hourly_measurements(events)
+    assert [(f.name, f.dataType) for f in table.schema.fields] == [
+        (f.name, f.dataType) for f in schemas.BUCKET_AGGREGATES.fields]
+    total = table.agg(F.sum("value_count")).first()[0]
     assert total == complete
 
 
 def test_kept_plus_quarantined_is_the_input(spark, odd_tables):
     t = Tables(spark, odd_tables)
     kept = extract.stay_chart_events(t["chartevents"], t["icustays"]).count()
-    rejected = quarantine.chart_events_quarantine(t["chartevents"], t["icustays"]).count()
-    assert kept + rejected == t["chartevents"].count()
+    rejected = quarantine.chart_events_quarantine(t["chartevents"], t["icustays"])
+    assert kept + rejected.count() == t["chartevents"].count()
+    reasons = {r["reason"] for r in rejected.select("reason").distinct().collect()}
+    assert reasons <= set(quarantine.CHART_REASONS)
+    lab_reasons = {r["reason"] for r in quarantine.lab_events_quarantine(
+        t["labevents"], t["icustays"]).select("reason").distinct().collect()}
+    assert lab_reasons <= set(quarantine.LAB_REASONS)
 
 
 def test_results_ignore_partitioning_and_time_zone(spark, odd_tables):
@@ -138,8 +147,6 @@ def test_hot_admission_is_split_in_lab_join(spark):
     and forced skew handling, AQE splits that admission across tasks."""
     import datetime as dt
 
-    from careline import schemas
-
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
