@@ -15,28 +15,28 @@ from careline.queries.cleaning import (
 )
 from careline.queries.extraction import EPISODES_VASOPRESSOR_SQL, EPISODES_VENTILATION_SQL
 from careline.queries.sql_parts import STAY_LAB_EVENTS_CTE, bucket_sql, hourly_starts_sql
-from careline.sources.tables import Tables
+from careline.sources.tables import Tables, as_tables
 
 
-def hourly_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_measurements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly sum, mean and count of each cleaned measurement per stay, item and unit."""
-    return hourly.hourly_measurements(imputed_chart_events(Tables(spark, tables_dir)))
+    return hourly.hourly_measurements(imputed_chart_events(as_tables(spark, tables_dir)))
 
 
 HOURLY_MEASUREMENTS_SQL = bucket_sql(IMPUTE_OUTLIERS_SQL, "1 hour")
 
 
-def daily_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_measurements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Calendar-day sum, mean and count of each cleaned measurement per stay, item and unit."""
-    return hourly.daily_measurements(imputed_chart_events(Tables(spark, tables_dir)))
+    return hourly.daily_measurements(imputed_chart_events(as_tables(spark, tables_dir)))
 
 
 DAILY_MEASUREMENTS_SQL = bucket_sql(IMPUTE_OUTLIERS_SQL, "1 day")
 
 
-def hourly_lab_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_lab_measurements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly sum, mean and count of each stay lab result (not cleaned) per item and unit."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return hourly.hourly_measurements(extract.stay_lab_events(t["labevents"], t["icustays"]))
 
 
@@ -46,9 +46,9 @@ HOURLY_LAB_MEASUREMENTS_SQL = bucket_sql(
 )
 
 
-def hourly_drug_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_drug_starts(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Vasopressor episodes starting in each clock hour of each stay."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     episodes = extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor")
     return hourly.hourly_starts(episodes, "vasonum")
 
@@ -56,9 +56,9 @@ def hourly_drug_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 HOURLY_DRUG_STARTS_SQL = hourly_starts_sql(EPISODES_VASOPRESSOR_SQL, "vasonum")
 
 
-def hourly_ventilation_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_ventilation_starts(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Ventilation episodes starting in each clock hour of each stay."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     episodes = extract.ventilation_episodes(t["ventilation_durations"], t["icustays"])
     return hourly.hourly_starts(episodes, "ventnum")
 
@@ -66,12 +66,12 @@ def hourly_ventilation_starts(spark: SparkSession, tables_dir: str) -> DataFrame
 HOURLY_VENTILATION_STARTS_SQL = hourly_starts_sql(EPISODES_VENTILATION_SQL, "ventnum")
 
 
-def hourly_drug_starts_by_drug(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_drug_starts_by_drug(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Episodes starting per clock hour of each stay, for every drug series at once.
 
     One pass over the duration table grouped by drug, instead of one job per drug.
     """
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     episodes = extract.stay_episodes(
         t["drug_durations"].where(F.col("drug").isNotNull()), t["icustays"], "vasonum", keep=["drug"]
     )
@@ -92,9 +92,9 @@ GROUP BY ALL
 """
 
 
-def imputed_hourly_lab_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def imputed_hourly_lab_measurements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly sum, mean and count of cleaned stay lab results per item and unit."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     labs = extract.stay_lab_events(t["labevents"], t["icustays"])
     return hourly.hourly_measurements(impute_outliers(labs, per_item_rules(t)))
 

@@ -11,16 +11,16 @@ from careline.queries.sql_parts import (
     STAY_LAB_EVENTS_CTE,
     imputed_sql,
 )
-from careline.sources.tables import Tables
+from careline.sources.tables import Tables, as_tables
 
 
 def per_item_rules(t: Tables, per_label: str = "last") -> DataFrame:
     return cleaning.item_ranges(t["d_items"], cleaning.range_rules(t["variable_ranges"]), per_label)
 
 
-def range_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+def range_rules(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """The plausibility rules, failing when a label occurs twice."""
-    return cleaning.range_rules(Tables(spark, tables_dir)["variable_ranges"])
+    return cleaning.range_rules(as_tables(spark, tables_dir)["variable_ranges"])
 
 
 RANGE_RULES_SQL = """
@@ -28,17 +28,17 @@ SELECT level2, outlier_low, valid_low, impute, valid_high, outlier_high FROM var
 """
 
 
-def item_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_ranges(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Each rule attached to the highest item id carrying its label."""
-    return per_item_rules(Tables(spark, tables_dir), "last")
+    return per_item_rules(as_tables(spark, tables_dir), "last")
 
 
 ITEM_RANGES_SQL = ITEM_RANGES_CTE
 
 
-def item_ranges_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_ranges_all(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Each rule attached to every item carrying its label."""
-    return per_item_rules(Tables(spark, tables_dir), "all")
+    return per_item_rules(as_tables(spark, tables_dir), "all")
 
 
 ITEM_RANGES_ALL_SQL = """
@@ -53,17 +53,17 @@ def imputed_chart_events(t: Tables) -> DataFrame:
     return cleaning.impute_outliers(events, per_item_rules(t))
 
 
-def impute_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def impute_outliers(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Stay chart events with NaN and implausible values replaced, every row kept."""
-    return imputed_chart_events(Tables(spark, tables_dir))
+    return imputed_chart_events(as_tables(spark, tables_dir))
 
 
 IMPUTE_OUTLIERS_SQL = imputed_sql(STAY_CHART_EVENTS_CTE)
 
 
-def imputed_lab_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def imputed_lab_events(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Stay lab results with NaN and implausible values replaced, every row kept."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     events = extract.stay_lab_events(t["labevents"], t["icustays"])
     return cleaning.impute_outliers(events, per_item_rules(t))
 
@@ -72,9 +72,9 @@ _STAY_LABS = f"SELECT subject_id, hadm_id, icustay_id, charttime, itemid, value,
 IMPUTED_LAB_EVENTS_SQL = imputed_sql(_STAY_LABS)
 
 
-def range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def range_audit(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Cleaned rows of the audited item at or above the audit threshold."""
-    return cleaning.range_audit(imputed_chart_events(Tables(spark, tables_dir)))
+    return cleaning.range_audit(imputed_chart_events(as_tables(spark, tables_dir)))
 
 
 RANGE_AUDIT_SQL = f"""

@@ -22,16 +22,16 @@ from careline.queries.extraction import (
     STAY_NOTES_CTE,
 )
 from careline.operators.cleaning import impute_outliers, item_ranges, range_rules
-from careline.sources.tables import Tables
+from careline.sources.tables import Tables, as_tables
 
 
 def _static(t: Tables) -> DataFrame:
     return ops.patient_static(t["icustays"], t["admissions"], t["patients"])
 
 
-def admission_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def admission_summary(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Admission date, hospital length in hours and visit number of every admission."""
-    return ops.admission_summary(Tables(spark, tables_dir)["admissions"])
+    return ops.admission_summary(as_tables(spark, tables_dir)["admissions"])
 
 
 ADMISSION_SUMMARY_CTE = """
@@ -43,25 +43,25 @@ FROM admissions
 ADMISSION_SUMMARY_SQL = ADMISSION_SUMMARY_CTE
 
 
-def patient_static(spark: SparkSession, tables_dir: str) -> DataFrame:
+def patient_static(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """One static record per ICU stay: demographics, times, age, ICU hours and visit number."""
-    return _static(Tables(spark, tables_dir))
+    return _static(as_tables(spark, tables_dir))
 
 
 PATIENT_STATIC_SQL = PATIENT_STATIC_CTE
 
 
-def cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Adults' first ICU stay lasting 12 to 240 hours."""
-    return ops.cohort(_static(Tables(spark, tables_dir)))
+    return ops.cohort(_static(as_tables(spark, tables_dir)))
 
 
 COHORT_SQL = COHORT_CTE
 
 
-def admission_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+def admission_cohort(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Static rows of adults whose admission is their first and lasts 12 to 240 hospital hours."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return ops.admission_cohort(_static(t), ops.admission_summary(t["admissions"]))
 
 
@@ -72,9 +72,9 @@ WHERE p.age >= 15 AND p.hadm_id IN (
 """
 
 
-def stays_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stays_per_subject(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Number of ICU stays with coded diagnoses per patient."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     codes = extract.diagnosis_codes(t["diagnoses_icd"], t["icustays"], t["ccs_dx"])
     return ops.stays_per_subject(codes)
 
@@ -90,9 +90,9 @@ def _cohort_stays(t: Tables) -> DataFrame:
     return ops.cohort(_static(t)).select("icustay_id")
 
 
-def cohort_hourly_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_hourly_measurements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly cleaned measurement aggregates of the study cohort's stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     # Restrict events before cleaning and aggregation: the semi-join on the small
     # cohort prunes chart rows ahead of the heavier steps.
     events = ops.restrict_to_stays(
@@ -108,9 +108,9 @@ WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
 
 
-def cohort_drug_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_drug_starts(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly vasopressor start counts of the study cohort's stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     episodes = ops.restrict_to_stays(
         extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor"), _cohort_stays(t)
     )
@@ -123,9 +123,9 @@ WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
 
 
-def cohort_diagnosis_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_diagnosis_codes(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Ordered diagnosis codes of the study cohort's stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     codes = extract.diagnosis_codes(t["diagnoses_icd"], t["icustays"], t["ccs_dx"])
     return ops.restrict_to_stays(codes, _cohort_stays(t))
 
@@ -136,9 +136,9 @@ WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
 
 
-def cohort_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_notes(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Notes attached to the study cohort's stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     notes = extract.stay_notes(t["noteevents"], t["icustays"])
     return ops.restrict_to_stays(notes, _cohort_stays(t))
 
@@ -149,9 +149,9 @@ WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
 
 
-def cohort_hourly_lab_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_hourly_lab_measurements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly lab aggregates of the study cohort's stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     labs = ops.restrict_to_stays(extract.stay_lab_events(t["labevents"], t["icustays"]),
                                  _cohort_stays(t))
     return hourly.hourly_measurements(labs)
@@ -163,9 +163,9 @@ WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
 
 
-def cohort_ventilation_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_ventilation_starts(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly ventilation start counts of the study cohort's stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     episodes = ops.restrict_to_stays(
         extract.ventilation_episodes(t["ventilation_durations"], t["icustays"]), _cohort_stays(t))
     return hourly.hourly_starts(episodes, "ventnum")
@@ -177,9 +177,9 @@ WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
 
 
-def cohort_daily_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_daily_measurements(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Daily cleaned measurement aggregates of the study cohort's stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     events = ops.restrict_to_stays(
         extract.stay_chart_events(t["chartevents"], t["icustays"]), _cohort_stays(t))
     ranges = item_ranges(t["d_items"], range_rules(t["variable_ranges"]))

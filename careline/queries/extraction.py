@@ -18,14 +18,14 @@ from careline.queries.sql_parts import (
     converted_value_sql,
     episodes_sql,
 )
-from careline.sources.tables import Tables
+from careline.sources.tables import Tables, as_tables
 
 # ---------------------------------------------------------------- dictionary
 
 
-def item_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_dictionary(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Item id to label and metadata, exactly as stored."""
-    return extract.item_dictionary(Tables(spark, tables_dir)["d_items"])
+    return extract.item_dictionary(as_tables(spark, tables_dir)["d_items"])
 
 
 ITEM_DICTIONARY_SQL = "SELECT itemid, label, dbsource, linksto, category, unitname FROM d_items"
@@ -33,15 +33,15 @@ ITEM_DICTIONARY_SQL = "SELECT itemid, label, dbsource, linksto, category, unitna
 # ---------------------------------------------------------------- unit conversion
 
 
-def normalize_chart_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalize_chart_units(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Every chart row (no stay filter) with its value in metric units."""
-    ce = Tables(spark, tables_dir)["chartevents"]
+    ce = as_tables(spark, tables_dir)["chartevents"]
     return extract.normalize_units(ce).select("row_id", "itemid", "charttime", "value", "valueuom")
 
 
-def normalize_lab_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+def normalize_lab_units(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Every lab row (no stay filter) with its value in metric units."""
-    le = Tables(spark, tables_dir)["labevents"]
+    le = as_tables(spark, tables_dir)["labevents"]
     return extract.normalize_units(le).select("row_id", "itemid", "charttime", "value", "valueuom")
 
 
@@ -58,18 +58,18 @@ FROM labevents
 # ---------------------------------------------------------------- stay events
 
 
-def stay_chart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stay_chart_events(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Valid chart measurements inside their ICU stay, in metric units."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return extract.stay_chart_events(t["chartevents"], t["icustays"])
 
 
 STAY_CHART_EVENTS_SQL = STAY_CHART_EVENTS_CTE
 
 
-def stay_lab_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stay_lab_events(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Positive lab results from six hours before each stay to its end, metric, without repeats."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return extract.stay_lab_events(t["labevents"], t["icustays"])
 
 
@@ -79,9 +79,9 @@ FROM ({STAY_LAB_EVENTS_CTE})
 """
 
 
-def stay_chart_events_labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stay_chart_events_labeled(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Stay chart events with the item's label and category (null when the item is unknown)."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     events = extract.stay_chart_events(t["chartevents"], t["icustays"])
     items = t["d_items"].select("itemid", "label", "category")
     return events.join(items, "itemid", "left").select(*extract.EVENT_COLUMNS, "label", "category")
@@ -95,9 +95,9 @@ FROM ({STAY_CHART_EVENTS_CTE}) e LEFT JOIN d_items d ON e.itemid = d.itemid
 # ---------------------------------------------------------------- notes
 
 
-def stay_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stay_notes(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Free-text notes attached to the ICU stays of their admission."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return extract.stay_notes(t["noteevents"], t["icustays"])
 
 
@@ -111,7 +111,7 @@ WHERE n.iserror IS NULL
 STAY_NOTES_SQL = STAY_NOTES_CTE
 
 
-def notes_per_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notes_per_stay(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Number of attached notes per ICU stay and note category (category text as stored)."""
     notes = stay_notes(spark, tables_dir)
     return notes.groupBy("icustay_id", "category").agg(F.count(F.lit(1)).alias("notes"))
@@ -125,9 +125,9 @@ FROM ({STAY_NOTES_CTE}) GROUP BY ALL
 # ---------------------------------------------------------------- diagnoses
 
 
-def diagnosis_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def diagnosis_codes(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Ordered diagnosis codes of each ICU stay, by coding priority."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return extract.diagnosis_codes(t["diagnoses_icd"], t["icustays"], t["ccs_dx"])
 
 
@@ -146,8 +146,8 @@ DIAGNOSIS_CODES_SQL = DIAGNOSIS_CODES_CTE
 
 
 def _drug_episodes(drug: str):
-    def query(spark: SparkSession, tables_dir: str) -> DataFrame:
-        t = Tables(spark, tables_dir)
+    def query(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+        t = as_tables(spark, tables_dir)
         return extract.drug_episodes(t["drug_durations"], t["icustays"], drug)
 
     query.__name__ = f"episodes_{drug}"
@@ -166,9 +166,9 @@ episodes_vasopressin = _drug_episodes("vasopressin")
 episodes_vasopressor = _drug_episodes("vasopressor")
 
 
-def episodes_ventilation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def episodes_ventilation(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Mechanical ventilation episodes lying wholly inside an ICU stay."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return extract.ventilation_episodes(t["ventilation_durations"], t["icustays"])
 
 

@@ -13,12 +13,12 @@ from careline.plans import jobs
 from careline.queries.aggregates import HOURLY_DRUG_STARTS_SQL, HOURLY_LAB_MEASUREMENTS_SQL, HOURLY_MEASUREMENTS_SQL
 from careline.queries.cohort import COHORT_HOURLY_MEASUREMENTS_SQL, COHORT_SQL
 from careline.sources.files import export_csv, new_run_dir
-from careline.sources.tables import Tables
+from careline.sources.tables import Tables, as_tables
 
 
-def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly vasopressor start counts written to a new CSV folder and read back."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     counts = hourly.hourly_starts(
         extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor"), "vasonum")
     path = new_run_dir(spark, "csv_export") + "/hourly_drug_starts.csv"
@@ -28,9 +28,9 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 CSV_EXPORT_SQL = HOURLY_DRUG_STARTS_SQL
 
 
-def cohort_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_csv_export(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """The study cohort written to a new CSV folder and read back."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     study = cohort_ops.cohort(cohort_ops.patient_static(t["icustays"], t["admissions"], t["patients"]))
     path = new_run_dir(spark, "cohort_csv_export") + "/cohort.csv"
     return export_csv(study, path, schemas.PATIENT_STATIC)
@@ -39,7 +39,7 @@ def cohort_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 COHORT_CSV_EXPORT_SQL = COHORT_SQL
 
 
-def chart_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chart_hourly_job(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Raw chart events to stored stay events and the stored hourly table (returned)."""
     return jobs.chart_hourly_job(spark, tables_dir, new_run_dir(spark, "chart_hourly_job"))
 
@@ -47,7 +47,7 @@ def chart_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 CHART_HOURLY_JOB_SQL = HOURLY_MEASUREMENTS_SQL
 
 
-def lab_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lab_hourly_job(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Raw lab results to stored stay lab events and the stored hourly lab table (returned)."""
     return jobs.lab_hourly_job(spark, tables_dir, new_run_dir(spark, "lab_hourly_job"))
 
@@ -55,7 +55,7 @@ def lab_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 LAB_HOURLY_JOB_SQL = HOURLY_LAB_MEASUREMENTS_SQL
 
 
-def vasopressor_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vasopressor_csv_job(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Vasopressor episodes to hourly start counts written as CSV (read back)."""
     return jobs.vasopressor_csv_job(spark, tables_dir, new_run_dir(spark, "vasopressor_csv_job"))
 
@@ -63,7 +63,7 @@ def vasopressor_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 VASOPRESSOR_CSV_JOB_SQL = HOURLY_DRUG_STARTS_SQL
 
 
-def cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_job(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Store the static stay table and return the study cohort."""
     return jobs.cohort_job(spark, tables_dir, new_run_dir(spark, "cohort_job"))
 
@@ -71,7 +71,7 @@ def cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 COHORT_JOB_SQL = COHORT_SQL
 
 
-def feature_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_extraction_job(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """The whole extraction restricted to the cohort; returns the cohort's hourly rows."""
     return jobs.feature_extraction_job(spark, tables_dir, new_run_dir(spark, "feature_extraction_job"))
 
@@ -79,6 +79,6 @@ def feature_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 FEATURE_EXTRACTION_JOB_SQL = COHORT_HOURLY_MEASUREMENTS_SQL
 
 
-def derived_tables_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def derived_tables_build(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """All extraction results stored under their names; one row per stored table."""
     return jobs.derived_tables_build(spark, tables_dir, new_run_dir(spark, "derived_tables_build"))

@@ -14,12 +14,12 @@ from careline.queries.sql_parts import (
     converted_unit_sql,
     converted_value_sql,
 )
-from careline.sources.tables import Tables
+from careline.sources.tables import Tables, as_tables
 
 
-def unit_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unit_conversion_summary(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Stay chart events per item and recorded unit, with the unit each becomes."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return reports.unit_conversion_summary(extract.chart_rows_in_stays(t["chartevents"], t["icustays"]))
 
 
@@ -35,9 +35,9 @@ GROUP BY c.itemid, c.valueuom
 """
 
 
-def stay_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stay_event_counts(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Per ICU stay, how many chart events, lab results and notes attach to it."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return reports.stay_event_counts(
         t["icustays"],
         extract.chart_rows_in_stays(t["chartevents"], t["icustays"]),
@@ -61,9 +61,9 @@ LEFT JOIN (SELECT icustay_id, count(*) AS n FROM ({STAY_NOTES_CTE}) GROUP BY 1)
 """
 
 
-def imputation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def imputation_summary(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Per cleaned item, how many stay chart values the rules replace."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return reports.imputation_summary(
         extract.stay_chart_events(t["chartevents"], t["icustays"]), per_item_rules(t)
     )
@@ -79,9 +79,9 @@ GROUP BY e.itemid
 """
 
 
-def item_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_coverage(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Per charted item: rows, stays, patients and time range inside ICU stays."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return reports.item_coverage(extract.chart_rows_in_stays(t["chartevents"], t["icustays"]))
 
 
@@ -94,23 +94,23 @@ FROM ({STAY_CHART_EVENTS_CTE}) GROUP BY itemid
 """
 
 
-def item_value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def item_value_quantiles_approx(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of each item's stay chart values."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return reports.item_value_quantiles(extract.stay_chart_events(t["chartevents"], t["icustays"]))
 
 
-def distinct_patients_per_item_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_patients_per_item_approx(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Exact rows and approximate distinct patients of each item over all chart rows."""
-    return reports.distinct_patients_per_item(Tables(spark, tables_dir)["chartevents"])
+    return reports.distinct_patients_per_item(as_tables(spark, tables_dir)["chartevents"])
 
 
 # ---------------------------------------------------------------- quarantines
 
 
-def chart_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chart_events_quarantine(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Chart rows rejected by the stay filter, each with its first failing reason."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return quarantine.chart_events_quarantine(t["chartevents"], t["icustays"])
 
 
@@ -128,9 +128,9 @@ SELECT row_id, reason FROM (
 """
 
 
-def lab_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lab_events_quarantine(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Lab results that attach to no ICU stay, each with its reason."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return quarantine.lab_events_quarantine(t["labevents"], t["icustays"])
 
 
@@ -147,9 +147,9 @@ SELECT row_id, reason FROM (
 """
 
 
-def episode_boundary_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def episode_boundary_rejects(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Episodes of known stays dropped for crossing a stay bound or lacking an end."""
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     return quarantine.episode_boundary_rejects(
         t["drug_durations"], t["ventilation_durations"], t["icustays"]
     )
@@ -166,13 +166,13 @@ WHERE NOT coalesce(e.starttime BETWEEN s.intime AND s.outtime
 """
 
 
-def lab_unit_conversion_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lab_unit_conversion_summary(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Lab results of each stay window per item and recorded unit, with the unit each becomes.
 
     Counts the positive results inside a stay window before repeats are removed,
     like the chart version counts stay chart rows.
     """
-    t = Tables(spark, tables_dir)
+    t = as_tables(spark, tables_dir)
     rows = extract.lab_rows_in_stays(t["labevents"], t["icustays"])
     return reports.unit_conversion_summary(rows)
 

@@ -8,6 +8,8 @@ The results equal the batch queries of the same name without ``_stream``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from careline.operators import extract
@@ -21,95 +23,106 @@ from careline.queries.aggregates import (
 from careline.queries.cleaning import per_item_rules
 from careline.queries.extraction import STAY_CHART_EVENTS_SQL, STAY_LAB_EVENTS_SQL, STAY_NOTES_SQL
 from careline.sources.files import new_run_dir
-from careline.sources.tables import Tables
+from careline.sources.tables import NAME_PATTERN, Tables, as_tables
 from careline.streaming import aggregates, ingest
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def _source(t: Tables, name: str) -> tuple[str, str | None]:
+    """Where the stream of table ``name`` arrives: a folder and a file-name filter."""
+    path = t.path(name)
+    if t.pattern == NAME_PATTERN:
+        return t.tables_dir, os.path.basename(path)
+    return path, None
 
 
-def chart_events_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chart_events_stream_ingest(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Chart events streamed into the stay chart events table (rejects quarantined)."""
     run = new_run_dir(spark, "chart_events_stream_ingest")
-    icustays = Tables(spark, tables_dir)["icustays"]
-    ingest.chart_events_stream_ingest(spark, tables_dir, icustays, f"{run}/tables",
-                                      f"{run}/checkpoint", file_glob=_glob("chartevents"))
+    t = as_tables(spark, tables_dir)
+    source, file_glob = _source(t, "chartevents")
+    ingest.chart_events_stream_ingest(spark, source, t["icustays"], f"{run}/tables",
+                                      f"{run}/checkpoint", file_glob=file_glob)
     return ingest.read_ingested(spark, f"{run}/tables", "stay_chart_events", extract.EVENT_COLUMNS)
 
 
 CHART_EVENTS_STREAM_INGEST_SQL = STAY_CHART_EVENTS_SQL
 
 
-def lab_events_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lab_events_stream_ingest(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Lab results streamed into the stay lab events table without repeats."""
     run = new_run_dir(spark, "lab_events_stream_ingest")
-    icustays = Tables(spark, tables_dir)["icustays"]
-    ingest.lab_events_stream_ingest(spark, tables_dir, icustays, f"{run}/tables",
-                                    f"{run}/checkpoint", file_glob=_glob("labevents"))
+    t = as_tables(spark, tables_dir)
+    source, file_glob = _source(t, "labevents")
+    ingest.lab_events_stream_ingest(spark, source, t["icustays"], f"{run}/tables",
+                                    f"{run}/checkpoint", file_glob=file_glob)
     return ingest.read_ingested(spark, f"{run}/tables", "stay_lab_events", extract.EVENT_COLUMNS)
 
 
 LAB_EVENTS_STREAM_INGEST_SQL = STAY_LAB_EVENTS_SQL
 
 
-def notes_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notes_stream_ingest(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Notes streamed and attached to ICU stays."""
     run = new_run_dir(spark, "notes_stream_ingest")
-    icustays = Tables(spark, tables_dir)["icustays"]
-    ingest.notes_stream_ingest(spark, tables_dir, icustays, f"{run}/tables",
-                               f"{run}/checkpoint", file_glob=_glob("noteevents"))
+    t = as_tables(spark, tables_dir)
+    source, file_glob = _source(t, "noteevents")
+    ingest.notes_stream_ingest(spark, source, t["icustays"], f"{run}/tables",
+                               f"{run}/checkpoint", file_glob=file_glob)
     return ingest.read_ingested(spark, f"{run}/tables", "stay_notes")
 
 
 NOTES_STREAM_INGEST_SQL = STAY_NOTES_SQL
 
 
-def hourly_measurements_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_measurements_stream(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly cleaned measurements maintained from a chart event stream."""
     run = new_run_dir(spark, "hourly_measurements_stream")
-    t = Tables(spark, tables_dir)
-    aggregates.hourly_measurements_stream(spark, tables_dir, t["icustays"], per_item_rules(t),
+    t = as_tables(spark, tables_dir)
+    source, file_glob = _source(t, "chartevents")
+    aggregates.hourly_measurements_stream(spark, source, t["icustays"], per_item_rules(t),
                                           f"{run}/hourly", f"{run}/checkpoint",
-                                          file_glob=_glob("chartevents"))
+                                          file_glob=file_glob)
     return upkeep.hourly_table(spark, f"{run}/hourly")
 
 
 HOURLY_MEASUREMENTS_STREAM_SQL = HOURLY_MEASUREMENTS_SQL
 
 
-def hourly_drug_starts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_drug_starts_stream(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly vasopressor start counts maintained from a stream of drug episodes."""
     run = new_run_dir(spark, "hourly_drug_starts_stream")
-    icustays = Tables(spark, tables_dir)["icustays"]
-    aggregates.hourly_starts_stream(spark, tables_dir, icustays, f"{run}/starts",
+    t = as_tables(spark, tables_dir)
+    source, file_glob = _source(t, "drug_durations")
+    aggregates.hourly_starts_stream(spark, source, t["icustays"], f"{run}/starts",
                                     f"{run}/checkpoint", "vasonum", "vasopressor",
-                                    file_glob=_glob("drug_durations"))
+                                    file_glob=file_glob)
     return upkeep.starts_table(spark, f"{run}/starts")
 
 
 HOURLY_DRUG_STARTS_STREAM_SQL = HOURLY_DRUG_STARTS_SQL
 
 
-def hourly_ventilation_starts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_ventilation_starts_stream(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly ventilation start counts maintained from a stream of ventilation episodes."""
     run = new_run_dir(spark, "hourly_ventilation_starts_stream")
-    icustays = Tables(spark, tables_dir)["icustays"]
-    aggregates.hourly_starts_stream(spark, tables_dir, icustays, f"{run}/starts",
+    t = as_tables(spark, tables_dir)
+    source, file_glob = _source(t, "ventilation_durations")
+    aggregates.hourly_starts_stream(spark, source, t["icustays"], f"{run}/starts",
                                     f"{run}/checkpoint", "ventnum", None,
-                                    file_glob=_glob("ventilation_durations"))
+                                    file_glob=file_glob)
     return upkeep.starts_table(spark, f"{run}/starts")
 
 
 HOURLY_VENTILATION_STARTS_STREAM_SQL = HOURLY_VENTILATION_STARTS_SQL
 
 
-def hourly_lab_measurements_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_lab_measurements_stream(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Hourly lab aggregates maintained from a lab result stream, repeats removed first."""
     run = new_run_dir(spark, "hourly_lab_measurements_stream")
-    icustays = Tables(spark, tables_dir)["icustays"]
-    aggregates.hourly_lab_measurements_stream(spark, tables_dir, icustays, f"{run}/hourly",
-                                              f"{run}/checkpoint", file_glob=_glob("labevents"))
+    t = as_tables(spark, tables_dir)
+    source, file_glob = _source(t, "labevents")
+    aggregates.hourly_lab_measurements_stream(spark, source, t["icustays"], f"{run}/hourly",
+                                              f"{run}/checkpoint", file_glob=file_glob)
     return upkeep.hourly_table(spark, f"{run}/hourly")
 
 

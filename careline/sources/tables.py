@@ -122,3 +122,8 @@ class Tables:
                 (self.required or {}).get(name), name, check, **self.options,
             )
         return self._cache[name]
+
+
+def as_tables(spark: SparkSession, tables: str | Tables) -> Tables:
+    """``tables`` itself when it is a :class:`Tables`, else the ``<name>.parquet`` tables of that folder."""
+    return tables if isinstance(tables, Tables) else Tables(spark, tables)

@@ -203,3 +203,20 @@ def test_static_upsert_patients_before_their_stays(spark, small_tables, scratch_
     upkeep.upsert_static_batch(spark, store, t["patients"].where(F.lit(False)), t["admissions"],
                                t["icustays"], 1)
     same_rows(upkeep.static_table(spark, store), cohort.patient_static(spark, small_tables))
+
+
+def test_queries_accept_a_folder_layout(spark, small_tables, scratch_dir):
+    from careline.queries import jobs as job_queries
+    from careline.queries import streams
+
+    folder = os.path.join(scratch_dir, "icu")
+    source = Tables(spark, small_tables)
+    for name in ("chartevents", "icustays", "d_items", "variable_ranges"):
+        source[name].write.parquet(os.path.join(folder, name))
+    tables = Tables(spark, folder, pattern="{name}")
+    same_rows(extraction.stay_chart_events(spark, tables),
+              extraction.stay_chart_events(spark, small_tables))
+    same_rows(streams.chart_events_stream_ingest(spark, tables),
+              extraction.stay_chart_events(spark, small_tables))
+    same_rows(job_queries.chart_hourly_job(spark, tables),
+              aggregates.hourly_measurements(spark, small_tables))
