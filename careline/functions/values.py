@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 
 # Text that reads as a number, ignoring outer white space: decimal or scientific
 # notation, or the special values NaN and (signed) infinity in any case.
-NUMERIC_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|[+-]?inf(inity)?))\s*$"
+NUMERIC_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:[+-]?nan|[+-]?inf(inity)?))\s*$"
 
 
 def text_to_double(text: Column) -> Column:
     """Measurement text as a double: outer white space ignored, ``NaN`` is NaN, other words null.
 
     The pattern check keeps suffixed text such as ``1d`` null, which a bare cast
-    would accept; the cast itself ignores outer white space.
+    would accept; the cast itself ignores outer white space.  A signed NaN, which
+    the cast rejects, is NaN as well.
     """
-    return F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
+    return F.when(text.rlike(NUMERIC_TEXT),
+                  F.coalesce(text.try_cast("double"), F.lit(float("nan"))))
 
 
 @dataclass(frozen=True)

@@ -17,13 +17,13 @@ from careline.functions.values import text_to_double
 
 ALPHABET = " \t0123456789+-.eEnaNifItyd_x"
 WORDS = ["NaN", "nan", "Infinity", "-Infinity", "+inf", "INF", "1d", "2f", "0x10", "1e400",
-         "  7  ", "\t-3.5e-2\n", "5.", ".5", "+.5", "e5", ".", "-nan", "1_000", "1e", ""]
+         "  7  ", "\t-3.5e-2\n", "5.", ".5", "+.5", "e5", ".", "-nan", "+NaN", "1_000", "1e", ""]
 
 
 def python_number(text: str):
     """Python's float parsing, limited to plain decimal, scientific, NaN and infinity text."""
     t = text.strip(" \t\n\r\x0b\x0c")
-    if "_" in t or t.lower() in ("+nan", "-nan"):
+    if "_" in t:
         return None
     try:
         return float(t)
