@@ -30,6 +30,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, build the session and run one job."""
     parser = argparse.ArgumentParser(prog="careline", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True,

@@ -41,6 +41,7 @@ class BatchLog:
         self.path = path
 
     def phases(self, batch_id: int) -> set[str]:
+        """The phases (``staged``, ``committed``) batch ``batch_id`` has reached."""
         log = read_if_exists(self.spark, self.path)
         if log is None:
             return set()
@@ -48,6 +49,7 @@ class BatchLog:
         return {r["phase"] for r in rows}
 
     def record(self, batch_id: int, phase: str) -> None:
+        """Append that batch ``batch_id`` reached ``phase``."""
         # A one-row frame built in the JVM: no Python rows to ship for a log entry.
         entry = self.spark.range(1).select(
             F.lit(batch_id).cast("long").alias("batch_id"), F.lit(phase).alias("phase"))

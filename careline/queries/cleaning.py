@@ -15,6 +15,7 @@ from careline.sources.tables import Tables, as_tables
 
 
 def per_item_rules(t: Tables, per_label: str = "last") -> DataFrame:
+    """Per-item plausibility rules from the item dictionary and the rule table of ``t``."""
     return cleaning.item_ranges(t["d_items"], cleaning.range_rules(t["variable_ranges"]), per_label)
 
 

@@ -38,6 +38,7 @@ def converted_unit_sql(unit: str = "valueuom") -> str:
 
 
 def is_converted_sql(unit: str = "valueuom") -> str:
+    """True when some metric conversion applies to ``unit`` (false for null)."""
     u = f"lower({unit})"
     return (
         f"coalesce({u} LIKE '%oz%' OR {u} LIKE '%lbs%' OR {u} LIKE '%deg%f%' OR {u} = '?f' "
@@ -118,6 +119,7 @@ WHERE {where}
 
 
 def hourly_starts_sql(episodes: str, number_col: str) -> str:
+    """Episodes of ``episodes`` starting per stay and clock hour, complete rows only."""
     return f"""
 SELECT subject_id, hadm_id, icustay_id,
        date_trunc('hour', starttime) AS windowstart,

@@ -97,6 +97,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
+        """Location of table ``name``."""
         return table_path(self.tables_dir, name, self.fmt, self.pattern)
 
     def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
