@@ -189,3 +189,17 @@ EPISODES_NOREPINEPHRINE_SQL = drug_episodes_sql("norepinephrine")
 EPISODES_PHENYLEPHRINE_SQL = drug_episodes_sql("phenylephrine")
 EPISODES_VASOPRESSIN_SQL = drug_episodes_sql("vasopressin")
 EPISODES_VASOPRESSOR_SQL = drug_episodes_sql("vasopressor")
+
+
+def stay_lab_events_labeled(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Stay lab events with the item's label and category (null when the item is unknown)."""
+    t = as_tables(spark, tables_dir)
+    events = extract.stay_lab_events(t["labevents"], t["icustays"])
+    items = t["d_items"].select("itemid", "label", "category")
+    return events.join(items, "itemid", "left").select(*extract.EVENT_COLUMNS, "label", "category")
+
+
+STAY_LAB_EVENTS_LABELED_SQL = f"""
+SELECT e.*, d.label, d.category
+FROM ({STAY_LAB_EVENTS_SQL}) e LEFT JOIN d_items d ON e.itemid = d.itemid
+"""

@@ -16,6 +16,8 @@ PAIRS = {
     "stay_notes": (extraction.stay_notes, extraction.STAY_NOTES_SQL),
     "stay_chart_events_labeled": (extraction.stay_chart_events_labeled,
                                   extraction.STAY_CHART_EVENTS_LABELED_SQL),
+    "stay_lab_events_labeled": (extraction.stay_lab_events_labeled,
+                                extraction.STAY_LAB_EVENTS_LABELED_SQL),
     "notes_per_stay": (extraction.notes_per_stay, extraction.NOTES_PER_STAY_SQL),
     "diagnosis_codes": (extraction.diagnosis_codes, extraction.DIAGNOSIS_CODES_SQL),
     "episodes_adenosine": (extraction.episodes_adenosine, extraction.EPISODES_ADENOSINE_SQL),
