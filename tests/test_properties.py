@@ -76,16 +76,34 @@ def test_results_ignore_partitioning_and_time_zone(spark, odd_tables):
 # ---------------------------------------------------------------- plan shape
 
 
-@pytest.mark.parametrize("query", [
-    aggregates.hourly_measurements, aggregates.hourly_lab_measurements,
-    report_queries.lab_events_quarantine, report_queries.stay_event_counts,
-])
-def test_plans_stay_in_the_jvm_without_pair_joins(spark, small_tables, query):
-    df = query(spark, small_tables)
-    df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan().toString() + df._jdf.queryExecution().optimizedPlan().toString()
+def _batch_queries():
+    from careline.queries import cohort as cohort_queries, extraction
+
+    modules = (extraction, cohort_queries, cleaning_queries, aggregates, report_queries)
+    found = {}
+    for module in modules:
+        for name in dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ \
+                    and not name.startswith("_") and name != "per_item_rules" \
+                    and getattr(fn, "__code__", None) is not None \
+                    and fn.__code__.co_varnames[:2] == ("spark", "tables_dir"):
+                found[name] = fn
+    for name in ("episodes_adenosine", "episodes_vasopressor"):
+        found[name] = getattr(extraction, name)
+    return found
+
+
+BATCH_QUERIES = _batch_queries()
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_QUERIES))
+def test_plans_stay_in_the_jvm_without_pair_joins(spark, small_tables, name):
+    df = BATCH_QUERIES[name](spark, small_tables)
+    qe = df._jdf.queryExecution()
+    plan = qe.executedPlan().toString() + qe.optimizedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in plan
+        assert bad not in plan, (name, bad)
 
 
 def test_cleaning_does_not_shuffle_events(spark, small_tables):
