@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careline.sources.files import storage_root
+
 #: A word is a maximal run of characters other than these: space, tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,6 +22,17 @@ def fresh(df: DataFrame, name: str) -> str:
     return name
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the session's checkpoint folder and read from there.
+
+    A session without such a folder gets one under its storage root first.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z, and only those, in lower case."""
     return F.translate(text, _UPPER, _UPPER.lower())

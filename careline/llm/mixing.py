@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careline.llm.columns import count_words, fresh
+from careline.llm.columns import WORD, checkpointed, count_words, fresh
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -61,8 +61,8 @@ def mix(docs: DataFrame, size: Column, id: str = "doc_id", source: str = "source
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``, all in words."""
     docs = docs.withColumn("size", size.cast("bigint")).drop("source_size", "target", "taken")
     key, part, named = (fresh(docs, n) for n in ("_key", "_part", "_source"))
-    sizes = docs.groupBy(F.col(source).alias("source")).agg(
-        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    sizes = checkpointed(docs.groupBy(F.col(source).alias("source")).agg(
+        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")))
     rows = sizes.agg(F.sum("rows")).first()[0] or 0
     bits = max(0, (rows // STRETCH_ROWS).bit_length())
     targets = source_targets(sizes.select("source", "source_size"), weights, share, max_epochs)
@@ -97,9 +97,8 @@ def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame
     turn = fresh(counted, "_turn")
     rows = counted.where(F.col("taken") > 0).withColumn(
         turn, F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")).cast("int"))))
-    words = F.least(F.col("size"), F.col("taken") - F.col(turn) * F.col("size"))
-    start = F.concat(F.lit(r"^(?s:[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), words.cast("string"),
-                     F.lit("})"))
-    cut = F.when(words < F.col("size"), F.regexp_extract(F.col(text), start, 0)).otherwise(F.col(text))
+    words = F.least(F.col("size"), F.col("taken") - F.col(turn) * F.col("size")).cast("int")
+    pieces = F.regexp_extract_all(F.col(text), F.lit(rf"[\x20\x09-\x0D]*+{WORD}"), F.lit(0))
+    cut = F.when(words < F.col("size"), F.array_join(F.slice(pieces, F.lit(1), words), "")).otherwise(F.col(text))
     return rows.select(*[cut.alias(c) if c == text else F.col(f"`{c}`") for c in columns],
                        F.col(turn).alias(fresh(docs, "epoch")))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careline.llm.columns import fresh
+from careline.llm.columns import checkpointed, fresh
 from careline.llm.words import BETWEEN_SPACES, BYTE_VALUES, LOWER, blocks, find_words, mix, run_hashes
 
 SHINGLE_WORDS = 5
@@ -134,7 +134,7 @@ def components(links: DataFrame) -> DataFrame:
     smaller neighbours; links turn into stars around the smallest ids within a few rounds.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    links, before = links.checkpoint(), None
+    links, before = checkpointed(links), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
@@ -142,7 +142,7 @@ def components(links: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        links = small.select("e.*").where("a > b").distinct().checkpoint()
+        links = checkpointed(small.select("e.*").where("a > b").distinct())
         now = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == before:
             break
@@ -209,14 +209,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                     min_percent: int = MIN_PERCENT) -> DataFrame:
     """``id``, its set's size ``n_shingles``, its component's smallest id, and whether it is that one."""
     each = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), sketch(F.col(text)).alias("s"))
-    each = each.groupBy("id").agg(F.max("s").alias("s")).select("id", "s.*").checkpoint()
+    each = checkpointed(each.groupBy("id").agg(F.max("s").alias("s")).select("id", "s.*"))
     full = each.where("n > 0")
     classes = full.groupBy("n", "a", "b").agg(F.min(F.struct("id", "keys")).alias("first")) \
         .select("n", "a", "b", "first.*")
     keyed = classes.select("id", "n", F.explode("keys").alias("key"))
     leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")) \
         .where("leader < last").select("key", "leader")
-    members = keyed.join(leaders, "key").select("leader", "id", "n").distinct().checkpoint()
+    members = checkpointed(keyed.join(leaders, "key").select("leader", "id", "n").distinct())
 
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(members.select("id").distinct(), "id")
     sets = texts.select("id", shingle_hashes(F.col("text")).alias("shingles")) \

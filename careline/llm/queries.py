@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from careline.llm import (decontamination, host_rules, main_text, mixing, near_duplicates, quality_classifier,
                           url_rules, warc)
 from careline.llm import personal_data as finder
-from careline.llm.columns import count_words
+from careline.llm.columns import checkpointed, count_words
 from careline.sources.files import new_run_dir
 
 #: Rules for the ``url_verdicts`` query.
@@ -26,14 +26,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size")).checkpoint()
+    sized = checkpointed(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
     return mixing.mix(sized, F.col("size")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document, and whether its own text and its source pass the rules."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    counted = host_rules.count_text(docs).select("doc_id", "source", *host_rules.COUNTS).checkpoint()
+    counted = checkpointed(host_rules.count_text(docs).select("doc_id", "source", *host_rules.COUNTS))
     return host_rules.judge(counted).select("doc_id", *host_rules.COUNTS, "base_failed", "kept", "host_failed")
 
 
@@ -63,7 +63,7 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds email and IP addresses, card and phone numbers."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    proposed = finder.propose(docs).drop("text").checkpoint()
+    proposed = checkpointed(finder.propose(docs).drop("text"))
     found = finder.choose(proposed, finder.fit(proposed))
     count = lambda kind: F.size(F.filter("exact_spans", lambda s: s["kind"] == finder.KINDS.index(kind)))
     return found.select("doc_id", *[count(k).cast("bigint").alias(f"n_{k}") for k in finder.KINDS],

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careline.llm.columns import ascii_lower, fresh, row_hash
+from careline.llm.columns import ascii_lower, checkpointed, fresh, row_hash
 
 SWEEP_URLS = 500_000
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -59,7 +59,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url: str = "url", default: str
     """``urls`` with ``host``, ``path``, the deciding ``rule`` (null if none) and ``verdict``."""
     kept = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     host, path = url_parts(F.col(url))
-    stacks = rule_stacks(rules).checkpoint()
+    stacks = checkpointed(rule_stacks(rules))
     sweeps = 1 + urls.count() // max(SWEEP_URLS, stacks.count())
     row, sweep, key, stack = (fresh(urls, n) for n in ("_row", "_sweep", "_key", "_stack"))
     rows = urls.select(

@@ -35,6 +35,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from careline.llm.columns import checkpointed
+
 #: Payload bytes of a shard, and compressed bytes after which a file is full.
 SHARD_BYTES = 128 << 20
 FILE_BYTES = 1 << 30
@@ -141,7 +143,7 @@ def write_archives(records: DataFrame, folder: str, key: str = "key", url: str =
 
     whole = F.coalesce(F.col(payload), F.lit(""))
     rows = records.select(F.col(key).cast("bigint").alias("key"), F.col(url).alias("url"), whole.alias("payload"))
-    keys = rows.select("key", F.octet_length("payload").cast("bigint").alias("size"), F.sha1("payload").alias("sha")).checkpoint()
+    keys = checkpointed(rows.select("key", F.octet_length("payload").cast("bigint").alias("size"), F.sha1("payload").alias("sha")))
     cuts = _cuts(keys, shard_bytes)
     long_enough = keys.where((F.col("size") >= min_revisit_bytes) & F.col("key").isNotNull())
     stored = long_enough.groupBy("sha").agg(F.max("key").alias("refers_to"), F.min("key").alias("least")) \
