@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -83,18 +84,17 @@ def export_csv(df: DataFrame, path: str, schema: T.StructType,
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables: the cluster's ``spark.checkpoint.dir``.
 
-    When the session names none (a local session), the session's warehouse
-    folder is used and registered as the checkpoint folder.
+    Without that setting it is the session's checkpoint folder, if it has one.  A local
+    session with neither uses its warehouse folder.  Elsewhere that could be a folder which
+    only one machine sees, so a session on a cluster must name a shared one.
     """
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/careline"
-    spark.sparkContext.setCheckpointDir(root + "/checkpoints")
-    return root
+    context = spark.sparkContext
+    named = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/careline"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
