@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careline.llm import (decontamination, host_rules, main_text, mixing, near_duplicates, quality_classifier,
-                          url_rules, warc)
+                          repeated_passages as passages, url_rules, warc)
 from careline.llm import personal_data as finder
 from careline.llm.columns import checkpointed, count_words
 from careline.sources.files import new_run_dir
@@ -60,6 +60,15 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, tables_dir, "documents").select("doc_id", "text"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of the rest."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    runs = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"])
+    return passages.remove_repeats(docs).select(
+        "doc_id", "n_bytes", runs.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds email and IP addresses, card and phone numbers."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
