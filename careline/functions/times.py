@@ -1,4 +1,8 @@
-"""Column expressions for clinical time arithmetic on ``timestamp_ntz`` columns."""
+"""Column expressions for clinical time arithmetic on ``timestamp_ntz`` columns.
+
+None depends on the session's time zone: clinical times have no zone, so no hour is
+skipped or repeated when clocks change.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 def whole_hours(start: Column, end: Column) -> Column:
     """Whole hours elapsed from ``start`` to ``end``, truncated toward zero (10:59 -> 11:01 is 0)."""
-    return F.timestamp_diff("HOUR", start, end)
+    return F.call_function("div", end - start, F.expr("INTERVAL '1' HOUR"))
 
 
 def whole_years(start: Column, end: Column) -> Column:

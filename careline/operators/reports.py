@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from careline.functions.values import METRIC_RULES, UnitRule, convert_units
 
-# Relative error of the approximate distinct count (HyperLogLog++); 1% keeps every
-# item within 5% with a wide margin.
-DISTINCT_RSD = 0.01
+# Log2 of the slots of the distinct-count sketch; its error is under 1%, and counts of a
+# few hundred are exact but for rare collisions.
+SKETCH_LOG_SIZE = 14
 # Accuracy of the approximate percentiles; the rank error is at most rows / accuracy,
 # here 0.1% of an item's rows, well inside a 1% review tolerance.
 PERCENTILE_ACCURACY = 1_000
@@ -72,13 +72,19 @@ def imputation_summary(events: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def item_coverage(events: DataFrame) -> DataFrame:
     """Per item: rows, distinct stays, distinct patients, first and last chart time."""
-    return events.groupBy("itemid").agg(
+    # Distinct counts copy their input, so they run over one row per item and stay.
+    per_stay = events.groupBy("itemid", "icustay_id", "subject_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("icustay_id").alias("stays"),
-        F.count_distinct("subject_id").alias("patients"),
         F.min("charttime").alias("first_time"),
         F.max("charttime").alias("last_time"),
     )
+    return per_stay.groupBy("itemid").agg(
+        F.sum("rows").alias("rows"),
+        F.count_distinct("icustay_id").alias("stays"),
+        F.count_distinct("subject_id").alias("patients"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    )
 
 
 def item_value_quantiles(events: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -94,10 +100,10 @@ def item_value_quantiles(events: DataFrame, accuracy: int = PERCENTILE_ACCURACY)
     )
 
 
-def distinct_patients_per_item(chartevents: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_patients_per_item(chartevents: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Per item: exact row count and approximate number of distinct patients."""
     return chartevents.groupBy("itemid").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("subject_id", rsd).alias("patients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", log_size)).alias("patients"),
     )
 

@@ -33,6 +33,10 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+#: False in rows that only stand for a partition.
+PRESENT = "_present"
+
+
 class BatchLog:
     """Phases reached by each applied batch of one stored table."""
 
@@ -69,7 +73,7 @@ def apply_batch(spark: SparkSession, table_path: str, batch_id: int, partition_c
         return False
     staging = f"{table_path}/_staging/batch={batch_id}"
     if "staged" not in done:
-        build(read_if_exists(spark, f"{table_path}/data")).write.mode("overwrite").parquet(staging)
+        build(read_table(spark, table_path)).write.mode("overwrite").parquet(staging)
         log.record(batch_id, "staged")
     # Rebalancing on the partition column lets AQE gather each partition's rows
     # into few tasks (few files per partition) and split an oversized one.
@@ -106,21 +110,26 @@ def replace_by_key(key: list[str], partition_col: str, rows: DataFrame,
     """Builder for keyed tables: ``rows`` replace stored rows with the same key.
 
     ``replaced_keys`` (default: the keys of ``rows``) lists keys whose stored rows
-    are dropped even when ``rows`` has no new version of them.
+    are dropped even when ``rows`` has no new version of them.  Each touched partition
+    gets a row that only stands for it: replacing partitions skips those without rows, and
+    one that lost its last row would keep it.
     """
     def build(current: DataFrame | None) -> DataFrame:
+        new = rows.withColumn(PRESENT, F.lit(True))
         if current is None:
-            return rows
+            return new
         drop = replaced_keys if replaced_keys is not None else rows.select(*key)
         touched = rows.select(partition_col).unionByName(
             current.join(drop, key, "left_semi").select(partition_col)).distinct()
         kept = (current.join(touched, partition_col, "left_semi")
                 .join(drop.select(*key).distinct(), key, "left_anti"))
-        return kept.select(*rows.columns).unionByName(rows)
+        return (kept.select(*rows.columns, F.lit(True).alias(PRESENT)).unionByName(new)
+                .unionByName(touched.withColumn(PRESENT, F.lit(False)), allowMissingColumns=True))
 
     return build
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The current contents of a stored incremental table (None before any batch)."""
-    return read_if_exists(spark, f"{table_path}/data")
+    table = read_if_exists(spark, f"{table_path}/data")
+    return table.where(PRESENT).drop(PRESENT) if table is not None and PRESENT in table.columns else table

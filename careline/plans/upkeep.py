@@ -3,7 +3,7 @@
 * Hourly measurement and start-count tables are additive: each batch adds its
   own sums and counts to the hours it touches, so late rows (charted long before
   they are stored) still land in their own hour.  Tables are partitioned by the
-  bucket's calendar day and only touched days are rewritten.
+  bucket's month and only touched months are rewritten.
 * The static stay table is keyed: a batch of patients, admissions or stays
   replaces the static rows of every subject it touches, recomputing their visit
   ranks from the accumulated source rows.  Tables are partitioned by a hash
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from careline.operators import cleaning, cohort, extract, hourly
 from careline.plans.incremental import additive_merge, apply_batch, read_table, replace_by_key
 
-BUCKET_DAY = "bucket_day"
+BUCKET_MONTH = "bucket_month"
 SUBJECT_BUCKET = "subject_bucket"
 # Hash buckets of subjects for keyed tables: the unit a batch rewrites.
 SUBJECT_BUCKETS = 64
@@ -29,6 +29,11 @@ SUBJECT_BUCKETS = 64
 HOURLY_KEYS = [*hourly.MEASUREMENT_KEYS, "charttime_start", "charttime_end"]
 STARTS_KEYS = [*hourly.STAY_KEYS, "windowstart", "windowend"]
 
+_STAY = "subject_id bigint, hadm_id bigint, icustay_id bigint"
+HOURLY = (f"{_STAY}, itemid bigint, valueuom string, charttime_start timestamp_ntz, charttime_end timestamp_ntz, "
+          "value_sum double, value_avg double, value_count bigint")
+STARTS = f"{_STAY}, windowstart timestamp_ntz, windowend timestamp_ntz, intervention_count bigint"
+
 
 # ---------------------------------------------------------------- hourly measurements
 
@@ -49,16 +54,16 @@ def merge_events_batch(spark: SparkSession, table_path: str, events: DataFrame,
                        batch_id: int) -> bool:
     """Add one batch of stay events (already scoped, converted and cleaned as wanted) to a
     stored hourly table: sums and counts per key and hour are added to the stored hours."""
-    partials = hourly.bucket_partials(events).withColumn(BUCKET_DAY, F.to_date("charttime_start"))
-    return apply_batch(spark, table_path, batch_id, BUCKET_DAY,
-                       additive_merge(HOURLY_KEYS, ["value_sum", "value_count"], BUCKET_DAY, partials))
+    partials = hourly.bucket_partials(events).withColumn(BUCKET_MONTH, F.trunc("charttime_start", "month"))
+    return apply_batch(spark, table_path, batch_id, BUCKET_MONTH,
+                       additive_merge(HOURLY_KEYS, ["value_sum", "value_count"], BUCKET_MONTH, partials))
 
 
 def hourly_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored hourly measurement table, with means, in the published columns."""
+    """The stored hourly measurement table, with means, in the published columns; empty before any row."""
     stored = read_table(spark, table_path)
     if stored is None:
-        raise FileNotFoundError(f"no hourly table stored at {table_path}")
+        return spark.createDataFrame([], HOURLY)
     return hourly.finish_buckets(stored)
 
 
@@ -74,16 +79,16 @@ def merge_starts_batch(spark: SparkSession, table_path: str, episodes_batch: Dat
     """
     episodes = extract.stay_episodes(episodes_batch, icustays, number_col)
     partials = hourly.hourly_starts(episodes, number_col).withColumn(
-        BUCKET_DAY, F.to_date("windowstart"))
-    return apply_batch(spark, table_path, batch_id, BUCKET_DAY,
-                       additive_merge(STARTS_KEYS, ["intervention_count"], BUCKET_DAY, partials))
+        BUCKET_MONTH, F.trunc("windowstart", "month"))
+    return apply_batch(spark, table_path, batch_id, BUCKET_MONTH,
+                       additive_merge(STARTS_KEYS, ["intervention_count"], BUCKET_MONTH, partials))
 
 
 def starts_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored hourly start counts, in the published columns."""
+    """The stored hourly start counts, in the published columns; empty before any row."""
     stored = read_table(spark, table_path)
     if stored is None:
-        raise FileNotFoundError(f"no start-count table stored at {table_path}")
+        return spark.createDataFrame([], STARTS)
     return stored.select(*STARTS_KEYS, F.col("intervention_count").cast("long"))
 
 
@@ -123,15 +128,20 @@ def upsert_static_batch(spark: SparkSession, store_path: str, patients: DataFram
             table = rows.withColumn(SUBJECT_BUCKET, bucket).where(F.lit(False))
         return table
 
-    # Subjects whose static rows can change: those named by the batch, and those
-    # with a stay on an admission the batch changes (an admission's own subject
-    # need not be its stays' subject in dirty data).
+    # Subjects whose static rows can change: those named by the batch, those with a
+    # stay on an admission the batch changes (an admission's own subject need not be
+    # its stays' subject in dirty data), and those that held a changed stay until now.
+    # The static table still shows the latter, as it is written last.
+    static_now = read_table(spark, f"{store_path}/patient_static")
+    held = icustays.select("subject_id") if static_now is None else static_now.join(
+        icustays.select("icustay_id"), "icustay_id", "left_semi").select("subject_id")
     stays_all = stored("icustays").drop(SUBJECT_BUCKET)
     subjects = (patients.select("subject_id")
                 .unionByName(admissions.select("subject_id"))
                 .unionByName(icustays.select("subject_id"))
                 .unionByName(stays_all.join(admissions.select("hadm_id"), "hadm_id", "left_semi")
                              .select("subject_id"))
+                .unionByName(held)
                 .where(F.col("subject_id").isNotNull()).distinct())
     stays = stays_all.join(subjects, "subject_id", "left_semi")
     adm = stored("admissions").drop(SUBJECT_BUCKET).join(

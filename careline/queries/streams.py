@@ -8,8 +8,6 @@ The results equal the batch queries of the same name without ``_stream``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from careline.operators import extract
@@ -23,25 +21,27 @@ from careline.queries.aggregates import (
 from careline.queries.cleaning import per_item_rules
 from careline.queries.extraction import STAY_CHART_EVENTS_SQL, STAY_LAB_EVENTS_SQL, STAY_NOTES_SQL
 from careline.sources.files import new_run_dir
-from careline.sources.tables import NAME_PATTERN, Tables, as_tables
+from careline.sources.tables import Tables, as_tables
 from careline.streaming import aggregates, ingest
 
 
-def _source(t: Tables, name: str) -> tuple[str, str | None]:
-    """Where the stream of table ``name`` arrives: a folder and a file-name filter."""
-    path = t.path(name)
-    if t.pattern == NAME_PATTERN:
-        return t.tables_dir, os.path.basename(path)
-    return path, None
+def _source(t: Tables, name: str) -> str:
+    """A path that streams table ``name``, whether it is one file or a folder of part files.
+
+    A stream takes a single file only as the match of a pattern, so the last letter
+    becomes one.
+    """
+    path = t.path(name).rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def chart_events_stream_ingest(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Chart events streamed into the stay chart events table (rejects quarantined)."""
     run = new_run_dir(spark, "chart_events_stream_ingest")
     t = as_tables(spark, tables_dir)
-    source, file_glob = _source(t, "chartevents")
+    source = _source(t, "chartevents")
     ingest.chart_events_stream_ingest(spark, source, t["icustays"], f"{run}/tables",
-                                      f"{run}/checkpoint", file_glob=file_glob)
+                                      f"{run}/checkpoint")
     return ingest.read_ingested(spark, f"{run}/tables", "stay_chart_events", extract.EVENT_COLUMNS)
 
 
@@ -52,9 +52,9 @@ def lab_events_stream_ingest(spark: SparkSession, tables_dir: str | Tables) -> D
     """Lab results streamed into the stay lab events table without repeats."""
     run = new_run_dir(spark, "lab_events_stream_ingest")
     t = as_tables(spark, tables_dir)
-    source, file_glob = _source(t, "labevents")
+    source = _source(t, "labevents")
     ingest.lab_events_stream_ingest(spark, source, t["icustays"], f"{run}/tables",
-                                    f"{run}/checkpoint", file_glob=file_glob)
+                                    f"{run}/checkpoint")
     return ingest.read_ingested(spark, f"{run}/tables", "stay_lab_events", extract.EVENT_COLUMNS)
 
 
@@ -65,10 +65,11 @@ def notes_stream_ingest(spark: SparkSession, tables_dir: str | Tables) -> DataFr
     """Notes streamed and attached to ICU stays."""
     run = new_run_dir(spark, "notes_stream_ingest")
     t = as_tables(spark, tables_dir)
-    source, file_glob = _source(t, "noteevents")
+    source = _source(t, "noteevents")
     ingest.notes_stream_ingest(spark, source, t["icustays"], f"{run}/tables",
-                               f"{run}/checkpoint", file_glob=file_glob)
-    return ingest.read_ingested(spark, f"{run}/tables", "stay_notes")
+                               f"{run}/checkpoint")
+    return ingest.read_ingested(spark, f"{run}/tables", "stay_notes",
+                                schema=extract.stay_notes(t["noteevents"], t["icustays"]).schema)
 
 
 NOTES_STREAM_INGEST_SQL = STAY_NOTES_SQL
@@ -78,10 +79,9 @@ def hourly_measurements_stream(spark: SparkSession, tables_dir: str | Tables) ->
     """Hourly cleaned measurements maintained from a chart event stream."""
     run = new_run_dir(spark, "hourly_measurements_stream")
     t = as_tables(spark, tables_dir)
-    source, file_glob = _source(t, "chartevents")
+    source = _source(t, "chartevents")
     aggregates.hourly_measurements_stream(spark, source, t["icustays"], per_item_rules(t),
-                                          f"{run}/hourly", f"{run}/checkpoint",
-                                          file_glob=file_glob)
+                                          f"{run}/hourly", f"{run}/checkpoint")
     return upkeep.hourly_table(spark, f"{run}/hourly")
 
 
@@ -92,10 +92,9 @@ def hourly_drug_starts_stream(spark: SparkSession, tables_dir: str | Tables) ->
     """Hourly vasopressor start counts maintained from a stream of drug episodes."""
     run = new_run_dir(spark, "hourly_drug_starts_stream")
     t = as_tables(spark, tables_dir)
-    source, file_glob = _source(t, "drug_durations")
+    source = _source(t, "drug_durations")
     aggregates.hourly_starts_stream(spark, source, t["icustays"], f"{run}/starts",
-                                    f"{run}/checkpoint", "vasonum", "vasopressor",
-                                    file_glob=file_glob)
+                                    f"{run}/checkpoint", "vasonum", "vasopressor")
     return upkeep.starts_table(spark, f"{run}/starts")
 
 
@@ -106,10 +105,9 @@ def hourly_ventilation_starts_stream(spark: SparkSession, tables_dir: str | Tabl
     """Hourly ventilation start counts maintained from a stream of ventilation episodes."""
     run = new_run_dir(spark, "hourly_ventilation_starts_stream")
     t = as_tables(spark, tables_dir)
-    source, file_glob = _source(t, "ventilation_durations")
+    source = _source(t, "ventilation_durations")
     aggregates.hourly_starts_stream(spark, source, t["icustays"], f"{run}/starts",
-                                    f"{run}/checkpoint", "ventnum", None,
-                                    file_glob=file_glob)
+                                    f"{run}/checkpoint", "ventnum", None)
     return upkeep.starts_table(spark, f"{run}/starts")
 
 
@@ -120,9 +118,9 @@ def hourly_lab_measurements_stream(spark: SparkSession, tables_dir: str | Tables
     """Hourly lab aggregates maintained from a lab result stream, repeats removed first."""
     run = new_run_dir(spark, "hourly_lab_measurements_stream")
     t = as_tables(spark, tables_dir)
-    source, file_glob = _source(t, "labevents")
+    source = _source(t, "labevents")
     aggregates.hourly_lab_measurements_stream(spark, source, t["icustays"], f"{run}/hourly",
-                                              f"{run}/checkpoint", file_glob=file_glob)
+                                              f"{run}/checkpoint")
     return upkeep.hourly_table(spark, f"{run}/hourly")
 
 

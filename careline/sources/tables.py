@@ -53,7 +53,7 @@ def conform(df: DataFrame, schema: T.StructType, required: list[str] | None = No
         elif df.schema[src].dataType == field.dataType:
             cols.append(F.col(src).alias(field.name))
         else:
-            cols.append(F.col(src).cast(field.dataType).alias(field.name))
+            cols.append(F.col(src).try_cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

@@ -30,7 +30,7 @@ def hourly_measurements_stream(spark: SparkSession, source_dir: str, icustays: D
     def fold(batch: DataFrame, batch_id: int) -> None:
         upkeep.merge_hourly_batch(spark, table_path, batch, icustays, ranges, batch_id)
 
-    return run_available(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
+    return run_available(spark, stream.writeStream.foreachBatch(fold), checkpoint, table_path, available_now)
 
 
 def hourly_starts_stream(spark: SparkSession, source_dir: str, icustays: DataFrame,
@@ -51,7 +51,7 @@ def hourly_starts_stream(spark: SparkSession, source_dir: str, icustays: DataFra
     def fold(batch: DataFrame, batch_id: int) -> None:
         upkeep.merge_starts_batch(spark, table_path, batch, icustays, number_col, batch_id)
 
-    return run_available(stream.writeStream.foreachBatch(fold), checkpoint, available_now)
+    return run_available(spark, stream.writeStream.foreachBatch(fold), checkpoint, table_path, available_now)
 
 
 def hourly_lab_measurements_stream(spark: SparkSession, source_dir: str, icustays: DataFrame,
@@ -71,4 +71,4 @@ def hourly_lab_measurements_stream(spark: SparkSession, source_dir: str, icustay
         upkeep.merge_events_batch(spark, table_path, batch, batch_id)
 
     writer = unique_stay_labs(stream, icustays).writeStream.foreachBatch(fold)
-    return run_available(writer, checkpoint, available_now)
+    return run_available(spark, writer, checkpoint, table_path, available_now)

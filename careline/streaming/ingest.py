@@ -18,6 +18,7 @@ RocksDB state store provider for large streams.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +28,9 @@ from careline import schemas
 from careline.functions.values import METRIC_RULES, UnitRule, convert_units
 from careline.operators import extract, quarantine
 
+#: Columns of ingested chart and lab events.
+EVENTS = ("subject_id bigint, hadm_id bigint, icustay_id bigint, charttime timestamp_ntz, itemid bigint, "
+          "value double, valueuom string")
 LAB_KEYS = ["subject_id", "hadm_id", "icustay_id", "charttime", "itemid", "valueuom", "value_text"]
 
 
@@ -41,8 +45,17 @@ def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
     return reader.parquet(source_dir)
 
 
-def run_available(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a stream on all data available now and wait for it, or start it continuously."""
+def run_available(spark: SparkSession, writer, checkpoint: str, target: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Start a stream on all data available now and wait for it, or start it continuously.
+
+    Micro-batches are numbered within a checkpoint.  A new checkpoint would begin at zero
+    again, and the batches already in ``target`` would pass for its own, so a new one needs
+    a new target.
+    """
+    if _holds_files(spark, target) and not _holds_files(spark, f"{checkpoint}/metadata"):
+        raise ValueError(f"{target} was filled by a stream with another checkpoint than {checkpoint}; "
+                         "go on with that checkpoint, or choose a new target")
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()
@@ -51,6 +64,15 @@ def run_available(writer, checkpoint: str, available_now: bool = True) -> Stream
     return writer.start()
 
 
+def _holds_files(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(path).inputFiles())
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def chart_events_stream_ingest(spark: SparkSession, source_dir: str, icustays: DataFrame,
                                out_dir: str, checkpoint: str, file_glob: str | None = None,
                                max_files_per_trigger: int | None = None,
@@ -76,7 +98,8 @@ def chart_events_stream_ingest(spark: SparkSession, source_dir: str, icustays: D
             .mode("overwrite").parquet(f"{out_dir}/chart_events_quarantine/batch_id={batch_id}")
         classified.unpersist()
 
-    return run_available(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+    return run_available(spark, stream.writeStream.foreachBatch(write_batch), checkpoint,
+                         f"{out_dir}/stay_chart_events", available_now)
 
 
 def lab_events_stream_ingest(spark: SparkSession, source_dir: str, icustays: DataFrame,
@@ -89,7 +112,7 @@ def lab_events_stream_ingest(spark: SparkSession, source_dir: str, icustays: Dat
     stream = file_stream(spark, source_dir, schemas.LABEVENTS, file_glob, max_files_per_trigger)
     writer = unique_stay_labs(stream, icustays, lookback, rules).writeStream.format("parquet") \
         .outputMode("append").option("path", f"{out_dir}/stay_lab_events")
-    return run_available(writer, checkpoint, available_now)
+    return run_available(spark, writer, checkpoint, f"{out_dir}/stay_lab_events", available_now)
 
 
 def unique_stay_labs(labs: DataFrame, icustays: DataFrame, lookback: str = extract.LAB_LOOKBACK,
@@ -120,13 +143,16 @@ def notes_stream_ingest(spark: SparkSession, source_dir: str, icustays: DataFram
     stream = file_stream(spark, source_dir, schemas.NOTEEVENTS, file_glob, max_files_per_trigger)
     writer = extract.stay_notes(stream, icustays).writeStream.format("parquet") \
         .outputMode("append").option("path", f"{out_dir}/stay_notes")
-    return run_available(writer, checkpoint, available_now)
+    return run_available(spark, writer, checkpoint, f"{out_dir}/stay_notes", available_now)
+
 
+def read_ingested(spark: SparkSession, out_dir: str, table: str, columns: list[str] | None = None,
+                  schema: str | T.StructType = EVENTS) -> DataFrame:
+    """An ingested table, without the micro-batch folder column.
 
-def read_ingested(spark: SparkSession, out_dir: str, table: str,
-                  columns: list[str] | None = None) -> DataFrame:
-    """An ingested table, without the micro-batch folder column."""
-    df = spark.read.parquet(f"{out_dir}/{table}")
-    if "batch_id" in df.columns:
-        df = df.drop("batch_id")
+    ``schema`` is what an empty table gets: when no row was kept there may be no file.
+    """
+    if not _holds_files(spark, f"{out_dir}/{table}"):
+        return spark.createDataFrame([], schema)
+    df = spark.read.parquet(f"{out_dir}/{table}").drop("batch_id")
     return df.select(*columns) if columns else df
