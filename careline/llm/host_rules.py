@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careline.llm.columns import WORD, fresh
+from careline.sources.files import new_run_dir, store_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -116,8 +117,12 @@ def judge(counted: DataFrame, host: str = "source", max_rate: float = MAX_HOST_R
 
 
 def drop_low_quality(docs: DataFrame, text: str = "text", host: str = "source", **options) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    copy = fresh(docs, "_document")
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(copy),
+    """The documents that pass, with their columns unchanged.
+
+    Documents are stored with their counts first, so that texts are counted once and the
+    verdict filters stored numbers.
+    """
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
                          F.col(text).alias("text"), F.col(host).alias("host"))
-    return judge(count_text(packed), "host", **options).where("kept").select(f"{copy}.*")
+    counted = store_table(count_text(packed).drop("text"), new_run_dir(docs.sparkSession, "counted_documents"))
+    return judge(counted, "host", **options).where("kept").select("document.*")
