@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careline.llm.columns import fresh
+from careline.sources.files import new_run_dir, store_table
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -250,10 +251,14 @@ def span_text(spans: Column) -> Column:
 
 
 def redact(docs: DataFrame, model: Trees | None = None, text: str = "text") -> DataFrame:
-    """``docs`` with every span of ``text`` replaced by its kind in brackets, like ``[email]``."""
+    """``docs`` with every span of ``text`` replaced by its kind in brackets, like ``[email]``.
+
+    Documents are stored with their candidates first: fitting and redacting share one search.
+    """
     columns = docs.columns
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(text).alias("text"))
-    proposed = propose(packed)
+    others = F.struct(F.lit(0).alias(fresh(docs, "_")), *[F.col(f"`{c}`") for c in columns if c != text])
+    packed = docs.select(others.alias("row"), F.col(text).alias("text"))
+    proposed = store_table(propose(packed), new_run_dir(docs.sparkSession, "personal_data_candidates"))
     found = choose(proposed, model or fit(proposed))
     name = lambda s: F.element_at(F.array(*[F.lit(f"[{k}]") for k in KINDS]), s["kind"] + 1)
 
