@@ -3,12 +3,15 @@
 Every document is tested by rules on its own text.  The failures of each rule are
 then counted by host, and each host's failure rate is drawn towards the rate usual
 among all hosts by a beta prior fitted to them, so that a few documents do not
-condemn a host.  A host whose drawn-in rate passes ``max_rate`` for any rule is
-rejected with all its documents.
+condemn a host.
+
+The drawn-in rate sets how strictly a host's documents are judged.  Where it is usual or
+lower, a document goes if it fails a rule; the higher it is, the closer to a limit a
+document may not come, up to half way to it.  A host whose rate passes ``max_rate`` for
+any rule is rejected with all its documents.
 
 Everything is built-in expressions.  Host counts are summed before they are shuffled,
-and only rejected hosts are joined back, so a host with most of the documents is not
-gathered anywhere.
+and only hosts judged more strictly than usual are joined back.
 
 Defined results: a null text has no words; documents with a null host are judged as one
 host; repeated rows count each; columns named like the results are replaced.
@@ -16,6 +19,8 @@ host; repeated rows count each; columns named like the results are replaced.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,25 +74,25 @@ def count_text(docs: DataFrame, text: str = "text") -> DataFrame:
         .drop(hashes, sorted_, repeats)
 
 
-def base_failed() -> Column:
-    """Too short, or mostly made of repeated three-word windows."""
-    return (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-
-
-def rules() -> dict[str, Column]:
-    """What is counted by host: each rule is true for a document that fails it."""
+def rules(strictness: Callable[[str], Column] = lambda rule: F.lit(1)) -> dict[str, Column]:
+    """Each rule is true for a document that fails it; a strictness of two doubles what counts against it."""
     return {
-        "short": F.col("n_words") < MIN_WORDS,
-        "repetitive": 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"),
-        "symbols": F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"),
+        "short": F.col("n_words") < MIN_WORDS * strictness("short"),
+        "repetitive": 100 * F.col("n_repeat_words") * strictness("repetitive") > MAX_REPEATED_PERCENT * F.col("n_words"),
+        "symbols": F.col("n_symbols") * strictness("symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"),
     }
 
 
+def base_failed() -> Column:
+    """Too short, or mostly made of repeated three-word windows."""
+    return rules()["short"] | rules()["repetitive"]
+
+
 def host_rates(counted: DataFrame, host: str = "source") -> DataFrame:
-    """Per host and rule: documents, failures, and the failure rate drawn in by the prior.
+    """Per host and rule: documents, failures, the failure rate drawn in by the prior, and the usual rate.
 
-    The prior's mean and strength match the mean and variance of the rates of all hosts.
+    The prior's mean and strength match the mean and variance of the rates of all hosts,
+    less the variance that comes from hosts having few documents.
     """
     by_rule = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(f"_{name}").alias("failures"))
                                   for name in rules()])).alias("r")
@@ -95,25 +100,43 @@ def host_rates(counted: DataFrame, host: str = "source") -> DataFrame:
         F.count(F.lit(1)).alias("documents"), *[F.count_if(c).alias(f"_{n}") for n, c in rules().items()])
     each = each.select("host", "documents", by_rule).select("host", "documents", "r.*")
     rate = F.col("failures") / F.col("documents")
-    prior = each.groupBy("rule").agg(F.avg(rate).alias("mean"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("var"))
-    spread = F.col("mean") * (1 - F.col("mean"))
-    strength = F.when(F.col("var") > 0, F.greatest(F.lit(1.0), F.least(F.lit(1e6), F.try_divide(
-        spread, F.col("var")) - 1))).otherwise(F.lit(1e6))
+    prior = each.groupBy("rule").agg(F.avg(rate).alias("usual"), F.coalesce(F.var_pop(rate), F.lit(0.0)).alias("var"),
+                                     F.avg(1 / F.col("documents")).alias("chance"))
+    spread = F.col("usual") * (1 - F.col("usual"))
+    var = F.col("var") - spread * F.col("chance")
+    strength = F.when(var > 0, F.greatest(F.lit(1.0), F.least(F.lit(1e6), F.try_divide(spread, var) - 1))) \
+        .otherwise(F.lit(1e6))
     return each.join(prior.withColumn("strength", strength), "rule").select(
         "host", "rule", "documents", "failures",
-        ((F.col("failures") + F.col("mean") * F.col("strength")) / (F.col("documents") + F.col("strength")))
-        .alias("rate"))
+        ((F.col("failures") + F.col("usual") * F.col("strength")) / (F.col("documents") + F.col("strength")))
+        .alias("rate"), "usual")
+
+
+def strict_hosts(counted: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
+    """Hosts judged more strictly than usual: whether they are rejected, and their strictness by rule."""
+    excess = F.coalesce(F.try_divide(F.col("rate") - F.col("usual"), 1 - F.col("usual")), F.lit(0.0))
+    strictness = 1 + F.greatest(F.lit(0.0), F.least(F.lit(1.0), excess))
+    return host_rates(counted, host).withColumn("strictness", strictness).groupBy("host").agg(
+        F.max(F.col("rate") > max_rate).alias("rejected"),
+        *[F.max(F.when(F.col("rule") == name, F.col("strictness"))).alias(name) for name in rules()]) \
+        .where(F.col("rejected") | (F.greatest(*rules()) > 1))
 
 
 def judge(counted: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """``counted`` with ``base_failed``, ``host_failed`` and ``kept``."""
+    """``counted`` with ``base_failed``, ``host_failed`` and ``kept``.
+
+    ``host_failed`` marks documents of rejected hosts, and those that do not fail by
+    ``base_failed`` but by the rules as strict as they are for their host.
+    """
     counted = counted.drop("base_failed", "host_failed", "kept")
-    bad = fresh(counted, "_bad_host")
-    rejected = host_rates(counted, host).where(F.col("rate") > max_rate) \
-        .select(F.struct("host").alias(bad)).distinct()
-    return counted.join(rejected, F.col(f"`{host}`").eqNullSafe(F.col(f"{bad}.host")), "left") \
-        .withColumns({"base_failed": base_failed(), "host_failed": F.col(bad).isNotNull()}) \
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")).drop(bad)
+    strict = fresh(counted, "_strict_host")
+    hosts = strict_hosts(counted, host, max_rate).select(F.struct("*").alias(strict))
+    of_host = rules(lambda rule: F.coalesce(F.col(f"{strict}.{rule}"), F.lit(1.0)))
+    failed = of_host["short"] | of_host["repetitive"] | of_host["symbols"]
+    return counted.join(hosts, F.col(f"`{host}`").eqNullSafe(F.col(f"{strict}.host")), "left") \
+        .withColumn("base_failed", base_failed()) \
+        .withColumn("host_failed", F.coalesce(F.col(f"{strict}.rejected"), F.lit(False)) | (~F.col("base_failed") & failed)) \
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")).drop(strict)
 
 
 def drop_low_quality(docs: DataFrame, text: str = "text", host: str = "source", **options) -> DataFrame:

@@ -62,6 +62,32 @@ def text_counts(text):
             len(lines) - len(set(lines)), len(repeated))
 
 
+def quality(docs, max_rate=0.9):
+    """doc_id -> whether its own text fails, and whether it is kept, from (doc_id, text, source)."""
+    counts = {i: text_counts(t) for i, t, _ in docs}
+    rules = [lambda c, s: c[0] < 50 * s, lambda c, s: 100 * c[4] * s > 50 * c[0], lambda c, s: c[2] * s > c[0]]
+    hosts, strict, rejected = {}, {}, set()
+    for i, _, source in docs:
+        hosts.setdefault(source, []).append(counts[i])
+    for k, rule in enumerate(rules):
+        failures = {h: sum(rule(c, 1) for c in found) for h, found in hosts.items()}
+        rates = [failures[h] / len(found) for h, found in hosts.items()]
+        usual = sum(rates) / len(rates)
+        spread = usual * (1 - usual)
+        var = sum((r - usual) ** 2 for r in rates) / len(rates) - spread * sum(1 / len(f) for f in hosts.values()) / len(hosts)
+        strength = max(1, min(1e6, spread / var - 1)) if var > 0 else 1e6
+        for h, found in hosts.items():
+            rate = (failures[h] + usual * strength) / (len(found) + strength)
+            strict[h, k] = 1 + max(0, (rate - usual) / (1 - usual)) if usual < 1 else 1
+            if rate > max_rate:
+                rejected.add(h)
+    out = {}
+    for i, _, source in docs:
+        failed = rules[0](counts[i], 1) or rules[1](counts[i], 1)
+        out[i] = failed, not (failed or source in rejected or any(r(counts[i], strict[source, k]) for k, r in enumerate(rules)))
+    return out
+
+
 def url_rule(url, rules):
     host = path = ""
     if url and "://" in url:

@@ -10,6 +10,7 @@ from careline.llm.queries import table
 
 def test_stages(spark, small_tables):
     docs = table(spark, small_tables, "documents")
+    judged = plain.quality([tuple(r) for r in docs.select("doc_id", "text", "source").collect()])
     items = [tuple(r) for r in table(spark, small_tables, "benchmark").select("item_id", "text").collect()]
     seen = {}
     for name, stage in corpus_pipeline.STAGES:
@@ -21,8 +22,9 @@ def test_stages(spark, small_tables):
         seen[name] = before, [(r.doc_id, r.text) for r in docs.collect()]
 
     before, after = seen["quality_rules"]
-    failed = {i for i, t in before if (c := plain.text_counts(t))[0] < 50 or 100 * c[4] > 50 * c[0]}
-    assert {i for i, _ in after} == {i for i, _ in before} - failed
+    failed = {i for i, t in before if (c := plain.text_counts(t))[0] < 50 or 100 * c[4] > 50 * c[0] or c[2] > c[0]}
+    assert {i for i, _ in after} <= {i for i, _ in before} - failed
+    assert {i for i, _ in after} == {i for i, (_, kept) in judged.items() if kept}
     before, after = seen["near_duplicates"]
     assert {i for i, _ in after} == {i for i, (_, _, kept) in plain.near_duplicates(before).items() if kept}
     before, after = seen["benchmark_leaks"]

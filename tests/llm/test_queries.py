@@ -59,11 +59,13 @@ def test_source_mix(spark, small_tables, docs):
 def test_document_quality(spark, small_tables, docs):
     got = by_id(queries.document_quality(spark, small_tables), "doc_id", "n_words", "word_chars", "n_symbols",
                 "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    judged = plain.quality(rows(queries.table(spark, small_tables, "documents").select("doc_id", "text", "source")))
     for i, text in docs:
         counts = plain.text_counts(text)
         failed = counts[0] < 50 or 100 * counts[4] > 50 * counts[0]
         assert got[i][:6] == (*counts, failed)
         assert not (failed and got[i][6])
+        assert got[i][5:] == judged[i]
 
 
 def test_url_verdicts(spark, small_tables, pages):
