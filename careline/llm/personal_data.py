@@ -3,18 +3,19 @@
 Four kinds are known: email addresses, IP addresses, payment card numbers and phone
 numbers.  Matches of the exact patterns that pass their checks are always reported.
 
-For each kind a generator also proposes wider spans, which may overlap each other and the
+For each kind generators also propose wider spans, which may overlap each other and the
 exact matches: ``name [at] host``, numbers with other separators, phone numbers without a
 country code.  Each candidate is described by yes-or-no features of its form and of the
-text around it, packed into the bits of one number.  Boosted trees are fitted on the
-candidates of all documents, with the exact patterns saying which are personal data.  The
-trees never see the checks themselves, so they learn how such data looks and where it stands.  Scores are
-calibrated: a candidate is added only above the score from which candidates of held-out
-documents were right ``min_precision`` of the time.
+text around it, packed into the bits of one number.
 
-Fitting needs only how often each bit pattern occurs with each label; Spark counts that,
-and the fitted trees go back into the query as a plain expression.  No Python runs on
-executors.
+Boosted trees for each kind decide about the candidates that overlap no exact match.  They
+are fitted on such candidates in a file of labelled lines that comes with this package, so
+they learn the wider forms and what only looks like them.  Scores are calibrated by kind: a
+candidate is accepted only above the score from which candidates in held-out lines were
+right ``min_precision`` of the time.  Of accepted candidates that overlap, the one furthest
+above its threshold stays.
+
+The fitted trees go into the query as a plain expression.  No Python runs on executors.
 
 Defined results: a null text is empty; positions are code points, ends exclusive; repeated
 rows each get their own result; columns named like a result are replaced.
@@ -23,9 +24,11 @@ rows each get their own result; columns named like a result are replaced.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careline.llm.columns import fresh
@@ -41,12 +44,17 @@ EXACT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+_PART = r"[^\s@<>()\[\],;:.]{1,63}+"
+#: Generators of each kind, without capturing groups.  They are tried at every position.
 WIDE = {
-    "email": r"(?<![^\s<>(),;:])[^\s@<>(),;:]{1,64}+\x20?(?:@|\[at\]|\(at\))\x20?[^\s@<>(),;:]{1,255}+",
-    "ip": r"(?<![0-9])[0-9]{1,3}+(?:[.:,][0-9]{1,3}+){3}+",
-    "card": r"(?<![0-9])[0-9]{4}+(?:[\x20./-]{0,2}+[0-9]{2,6}+){2,4}+",
-    "phone": r"(?<![0-9])[(0-9](?:[\x20()./-]{0,2}+[0-9]){6,14}+",
+    "email": [r"(?<![^\s<>(),;:])[^\s@<>()\[\],;:]{1,64}+\x20?(?:@|\[at\]|\(at\))\x20?"
+              + _PART + r"(?:(?:\.|\x20?(?:\[dot\]|\(dot\))\x20?)" + _PART + "){0,8}+"],
+    "ip": [r"(?<![0-9])[0-9]{1,3}+(?:(?:[.:,]|\[\.\])[0-9]{1,3}+){3}+"],
+    "card": [r"(?<![0-9])[0-9]{4}+(?:[\x20./-]{0,2}+[0-9]{2,6}+){2,4}+"],
+    "phone": [r"(?<![0-9])(?<![0-9][)./-])[(0-9](?:[\x20()./-]{0,2}[0-9]){6,14}(?![0-9])"],
 }
+LABELLED_LINES = Path(__file__).with_name("labelled_personal_data.txt")
+_LABEL = re.compile(r"\{(" + "|".join(KINDS) + r"):(.*?)\}")
 
 ROUNDS, LEARNING_RATE = 20, 0.4
 MIN_PRECISION = 0.95
@@ -58,19 +66,24 @@ CANDIDATES = "array<struct<start:int,kind:int,end:int,bits:int>>"
 _FOUND = "array<struct<start:int,end:int,match:string>>"
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: str, overlapping: bool = False) -> Column:
     """All matches of a pattern, left to right, with their positions.
 
-    The text between matches is what splitting at the same pattern leaves.
+    The text between matches is what splitting at the same pattern leaves.  To find
+    overlapping matches, one at each position, the pattern only looks ahead and takes a
+    single character.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    if overlapping:
+        pattern = rf"(?=({pattern}))[\s\S]"
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(overlapping)))
     pieces = F.arrays_zip(F.split(text, pattern).alias("gap"), matches.alias("match"))
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
         found = F.array(F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match")))
-        return F.struct(end.alias("at"), F.when(piece["match"].isNull(), state["found"]).otherwise(
+        at = start + 1 if overlapping else end
+        return F.struct(at.alias("at"), F.when(piece["match"].isNull(), state["found"]).otherwise(
             F.concat(state["found"], found)).cast(_FOUND).alias("found"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
@@ -107,29 +120,43 @@ def exact_spans(text: Column, kind: str) -> Column:
     return F.transform(good, lambda m: F.struct(m["start"], F.lit(number).alias("kind"), m["end"]))
 
 
+def _checked(kind: str, match: Column) -> Column:
+    """Whether a candidate's content is sound: a card's check digit, an address's range, a written-out ``at``."""
+    if kind == "card":
+        return _luhn(match)
+    if kind == "ip":
+        return F.forall(F.split(match, "[^0-9]+"), lambda p: p.cast("int") <= 255)
+    return match.rlike(r"[\[(]at[\])]")
+
+
 def features(kind: str, match: Column, before: Column, after: Column) -> list[Column]:
     """Yes-or-no features of a candidate; the order gives the bits."""
     digits = _digits(match)
     return [
-        *[F.lit(kind == k) for k in KINDS],
-        digits >= 9, digits >= 12, digits >= 15, digits >= 17,
-        match.contains("."), match.contains("-"), match.contains(" "), match.contains("("), match.contains("@"),
-        match.rlike(r"\.[A-Za-z]{2,10}$"), match.rlike("^0"), match.rlike(r"^[0-9]{4}[^0-9][0-9]{2}[^0-9]"),
+        _checked(kind, match), *[digits >= n for n in (8, 9, 10, 11, 12, 16, 20)],
+        *[match.contains(c) for c in ".- (@[,"],
+        match.rlike(r"(\.|dot[\])]\x20?)[A-Za-z]{2,10}$"), match.rlike(r"^\(?0"),
+        # Dates and spans of years; three, three and four digits; thousands.
+        match.rlike(r"^[0-9]{4}[^0-9][0-9]{2}[^0-9]|^[0-9]{1,2}[^0-9][0-9]{1,2}[^0-9][12][0-9]{3}|^[12][0-9]{3}[^0-9]+[12][0-9]{3}$"),
+        match.rlike(r"^\(?[0-9]{3}\)?[^0-9]{1,2}[0-9]{3}[^0-9][0-9]{4}$"),
+        match.rlike(r"^[0-9]{1,3}([.,\x20][0-9]{3})+$"),
         before.rlike(r"(?i)(phone|tel|call|fax|mobile)\W*$"), before.rlike(r"(?i)(mail|contact|write to)\W*$"),
-        before.rlike(r"(?i)(card|visa|credit|pay)\w*\W*$"), before.rlike(r"(?i)(ip|server|host|address|from)\W*$"),
-        before.rlike(r"[\w.$#=/-]$"), before.rlike(r"\+$"), after.rlike(r"^[\w%/]"), after.rlike(r"^[.,-][0-9]"),
+        before.rlike(r"(?i)(card|visa|credit|pay)\w*\W*$"), before.rlike(r"(?i)\b(ip|server|host|address|from)\W*$"),
+        before.rlike(r"(?i)\b(isbn|order|no|number|id|ref|invoice|serial|account|part)\W*$"),
+        before.rlike(r"[\w.$#=/-]$"), before.rlike(r"\+$"), before.rlike(r"[0-9][^\w]{1,2}$"), after.rlike(r"^[\w%/]"), after.rlike(r"^[.,-][0-9]"),
     ]
 
 
 def candidates(text: Column, kind: str) -> Column:
     """Wide spans of a kind, each with its feature bits."""
     def described(m: Column) -> Column:
-        before = F.substring(text, F.greatest(m["start"] - 15, F.lit(0)) + 1, F.least(m["start"], F.lit(16)))
+        before = F.substring(text, F.greatest(m["start"] - 15, F.lit(0)) + 1, F.least(m["start"], F.lit(15)))
         after = F.substring(text, m["end"] + 1, F.lit(2))
         bits = [F.when(f, F.lit(1 << i)).otherwise(0) for i, f in enumerate(features(kind, m["match"], before, after))]
         return F.struct(m["start"], F.lit(KINDS.index(kind)).alias("kind"), m["end"], sum(bits[1:], bits[0]).alias("bits"))
 
-    return F.transform(located(text, WIDE[kind]), described)
+    found = [located(text, pattern, overlapping=True) for pattern in WIDE[kind]]
+    return F.transform(F.array_distinct(F.concat(*found)), described)
 
 
 def _overlaps(spans: Column, span: Column) -> Column:
@@ -190,17 +217,21 @@ def fit_trees(counts: list[tuple[int, float, float]], width: int, rounds: int =
 
 
 def calibrate(model: Trees, counts: list[tuple[int, float, float]], min_precision: float) -> Trees:
-    """Set the lowest threshold from which enough held-out candidates were right."""
+    """Set the lowest threshold from which enough held-out candidates were right.
+
+    It lies half way to the next lower score, and never where a candidate is more likely wrong.
+    """
     right = total = 0.0
     by_score: dict[float, list[float]] = {}
     for bits, good, bad in counts:
         group = by_score.setdefault(round(model.score(bits), 6), [0.0, 0.0])
         group[0] += good
         group[1] += good + bad
-    for score in sorted(by_score, reverse=True):
+    scores = sorted(by_score, reverse=True)
+    for score, lower in zip(scores, [*scores[1:], -math.inf]):
         right, total = right + by_score[score][0], total + by_score[score][1]
-        if total >= MIN_SUPPORT and right >= min_precision * total:
-            model.threshold = score - 1e-6
+        if score > 0 and total >= MIN_SUPPORT and right >= min_precision * total:
+            model.threshold = max(0.0, (score + lower) / 2)
     return model
 
 
@@ -216,31 +247,59 @@ def propose(docs: DataFrame, text: str = "text") -> DataFrame:
     }).drop(whole)
 
 
-def fit(proposed: DataFrame, min_precision: float = MIN_PRECISION) -> Trees:
-    """Fit trees on what :func:`propose` found; every third document, by hash, only calibrates."""
-    label = F.exists("exact_spans", lambda s: (s["kind"] == F.col("c.kind")) & (s["start"] < F.col("c.end"))
-                     & (F.col("c.start") < s["end"]))
-    held = F.pmod(F.xxhash64("exact_spans", "candidates"), F.lit(3)) == 0
-    counts = proposed.select(held.alias("held"), "exact_spans", F.explode("candidates").alias("c")) \
-        .groupBy("held", F.col("c.bits").alias("bits")) \
-        .agg(F.count_if(label).alias("right"), F.count_if(~label).alias("wrong")).collect()
-    part = lambda held: [(r.bits, float(r.right), float(r.wrong)) for r in sorted(counts) if r.held == held]
-    if not part(False):
-        return Trees([], 0.0)
+def labelled_lines(text: str) -> list[tuple[str, set[tuple[int, int, int]]]]:
+    """Each line without its marks, and the spans (start, kind, end) marked like ``{email:a [at] b.org}``."""
+    out = []
+    for line in text.splitlines():
+        if line.startswith("#"):
+            continue
+        plain, spans, at = "", set(), 0
+        for m in _LABEL.finditer(line):
+            plain += line[at:m.start()]
+            spans.add((len(plain), KINDS.index(m[1]), len(plain) + len(m[2])))
+            plain, at = plain + m[2], m.end()
+        out.append((plain + line[at:], spans))
+    return out
+
+
+def fit(spark: SparkSession, min_precision: float = MIN_PRECISION) -> list[Trees]:
+    """Trees for each kind, fitted on the labelled lines; every third line only calibrates."""
+    lines = labelled_lines(LABELLED_LINES.read_text(encoding="utf-8"))
+    docs = spark.range(1).select(F.posexplode(F.split(F.lit("\n".join(x for x, _ in lines)), "\n")).alias("line", "text"))
+    counts: dict[tuple[int, bool], dict[int, list[float]]] = {}
+    for row in propose(docs).select("line", _open_candidates().alias("open")).collect():
+        for c in row.open:
+            right = (c.start, c.kind, c.end) in lines[row.line][1]
+            counts.setdefault((c.kind, row.line % 3 == 0), {}).setdefault(c.bits, [0.0, 0.0])[not right] += 1
+    part = lambda kind, held: [(bits, *n) for bits, n in sorted(counts.get((kind, held), {}).items())]
     width = len(features("email", F.lit(""), F.lit(""), F.lit("")))
-    return calibrate(fit_trees(part(False), width), part(True), min_precision)
+    return [calibrate(fit_trees(part(k, False), width), part(k, True), min_precision) for k in range(len(KINDS))]
+
+
+def _open_candidates() -> Column:
+    """The candidates that the trees decide about."""
+    return F.filter("candidates", lambda c: ~_overlaps(F.col("exact_spans"), c))
 
 
-def choose(proposed: DataFrame, model: Trees) -> DataFrame:
+def choose(proposed: DataFrame, model: list[Trees]) -> DataFrame:
     """Replace ``candidates`` by ``spans``: the exact ones and the candidates that the trees accept.
 
     Spans hold start, kind (its place in ``KINDS``) and end, and are sorted in this order.
     """
-    added = F.filter("candidates", lambda c: (model.expression(c["bits"]) >= model.threshold)
-                     & ~_overlaps(F.col("exact_spans"), c))
-    added = F.transform(added, lambda c: F.struct(c["start"], c["kind"], c["end"])) \
-        if not math.isinf(model.threshold) else F.array()
-    return proposed.withColumn("spans", F.array_sort(F.array_distinct(F.concat("exact_spans", added.cast(SPANS))))) \
+    def ranked(c: Column) -> Column:
+        above = F.lit(-1.0)
+        for kind, trees in enumerate(model):
+            if not math.isinf(trees.threshold):
+                above = F.when(c["kind"] == kind, trees.expression(c["bits"]) - trees.threshold).otherwise(above)
+        return F.struct((-above).alias("below"), (c["start"] - c["end"]).alias("shorter"), c["start"], c["kind"], c["end"])
+
+    def add(chosen: Column, c: Column) -> Column:
+        return F.when(_overlaps(chosen, c), chosen).otherwise(
+            F.concat(chosen, F.array(F.struct(c["start"], c["kind"], c["end"]))).cast(SPANS))
+
+    accepted = F.array_sort(F.filter(F.transform(_open_candidates(), ranked), lambda c: c["below"] <= 0))
+    added = F.aggregate(accepted, F.array().cast(SPANS), add)
+    return proposed.withColumn("spans", F.array_sort(F.array_distinct(F.concat("exact_spans", added)))) \
         .drop("candidates")
 
 
@@ -250,16 +309,16 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame, model: Trees | None = None, text: str = "text") -> DataFrame:
+def redact(docs: DataFrame, model: list[Trees] | None = None, text: str = "text") -> DataFrame:
     """``docs`` with every span of ``text`` replaced by its kind in brackets, like ``[email]``.
 
-    Documents are stored with their candidates first: fitting and redacting share one search.
+    Documents are stored with their candidates first, so that each text is searched once.
     """
     columns = docs.columns
     others = F.struct(F.lit(0).alias(fresh(docs, "_")), *[F.col(f"`{c}`") for c in columns if c != text])
     packed = docs.select(others.alias("row"), F.col(text).alias("text"))
     proposed = store_table(propose(packed), new_run_dir(docs.sparkSession, "personal_data_candidates"))
-    found = choose(proposed, model or fit(proposed))
+    found = choose(proposed, model or fit(docs.sparkSession))
     name = lambda s: F.element_at(F.array(*[F.lit(f"[{k}]") for k in KINDS]), s["kind"] + 1)
 
     def step(state: Column, s: Column) -> Column:

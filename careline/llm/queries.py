@@ -73,7 +73,7 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds email and IP addresses, card and phone numbers."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     proposed = checkpointed(finder.propose(docs).drop("text"))
-    found = finder.choose(proposed, finder.fit(proposed))
+    found = finder.choose(proposed, finder.fit(spark))
     count = lambda kind: F.size(F.filter("exact_spans", lambda s: s["kind"] == finder.KINDS.index(kind)))
     return found.select("doc_id", *[count(k).cast("bigint").alias(f"n_{k}") for k in finder.KINDS],
                         F.sha2(finder.span_text(F.col("exact_spans")), 256).alias("base_sha256"),
