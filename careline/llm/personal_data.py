@@ -50,8 +50,10 @@ WIDE = {
     "email": [r"(?<![^\s<>(),;:])[^\s@<>()\[\],;:]{1,64}+\x20?(?:@|\[at\]|\(at\))\x20?"
               + _PART + r"(?:(?:\.|\x20?(?:\[dot\]|\(dot\))\x20?)" + _PART + "){0,8}+"],
     "ip": [r"(?<![0-9])[0-9]{1,3}+(?:(?:[.:,]|\[\.\])[0-9]{1,3}+){3}+"],
-    "card": [r"(?<![0-9])[0-9]{4}+(?:[\x20./-]{0,2}+[0-9]{2,6}+){2,4}+"],
-    "phone": [r"(?<![0-9])(?<![0-9][)./-])[(0-9](?:[\x20()./-]{0,2}[0-9]){6,14}(?![0-9])"],
+    # Any groups; a single group; blocks as printed on cards.  The last two part neighbouring cards.
+    "card": [r"(?<![0-9])[0-9]{4}+(?:[\x20./-]{0,2}+[0-9]{2,6}+){2,4}+", r"(?<![0-9])[0-9]{12,19}+",
+             r"(?<![0-9])[0-9]{4}(?:(?:[\x20./-]{0,2}[0-9]{4}){3}|[\x20./-]{0,2}[0-9]{6}[\x20./-]{0,2}[0-9]{5})(?![0-9])"],
+    "phone": [r"(?<![0-9])(?<![0-9][)./-])(?:\((?=[0-9]{1,5}\))|(?![0-9]{1,5}\))[0-9])(?:[\x20()./-]{0,2}[0-9]){6,14}(?![0-9])"],
 }
 LABELLED_LINES = Path(__file__).with_name("labelled_personal_data.txt")
 _LABEL = re.compile(r"\{(" + "|".join(KINDS) + r"):(.*?)\}")
@@ -136,9 +138,10 @@ def features(kind: str, match: Column, before: Column, after: Column) -> list[Co
         _checked(kind, match), *[digits >= n for n in (8, 9, 10, 11, 12, 16, 20)],
         *[match.contains(c) for c in ".- (@[,"],
         match.rlike(r"(\.|dot[\])]\x20?)[A-Za-z]{2,10}$"), match.rlike(r"^\(?0"),
-        # Dates and spans of years; three, three and four digits; thousands.
-        match.rlike(r"^[0-9]{4}[^0-9][0-9]{2}[^0-9]|^[0-9]{1,2}[^0-9][0-9]{1,2}[^0-9][12][0-9]{3}|^[12][0-9]{3}[^0-9]+[12][0-9]{3}$"),
-        match.rlike(r"^\(?[0-9]{3}\)?[^0-9]{1,2}[0-9]{3}[^0-9][0-9]{4}$"),
+        # Dates and rows of years; the usual groups of phone and card numbers; thousands.
+        match.rlike(r"^[0-9]{4}[^0-9][0-9]{2}[^0-9]|^[0-9]{1,2}[^0-9][0-9]{1,2}[^0-9][12][0-9]{3}|^[12][0-9]{3}([^0-9]+[12][0-9]{3})+$"),
+        match.rlike(r"^\(?[0-9]{3}\)?[^0-9]{1,2}[0-9]{3}[^0-9][0-9]{4}$|^[0-9]{15,16}$"
+                    r"|^[0-9]{4}([^0-9]{1,2})([0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})$"),
         match.rlike(r"^[0-9]{1,3}([.,\x20][0-9]{3})+$"),
         before.rlike(r"(?i)(phone|tel|call|fax|mobile)\W*$"), before.rlike(r"(?i)(mail|contact|write to)\W*$"),
         before.rlike(r"(?i)(card|visa|credit|pay)\w*\W*$"), before.rlike(r"(?i)\b(ip|server|host|address|from)\W*$"),

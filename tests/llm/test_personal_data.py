@@ -30,3 +30,10 @@ def test_look_alikes_stay(spark, model):
     texts = ["We met [at] noon.", "Six pears @ 3.20 each", "Opened on 2021-04-09 again", "Order 48302917 came.",
              "Some 4 512 300 people", "Old number 4111.1111.1111.1112 is void.", "It cost 1,204,332,118 in all."]
     assert redacted(spark, model, texts) == texts
+
+
+def test_neighbouring_cards_are_both_found(spark, model):
+    # Card numbers are made up for the test; those of the last text have wrong check digits.
+    texts = ["Paid by 7536784127813050 4845168114407329 today.", "Paid by 4111 1111 1111 1111 5500 0000 0000 0004 today.",
+             "Boxes 4111111111111112 5500000000000005 are full."]
+    assert redacted(spark, model, texts) == ["Paid by [card] [card] today."] * 2 + texts[2:]
