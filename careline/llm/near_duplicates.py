@@ -232,7 +232,20 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """One document of each group, with its columns unchanged; rows without an id stay."""
-    mark = fresh(docs, "_copy")
-    copies = near_duplicates(docs, id, text, **options).where(~F.col("kept")).select(F.col(id).alias(mark))
-    return docs.join(copies, F.col(id) == F.col(mark), "left_anti")
+    """One document of each group, with its columns unchanged; rows without an id stay.
+
+    Rows with equal ids and texts are one document, of which one row stays.  Different texts
+    under one id are documents of their own.  They are told apart by a 64-bit hash.
+    """
+    key, mark = fresh(docs, "_document"), fresh(docs, "_kept")
+    keyed = docs.withColumn(key, F.when(F.col(id).isNotNull(), F.xxhash64(F.col(id), F.col(text))))
+    each = checkpointed(keyed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
+                        .agg(F.min(id).alias("id"), F.count(F.lit(1)).alias("rows")))
+    found = near_duplicates(keyed, key, text, **options).select(F.col(key).alias("key"), "component_id")
+    kept = found.join(each, "key").groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")) \
+        .select(F.col("first.key").alias(mark))
+    out = keyed.join(kept, F.col(key) == F.col(mark), "left").where(F.col(key).isNull() | F.col(mark).isNotNull())
+    if not each.where("rows > 1").isEmpty():
+        # Rows without an id each get a number of their own, so none of them is dropped.
+        out = out.withColumn(mark, F.when(F.col(key).isNull(), F.monotonically_increasing_id())).dropDuplicates([key, mark])
+    return out.drop(key, mark)
