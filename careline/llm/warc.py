@@ -37,9 +37,9 @@ from pyspark.sql import functions as F
 
 from careline.llm.columns import checkpointed
 
-#: Payload bytes of a shard, and compressed bytes after which a file is full.
+#: Payload bytes of a shard, and compressed bytes after which a file is full: a usual shard fills several.
 SHARD_BYTES = 128 << 20
-FILE_BYTES = 1 << 30
+FILE_BYTES = 8 << 20
 SAMPLE_KEYS = 50_000
 DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "manifest.json"
