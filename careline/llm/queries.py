@@ -5,13 +5,15 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careline.llm import (decontamination, host_rules, main_text, mixing, near_duplicates, quality_classifier,
-                          repeated_passages as passages, url_rules, warc)
+from careline.llm import (byte_bpe, decontamination, host_rules, main_text, merkle, mixing, near_duplicates,
+                          quality_classifier, repeated_passages as passages, token_alignment, url_rules, warc)
 from careline.llm import personal_data as finder
-from careline.llm.columns import checkpointed, count_words
+from careline.llm.columns import ascii_lower, checkpointed, count_words
 from careline.sources.files import new_run_dir
 
 #: Rules for the ``url_verdicts`` query.
@@ -102,3 +104,49 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality_classifier.fit(docs, table(spark, tables_dir, "labels"), good)
     return quality_classifier.score(docs, model).select(
         "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as byte-level tokens, and what those decode to.
+
+    ``tokenizers`` is the folder of vocabulary files; without it, ``TOKENIZER_DIR`` names it.
+    """
+    ranks = byte_bpe.load_ranks(spark, _tokenizer(tokenizers, "byte_bpe_50k.tiktoken"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def token_alignment_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are.
+
+    ``tokenizers`` is the folder of vocabulary files; without it, ``TOKENIZER_DIR`` names it.
+    """
+    files = token_alignment.load_tokenizers(
+        spark, _tokenizer(tokenizers, "byte_bpe_50k.json"), _tokenizer(tokenizers, "piece_bpe_32k.model"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", token_alignment.align(F.col("text"), files).alias("t"))
+    aligned = checkpointed(docs.select("doc_id", "t.n_a", "t.n_b", "t.links", F.when(
+        F.col("t.n_a") > 0, F.sha2("t.groups", 256)).otherwise("").alias("groups_sha256")))
+    weights = token_alignment.weigh_links(F.col("links"), token_alignment.count_links(aligned))
+    size = F.size("links").cast("bigint")
+    return aligned.select("doc_id", "n_a", "n_b", size.alias("n_groups"), size.alias("n_links"), weights.alias("w"), "groups_sha256") \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "w.n_best", "w.count_sum", "groups_sha256")
+
+
+def dataset_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for every document, checked against documents of which some were altered.
+
+    Of the documents whose id has a checksum divisible by 3, the text is put in lower case first.
+    """
+    docs = table(spark, tables_dir, "documents")
+    digest = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    found = F.when(altered, digest(ascii_lower(F.col("text")))).otherwise(F.col("leaf"))
+    leaves = docs.withColumn("leaf", digest(F.col("text"))).withColumn("found", found).select("doc_id", "lang", "leaf", "found")
+    proved = merkle.prove(checkpointed(leaves)).withColumn("folded_root", merkle.fold(F.col("found"), F.col("proof")))
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("proof")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

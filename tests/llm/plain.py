@@ -5,6 +5,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
+from bisect import bisect
+from collections import Counter
+from itertools import accumulate
+
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -161,3 +168,79 @@ def leaks(docs, items, window=10):
                     named |= ids
         out[i] = (len(found), len(hit), len(named), sha(",".join(sorted(named))), bool(hit))
     return out
+
+
+def merkle_tree(nodes: list[str], fanout: int):
+    """The root over digests, and for each of them the digests it is hashed with, bottom up."""
+    proofs, at = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for leaf, k in enumerate(at):
+            first = k - k % fanout
+            proofs[leaf] += [x for j, x in enumerate(nodes[first:first + fanout], first) if j != k]
+        nodes = [sha("".join(nodes[k:k + fanout])) for k in range(0, len(nodes), fanout)]
+        at = [k // fanout for k in at]
+    return nodes[0], proofs
+
+
+def merkle_proofs(leaves: dict, fanout: int = 8) -> set:
+    """(group, id, root of the group, root of all, proof as text) from group -> id -> digest."""
+    groups = sorted(leaves, key=lambda g: (g is not None, (g or "").encode()))
+    trees = [merkle_tree([leaves[g][i] for i in sorted(leaves[g])], fanout) for g in groups]
+    root, upper = merkle_tree([t[0] for t in trees], fanout)
+    return {(g, i, tree[0], root, "".join(proof + over)) for g, tree, over in zip(groups, trees, upper)
+            for i, proof in zip(sorted(leaves[g]), tree[1])}
+
+
+def dataset_proofs(docs) -> set:
+    """A changed text gives another root; which one is left to the fold, tested by itself."""
+    digest = lambda row: sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+    leaves, changed = {}, {}
+    for i, source, lang, n_chars, text in docs:
+        leaves.setdefault(lang, {})[i] = digest((i, source, lang, n_chars, text))
+        if zlib.crc32(str(i).encode()) % 3 == 0 and text is not None:
+            changed.setdefault(lang, {})[i] = digest((i, source, lang, n_chars, lower(text)))
+    out = set()
+    for g, i, subroot, root, proof in merkle_proofs(leaves):
+        now = changed.get(g, {}).get(i, leaves[g][i])
+        folded = root if now == leaves[g][i] else next(
+            r for h, j, _, r, _ in merkle_proofs(leaves | {g: leaves[g] | {i: now}}) if (h, j) == (g, i))
+        out.add((i, leaves[g][i], subroot, root, sha(proof), folded, folded == root))
+    return out
+
+
+def alignments(texts: dict, folder: str) -> dict:
+    """id -> numbers of tokens, groups as text, links, straight from the definitions."""
+    a = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    a.encode_special_tokens = True
+    b = SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    table = list(range(33, 127)) + list(range(161, 173)) + list(range(174, 256))
+    letters = {chr(x): x for x in table} | {chr(256 + n): x for n, x in enumerate(x for x in range(256) if x not in table)}
+    out = {}
+    for i, text in texts.items():
+        out[i] = 0, 0, "", []
+        if not text:
+            continue
+        a_ids, b_ids = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
+        a_bytes = [bytes(letters[c] for c in a.id_to_token(t)) for t in a_ids]
+        b_bytes = [bytes([int(b.id_to_piece(t)[3:5], 16)]) if b.is_byte(t) else b.id_to_piece(t).replace("▁", " ").encode()
+                   for t in b_ids]
+        if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
+            continue
+        ends_a, ends_b = (list(accumulate(map(len, x))) for x in (a_bytes, b_bytes))
+        groups, links, i_a, i_b = [], [], 0, 0
+        for end in sorted(set(ends_a) & set(ends_b)):
+            to_a, to_b = bisect(ends_a, end), bisect(ends_b, end)
+            groups.append("|".join(",".join(map(str, x)) for x in (a_ids[i_a:to_a], b_ids[i_b:to_b])))
+            links.append((a_ids[to_a - 1], b_ids[to_b - 1]))
+            i_a, i_b = to_a, to_b
+        out[i] = len(a_ids), len(b_ids), ";".join(groups), links
+    return out
+
+
+def alignment_counts(found: dict) -> dict:
+    counts = Counter(link for *_, links in found.values() for link in links)
+    best = {}
+    for (_, b), n in counts.items():
+        best[b] = max(best.get(b, 0), n)
+    return {i: (n_a, n_b, len(links), len(links), sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links),
+                sha(groups) if n_a else "") for i, (n_a, n_b, groups, links) in found.items()}
