@@ -50,7 +50,7 @@ _EXACT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--[{LATER}]]+| ?[\p{{N}}--[{LATER}
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 #: So many matches are remembered, if they have at most so many characters.
-REMEMBERED, SHORT = 250_000, 40
+REMEMBERED, SHORT = 60_000, 40
 #: Characters of a text that are split at a time.
 PART_CHARS = 1 << 20
 
@@ -151,13 +151,13 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
 
 
 def encode(text: Column, ranks: Broadcast) -> Column:
-    """The token ids of each text, packed."""
+    """The token ids of each text, packed; computed once, however often a query uses them."""
 
     def run(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks.value)
         return pa.array((coder.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
 
-    return F.arrow_udf(run, "binary")(text)
+    return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks: Broadcast) -> Column:

@@ -20,6 +20,7 @@ each get their own result and count each time.
 
 from __future__ import annotations
 
+import json
 from array import array
 from functools import lru_cache
 from itertools import accumulate
@@ -30,15 +31,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from careline.llm.byte_bpe import Coder
 from careline.llm.remembered import Remembered
 
 #: So many windows are remembered, if they have at most so many tokens.
-REMEMBERED, SHORT = 200_000, 40
+REMEMBERED, SHORT = 40_000, 40
+
+#: Texts whose results are packed at a time.
+PART = 500
 
 ALIGNMENT = "struct<n_a:bigint,n_b:bigint,groups:string,links:array<bigint>>"
+_ALIGNMENT = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.list_(pa.int64()))])
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -52,15 +56,15 @@ class Aligner:
     """Both tokenizers, and what is remembered of them."""
 
     def __init__(self, a_file: bytes, b_file: bytes):
-        alphabet, vocabulary = byte_alphabet(), Tokenizer.from_buffer(a_file).get_vocab(with_added_tokens=False)
+        alphabet, vocabulary = byte_alphabet(), json.loads(a_file)["model"]["vocab"]
         self.a = Coder({bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items()})
         self.b = SentencePieceProcessor(model_proto=b_file)
-        self.a_bytes = [self.a.tokens.get(i, b"") for i in range(max(self.a.tokens) + 1)]
+        a_bytes = [self.a.tokens.get(i, b"") for i in range(max(self.a.tokens) + 1)]
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
-        self.a_sizes, self.b_sizes = [len(t) for t in self.a_bytes], [len(t) for t in self.b_bytes]
+        self.a_sizes, self.b_sizes = [len(t) for t in a_bytes], [len(t) for t in self.b_bytes]
         self.sizes = [np.array(self.a_sizes), np.array(self.b_sizes)]
-        self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.a_bytes, self.b_bytes)]
+        self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (a_bytes, self.b_bytes)]
         self.windows = Remembered(self.align_window, REMEMBERED, lambda ids: len(ids[0]) + len(ids[1]) <= 4 * SHORT)
 
     def align_window(self, ids: tuple[bytes, bytes]) -> tuple[str, bytes]:
@@ -80,9 +84,9 @@ class Aligner:
         """Numbers of tokens, groups and links of one text."""
         if not text:
             return 0, 0, "", b""
-        whole = f" {text}".encode()
         a, b = np.frombuffer(self.a.encode(f" {text}"), "<u4"), np.array(self.b.encode(text), "<u4")
-        if any(b"".join(map(known.__getitem__, ids.tolist())) != whole for known, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+        # The tokens of A always hold all bytes of their text.
+        if b"".join(map(self.b_bytes.__getitem__, b.tolist())) != f" {text}".encode():
             return 0, 0, "", b""
         begins = [np.cumsum(sizes[ids]) - sizes[ids] for sizes, ids in zip(self.sizes, (a, b))]
         shared = np.intersect1d(*[at[spaced[ids]] for at, spaced, ids in zip(begins, self.spaced, (a, b))], assume_unique=True)
@@ -111,12 +115,14 @@ def align(text: Column, tokenizers: Broadcast) -> Column:
     """Of each text, its numbers of tokens, its groups as ``a1,a2|b1;a3|b2``, and one link for each group."""
 
     def run(texts: pa.Array) -> pa.Array:
-        aligner = _aligner(*tokenizers.value)
-        n_a, n_b, groups, links = zip(*[aligner.align(t.as_py()) for t in texts]) if len(texts) else [()] * 4
-        ends = np.cumsum([0, *[len(x) // 8 for x in links]]).astype(np.int32)
-        each = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), "<i8")))
-        return pa.StructArray.from_arrays([pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), each],
-                                          ["n_a", "n_b", "groups", "links"])
+        aligner, parts = _aligner(*tokenizers.value), [pa.array([], _ALIGNMENT)]
+        for first in range(0, len(texts), PART):
+            n_a, n_b, groups, links = zip(*[aligner.align(t.as_py()) for t in texts[first:first + PART]])
+            ends = np.cumsum([0, *[len(x) // 8 for x in links]]).astype(np.int32)
+            each = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), "<i8")))
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), each], fields=list(_ALIGNMENT)))
+        return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, ALIGNMENT)(text)
 
