@@ -26,6 +26,8 @@ JOBS = {
     "feature_extraction_job": jobs.feature_extraction_job,
     "derived_tables_build": jobs.derived_tables_build,
     "features_from_derived_tables": jobs.features_from_derived_tables,
+    "cohort_hourly_panel": jobs.cohort_hourly_panel,
+    "cohort_mortality_risk": jobs.cohort_mortality_risk,
 }
 
 
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "features_from_derived_tables":
         if not args.rules:
             parser.error("features_from_derived_tables needs --rules")
-        kwargs = {"rules_path": args.rules, **({"csv_mode": args.mode} if args.mode else {})}
+        kwargs = {"rules": args.rules, **({"csv_mode": args.mode} if args.mode else {})}
     elif args.rules and args.job in ("chart_hourly_job", "feature_extraction_job"):
         kwargs["rules_path"] = args.rules
     if args.job in ("cohort_job", "feature_extraction_job", "features_from_derived_tables"):

@@ -28,3 +28,7 @@ def bucket(ts: Column, width: str = "1 hour") -> Column:
     """
     return F.window(ts, width)
 
+
+def hour_of(ts: Column) -> Column:
+    """The full hour that ``ts`` lies in."""
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))

@@ -214,6 +214,23 @@ def stay_episodes(durations: DataFrame, icustays: DataFrame, number_col: str = "
     )
 
 
+def stay_diagnosis_groups(diagnoses: DataFrame, icustays: DataFrame, ccs_dx: DataFrame) -> DataFrame:
+    """Diagnosis groups of each stay: distinct codes in the group and their lowest ``seq_num``.
+
+    Codes match the group table exactly.  A code of several groups counts in each; repeated
+    rows on either side change nothing.  Groups are formed per admission, then attached to
+    its stays.
+    """
+    codes = diagnoses.where(F.col("seq_num").isNotNull()).groupBy("hadm_id", "subject_id", "icd9_code") \
+        .agg(F.min("seq_num").alias("seq_num"))
+    groups = ccs_dx.select("icd9_code", "ccs_matched_id", "ccs_group").distinct()
+    of_admission = codes.join(groups, "icd9_code").groupBy("hadm_id", "subject_id", "ccs_matched_id", "ccs_group") \
+        .agg(F.count(F.lit(1)).alias("codes"), F.min("seq_num").alias("first_seq_num"))
+    stays = icustays.select("hadm_id", "subject_id", "icustay_id").distinct()
+    return of_admission.join(stays, ["hadm_id", "subject_id"]).select(
+        "icustay_id", "ccs_matched_id", "ccs_group", "codes", "first_seq_num")
+
+
 def drug_episodes(drug_durations: DataFrame, icustays: DataFrame, drug: str) -> DataFrame:
     """Episodes of one drug series (exact ``drug`` text) that lie inside their stay."""
     return stay_episodes(drug_durations.where(F.col("drug") == drug), icustays, "vasonum")

@@ -10,16 +10,18 @@ one complete copy of each table.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from careline import schemas
-from careline.operators import cleaning, cohort, extract, hourly
+from careline.operators import cleaning, cohort, extract, hourly, outcomes, panel
 from careline.sources.files import export_csv, store_table
 from careline.sources.rules import read_range_rules
+from careline.sources.stored import StoredTable
 from careline.sources.tables import Tables
 
 # Columns each raw table must carry for the jobs below; others may be absent.
@@ -29,7 +31,7 @@ REQUIRED_COLUMNS: dict[str, list[str]] = {
     "labevents": ["hadm_id", "itemid", "charttime", "value", "valuenum", "valueuom"],
     "icustays": ["subject_id", "hadm_id", "icustay_id", "first_careunit", "intime", "outtime"],
     "admissions": ["row_id", "subject_id", "hadm_id", "admittime", "dischtime", "admission_type",
-                   "insurance", "ethnicity", "diagnosis"],
+                   "insurance", "ethnicity", "diagnosis", "hospital_expire_flag"],
     "patients": ["subject_id", "dob", "gender"],
     "noteevents": ["subject_id", "hadm_id", "chartdate", "charttime", "category", "description",
                    "iserror", "text"],
@@ -166,6 +168,15 @@ def feature_extraction_job(spark: SparkSession, tables_dir: str | Tables, out_di
     return cohort.restrict_to_stays(table, first["cohort"])
 
 
+# Stored extraction results that the feature job reads, with the columns it needs.
+FEATURE_INPUTS: dict[str, T.StructType] = {
+    "patients_static": schemas.PATIENT_STATIC,
+    "icustay_chartevents": schemas.STAY_EVENTS,
+    "icustay_labevents": schemas.STAY_EVENTS,
+    "items": schemas.ITEMS,
+    "icu_vasopressor_dur": schemas.VASOPRESSOR_EPISODES,
+}
+
 # Names under which the extraction results are stored for later jobs.
 DERIVED_TABLE_NAMES = {
     "patients_static": "static stay records",
@@ -220,32 +231,78 @@ def derived_tables_build(spark: SparkSession, tables_dir: str | Tables, out_dir:
     return result
 
 
-def features_from_derived_tables(spark: SparkSession, derived_dir: str, out_dir: str,
-                                 rules_path: str, csv_mode: str = "errorifexists",
+def features_from_derived_tables(spark: SparkSession, derived: str | Mapping[str, StoredTable], out_dir: str,
+                                 rules: str | DataFrame, csv_mode: str = "errorifexists",
                                  restrict_to_cohort: bool = False,
                                  min_age: int = cohort.MIN_AGE, visit: int = cohort.VISIT,
                                  min_icu_hours: int = cohort.MIN_ICU_HOURS,
                                  max_icu_hours: int = cohort.MAX_ICU_HOURS) -> DataFrame:
-    """The feature job over tables stored by :func:`derived_tables_build` (or by any tool
-    that writes the same names and columns).
-
-    Reads ``patients_static``, ``icustay_chartevents``, ``items`` and
-    ``icu_vasopressor_dur`` from ``derived_dir``; event tables may carry times and
-    values as text and are typed first.  Stores the cleaned chart events and the
-    hourly table, writes hourly vasopressor start counts as CSV, and returns the
-    hourly table (only the cohort's stays with ``restrict_to_cohort``).
-    """
-    def stored(name: str) -> DataFrame:
-        return spark.read.parquet(f"{derived_dir}/{name}")
+    """The feature job over stored extraction tables, whatever tool wrote them.
 
-    static = stored("patients_static")
-    study = cohort.cohort(static, min_age, visit, min_icu_hours, max_icu_hours)
-    events = extract.typed_events(stored("icustay_chartevents"))
-    rules = read_range_rules(spark, rules_path)
+    ``derived`` describes the tables of :data:`FEATURE_INPUTS` by name, or is a folder that
+    holds them as Parquet.  Columns are matched by name; times and values may be text, and
+    what does not read as one is null.  ``rules`` is a rule table or the path of a rule file.
+
+    The CSV folder of hourly vasopressor start counts is written first, so the job stops
+    before it stores anything if that folder exists (unless ``csv_mode`` is ``overwrite``).
+    Stored are also the cohort, the typed lab events, the cleaned chart events and the hourly
+    table, which is returned (only the cohort's stays with ``restrict_to_cohort``).
+    """
+    if isinstance(derived, str):
+        derived = {name: StoredTable(f"{derived}/{name}") for name in FEATURE_INPUTS}
+    t = {name: derived[name].read(spark, schema) for name, schema in FEATURE_INPUTS.items()}
+    if isinstance(rules, str):
+        rules = read_range_rules(spark, rules)
     cleaning.assert_unique_rules(rules)
-    ranges = cleaning.item_ranges(stored("items"), cleaning.range_rules(rules))
-    imputed = store_table(cleaning.impute_outliers(events, ranges), f"{out_dir}/impute_outliers")
-    table = store_table(hourly.hourly_measurements(imputed), f"{out_dir}/hourly_measurements")
-    export_csv(hourly.hourly_starts(stored("icu_vasopressor_dur"), "vasonum"),
+    ranges = cleaning.item_ranges(t["items"], cleaning.range_rules(rules))
+    export_csv(hourly.hourly_starts(t["icu_vasopressor_dur"], "vasonum"),
                f"{out_dir}/hourly_drug_starts_csv", schemas.HOURLY_STARTS, csv_mode)
-    return cohort.restrict_to_stays(table, study) if restrict_to_cohort else table
+    study = cohort.cohort(t["patients_static"], min_age, visit, min_icu_hours, max_icu_hours)
+    first = run_together({
+        "cohort": lambda: store_table(study, f"{out_dir}/cohort"),
+        "labs": lambda: store_table(t["icustay_labevents"], f"{out_dir}/stay_lab_events"),
+        "chart": lambda: store_table(cleaning.impute_outliers(t["icustay_chartevents"], ranges), f"{out_dir}/impute_outliers"),
+    })
+    table = store_table(hourly.hourly_measurements(first["chart"]), f"{out_dir}/hourly_measurements")
+    return cohort.restrict_to_stays(table, first["cohort"]) if restrict_to_cohort else table
+
+
+def store_feature_inputs(spark: SparkSession, tables_dir: str | Tables, out_dir: str, mode: str = "overwrite") -> None:
+    """Store the extraction results that :func:`features_from_derived_tables` reads, under their names."""
+    t = job_tables(spark, tables_dir)
+    outputs = {
+        "patients_static": cohort.patient_static(t["icustays"], t["admissions"], t["patients"]),
+        "icustay_chartevents": extract.stay_chart_events(t["chartevents"], t["icustays"]),
+        "icustay_labevents": extract.stay_lab_events(t["labevents"], t["icustays"]),
+        "items": extract.item_dictionary(t["d_items"]),
+        "icu_vasopressor_dur": extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor"),
+    }
+    run_together({name: (lambda df=df, name=name: store_table(df, f"{out_dir}/{name}", mode)) for name, df in outputs.items()})
+
+
+def _vital_sign_events(t: Tables, stays: DataFrame) -> DataFrame:
+    """Chart events of ``stays``, cleaned by the rules of all items that share a label."""
+    ranges = cleaning.item_ranges(t["d_items"], cleaning.range_rules(t["variable_ranges"]), "all")
+    events = cohort.restrict_to_stays(extract.stay_chart_events(t["chartevents"], t["icustays"]), stays)
+    return cleaning.impute_outliers(events, ranges)
+
+
+def cohort_hourly_panel(spark: SparkSession, tables_dir: str | Tables, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Store every hour of every cohort stay with its vital signs and treatment status (returned)."""
+    t = job_tables(spark, tables_dir)
+    study = cohort.cohort(cohort.patient_static(t["icustays"], t["admissions"], t["patients"]))
+    hours = panel.hourly_panel(
+        study, _vital_sign_events(t, study), t["d_items"],
+        extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor"),
+        extract.ventilation_episodes(t["ventilation_durations"], t["icustays"]))
+    return store_table(hours, f"{out_dir}/cohort_hourly_panel", mode)
+
+
+def cohort_mortality_risk(spark: SparkSession, tables_dir: str | Tables, out_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Store the first-day features of the cohort's stays; return each stay's expected hospital mortality."""
+    t = job_tables(spark, tables_dir)
+    study = cohort.cohort(cohort.patient_static(t["icustays"], t["admissions"], t["patients"]))
+    signs = panel.hourly_vital_signs(_vital_sign_events(t, study), t["d_items"])
+    hours = panel.stay_hours(study).join(signs, ["icustay_id", "hour_start"])
+    rows = store_table(outcomes.first_day_features(study, hours, t["admissions"]), f"{out_dir}/first_day_features", mode)
+    return outcomes.mortality_risk(rows, ["age", *panel.VITAL_SIGNS]).select(*hourly.STAY_KEYS, "died", "risk")

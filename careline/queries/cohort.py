@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careline.operators import cohort as ops
-from careline.operators import extract, hourly
+from careline.operators import extract, hourly, outcomes, reports
 from careline.queries.sql_parts import (
     COHORT_CTE,
     PATIENT_STATIC_CTE,
@@ -190,3 +190,57 @@ COHORT_DAILY_MEASUREMENTS_SQL = f"""
 SELECT * FROM ({bucket_sql(imputed_sql(STAY_CHART_EVENTS_CTE), '1 day')})
 WHERE icustay_id IN (SELECT icustay_id FROM ({COHORT_CTE}))
 """
+
+
+def cohort_outcomes(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Death in the ICU, death in hospital and readmission within 30 days of each cohort stay."""
+    t = as_tables(spark, tables_dir)
+    return outcomes.stay_outcomes(ops.cohort(_static(t)), t["admissions"])
+
+
+COHORT_OUTCOMES_SQL = f"""
+SELECT c.subject_id, c.hadm_id, c.icustay_id,
+       coalesce(a.deathtime BETWEEN c.intime AND c.outtime, false) AS died_in_icu,
+       coalesce(a.hospital_expire_flag = 1, false) AS died_in_hospital,
+       EXISTS (SELECT 1 FROM admissions o WHERE o.subject_id = c.subject_id AND o.hadm_id <> c.hadm_id
+               AND o.admittime BETWEEN c.dischtime AND c.dischtime + INTERVAL 720 HOUR) AS readmitted_30d
+FROM ({COHORT_CTE}) c JOIN admissions a ON a.hadm_id = c.hadm_id
+"""
+
+
+def cohort_attrition(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Stays and patients that remain after each criterion of the study cohort."""
+    return outcomes.attrition(_static(as_tables(spark, tables_dir)))
+
+
+COHORT_ATTRITION_SQL = f"""
+WITH stays AS ({PATIENT_STATIC_CTE}),
+steps(step, criterion) AS (VALUES (1, 'all ICU stays'), (2, 'age at least 15'), (3, 'ICU visit number 1'),
+                                  (4, 'ICU stay of 12 to 240 hours')),
+counted AS (
+  SELECT step, criterion, count(icustay_id) AS stays, count(DISTINCT subject_id) AS patients
+  FROM steps LEFT JOIN stays ON (step < 2 OR age >= 15) AND (step < 3 OR visit = 1)
+       AND (step < 4 OR icudur BETWEEN 12 AND 240)
+  GROUP BY step, criterion)
+SELECT step, criterion, stays, patients, coalesce(lag(stays) OVER (ORDER BY step) - stays, 0) AS excluded FROM counted
+"""
+
+
+def cohort_stay_event_counts(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Per cohort stay, how many chart events, lab results and notes attach to it."""
+    t = as_tables(spark, tables_dir)
+    study = ops.cohort(_static(t))
+    # Reading only the cohort's stays keeps all other events out of the counts' shuffles.
+    stays = ops.restrict_to_stays(t["icustays"], study)
+    return reports.stay_event_counts(
+        study, extract.chart_rows_in_stays(t["chartevents"], stays), extract.stay_lab_events(t["labevents"], stays),
+        extract.stay_notes(t["noteevents"], stays)).select(*hourly.STAY_KEYS, "chart_rows", "lab_rows", "note_rows")
+
+
+COHORT_STAY_EVENT_COUNTS_SQL = f"""
+SELECT c.subject_id, c.hadm_id, c.icustay_id,
+       (SELECT count(*) FROM ({STAY_CHART_EVENTS_CTE}) e WHERE e.icustay_id = c.icustay_id) AS chart_rows,
+       (SELECT count(*) FROM ({STAY_LABS_SQL}) e WHERE e.icustay_id = c.icustay_id) AS lab_rows,
+       (SELECT count(*) FROM ({STAY_NOTES_CTE}) e WHERE e.icustay_id = c.icustay_id) AS note_rows
+FROM ({COHORT_CTE}) c
+"""

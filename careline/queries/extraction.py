@@ -203,3 +203,19 @@ STAY_LAB_EVENTS_LABELED_SQL = f"""
 SELECT e.*, d.label, d.category
 FROM ({STAY_LAB_EVENTS_SQL}) e LEFT JOIN d_items d ON e.itemid = d.itemid
 """
+
+
+def stay_diagnosis_groups(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Diagnosis groups of each ICU stay, with the number of codes in each and their best priority."""
+    t = as_tables(spark, tables_dir)
+    return extract.stay_diagnosis_groups(t["diagnoses_icd"], t["icustays"], t["ccs_dx"])
+
+
+STAY_DIAGNOSIS_GROUPS_SQL = """
+SELECT s.icustay_id, c.ccs_matched_id, c.ccs_group, count(DISTINCT d.icd9_code) AS codes, min(d.seq_num) AS first_seq_num
+FROM diagnoses_icd d
+JOIN icustays s ON s.hadm_id = d.hadm_id AND s.subject_id = d.subject_id
+JOIN ccs_dx c ON c.icd9_code = d.icd9_code
+WHERE d.seq_num IS NOT NULL
+GROUP BY ALL
+"""

@@ -118,3 +118,9 @@ HOURLY_STARTS = _schema(
     ("subject_id", _L), ("hadm_id", _L), ("icustay_id", _L), ("windowstart", _TS),
     ("windowend", _TS), ("intervention_count", _L),
 )
+
+ITEMS = _schema(("itemid", _L), ("label", _S))
+
+VASOPRESSOR_EPISODES = _schema(
+    ("subject_id", _L), ("hadm_id", _L), ("icustay_id", _L), ("vasonum", _L), ("starttime", _TS), ("endtime", _TS)
+)

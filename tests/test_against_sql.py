@@ -82,6 +82,12 @@ PAIRS = {
     "vasopressor_csv_job": (jobs.vasopressor_csv_job, jobs.VASOPRESSOR_CSV_JOB_SQL),
     "cohort_job": (jobs.cohort_job, jobs.COHORT_JOB_SQL),
     "feature_extraction_job": (jobs.feature_extraction_job, jobs.FEATURE_EXTRACTION_JOB_SQL),
+    "features_from_derived_tables": (jobs.features_from_derived_tables, jobs.FEATURES_FROM_DERIVED_TABLES_SQL),
+    "cohort_hourly_panel": (jobs.cohort_hourly_panel, jobs.COHORT_HOURLY_PANEL_SQL),
+    "cohort_outcomes": (cohort.cohort_outcomes, cohort.COHORT_OUTCOMES_SQL),
+    "cohort_attrition": (cohort.cohort_attrition, cohort.COHORT_ATTRITION_SQL),
+    "cohort_stay_event_counts": (cohort.cohort_stay_event_counts, cohort.COHORT_STAY_EVENT_COUNTS_SQL),
+    "stay_diagnosis_groups": (extraction.stay_diagnosis_groups, extraction.STAY_DIAGNOSIS_GROUPS_SQL),
     "chart_events_stream_ingest": (streams.chart_events_stream_ingest,
                                    streams.CHART_EVENTS_STREAM_INGEST_SQL),
     "lab_events_stream_ingest": (streams.lab_events_stream_ingest,
@@ -112,7 +118,9 @@ def test_odd_tables_agree_with_sql(spark, odd_tables, odd_db, name):
 
 
 @pytest.mark.parametrize("name", ["stay_chart_events", "stay_lab_events", "hourly_measurements",
-                                  "diagnosis_codes", "patient_static", "stay_notes"])
+                                  "diagnosis_codes", "patient_static", "stay_notes",
+                                  "cohort_hourly_panel", "cohort_outcomes", "cohort_attrition",
+                                  "stay_diagnosis_groups"])
 def test_small_tables_agree_with_sql(spark, small_tables, name):
     query, sql = PAIRS[name]
     result = helpers.diff(helpers.rows_of_spark(query(spark, small_tables)),
