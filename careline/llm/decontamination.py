@@ -6,8 +6,8 @@ documents; each hit is confirmed word by word.  A document word is *hit* when it
 lies inside any occurrence of a window.
 
 The set is broadcast only while it has at most ``max_windows`` windows.  A larger
-benchmark is matched by a join on the window hashes instead, with a second hash in
-place of the word-by-word check, so no task has to hold it.
+benchmark is matched by a join on the window hashes instead, so no task has to hold it; its
+hits are confirmed word by word all the same.
 
 Defined results: null and empty texts have no words and no hits; an item with fewer
 words than a window is one window, without words none; items without an id mark
@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from careline.llm.words import (ALPHANUMERIC, BYTE_VALUES, LOWER, blocks, find_words, mix,
-                                run_hashes)
+from careline.llm.columns import fresh
+from careline.llm.words import ALPHANUMERIC, BYTE_VALUES, LOWER, blocks, find_words, run_hashes
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_WINDOWS = 500_000
 
 LEAKS = "struct<n_words:bigint,n_hit:bigint,items:array<string>,spans:array<struct<start:bigint,end:bigint>>>"
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_WINDOWS = "array<struct<n:int,hash:bigint,check:bigint,words:string>>"
+_WINDOWS = "array<struct<n:int,hash:bigint,words:string>>"
 
 
 def _normalised(block):
@@ -45,7 +45,7 @@ def _window_text(data: np.ndarray, words, first: int, n: int) -> str:
 
 
 def item_windows(text: Column, window: int = WINDOW_WORDS) -> Column:
-    """The distinct windows of a test item, each with its length, two hashes and its words."""
+    """The windows of a test item, each with its length, a hash and its words."""
 
     def cut(texts: pa.Array) -> pa.Array:
         found = []
@@ -55,11 +55,9 @@ def item_windows(text: Column, window: int = WINDOW_WORDS) -> Column:
                 n = min(window, hi - lo)
                 at = np.arange(lo, hi - n + 1) if n else np.zeros(0, np.int64)
                 keys = run_hashes(hashes, at, at + n).view(np.int64)
-                checks = run_hashes(mix(hashes), at, at + n).view(np.int64)
-                found.append([{"n": int(n), "hash": int(k), "check": int(c), "words": _window_text(data, words, a, n)}
-                              for a, k, c in zip(at, keys, checks)])
+                found.append([{"n": int(n), "hash": int(k), "words": _window_text(data, words, a, n)} for a, k in zip(at, keys)])
         return pa.array(found, pa.list_(pa.struct(
-            [("n", pa.int32()), ("hash", pa.int64()), ("check", pa.int64()), ("words", pa.string())])))
+            [("n", pa.int32()), ("hash", pa.int64()), ("words", pa.string())])))
 
     return F.arrow_udf(cut, _WINDOWS)(text)
 
@@ -69,7 +67,7 @@ def benchmark_windows(benchmark: DataFrame, text: str = "text", item: str = "ite
     """One row per distinct window of the benchmark, with the ids of its items as text."""
     each = benchmark.select(F.col(item).cast("string").alias("item"),
                             F.explode(item_windows(F.col(text), window)).alias("w"))
-    return each.groupBy("w.n", "w.hash", "w.check", "w.words").agg(F.collect_set("item").alias("items"))
+    return each.groupBy("w.n", "w.hash", "w.words").agg(F.collect_set("item").alias("items"))
 
 
 class _WindowSet:
@@ -151,31 +149,32 @@ def _joined(docs: DataFrame, windows: DataFrame, text: str, into: str) -> DataFr
                 row = []
                 for n in lengths:
                     at = np.arange(lo, max(lo, hi - n + 1))
-                    row += [{"n": n, "hash": h, "check": c, "start": int(a - lo)} for a, h, c in zip(
-                        at, run_hashes(hashes, at, at + n).view(np.int64).tolist(),
-                        run_hashes(mix(hashes), at, at + n).view(np.int64).tolist())]
-                out.append({"n_words": int(hi - lo), "windows": row})
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("windows", pa.list_(pa.struct(
-            [("n", pa.int32()), ("hash", pa.int64()), ("check", pa.int64()), ("start", pa.int64())])))]))
-
-    kind = "struct<n_words:bigint,windows:array<struct<n:int,hash:bigint,check:bigint,start:bigint>>>"
-    # Equal texts have equal leaks, so texts are matched once each.
-    key = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
-    texts = docs.select(key.alias("_text"), F.col(text).alias("t")).dropDuplicates(["_text"])
-    cut_texts = texts.select("_text", F.arrow_udf(cut, kind)("t").alias("c"))
-    hits = cut_texts.select("_text", F.explode("c.windows").alias("w")).select("_text", "w.*") \
-        .join(windows, ["n", "hash", "check"]) \
-        .groupBy("_text").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end"))).alias("s"),
-                              F.array_distinct(F.flatten(F.collect_set("items"))).alias("i"))
+                    row += [{"n": n, "hash": h, "start": int(a - lo)}
+                            for a, h in zip(at, run_hashes(hashes, at, at + n).view(np.int64).tolist())]
+                out.append(row)
+        return pa.array(out, pa.list_(pa.struct([("n", pa.int32()), ("hash", pa.int64()), ("start", pa.int64())])))
 
-    def fold(n: pa.Array, s: pa.Array, i: pa.Array) -> pa.Array:
-        pairs = [[(x["start"], x["end"]) for x in row or []] for row in s.to_pylist()]
-        return _leak_array(n.to_pylist(), pairs, [set(x or []) for x in i.to_pylist()])
+    def confirm(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        counts, spans, items, row = [], [], [], 0
+        for block in blocks(texts):
+            data, words, _ = _normalised(block)
+            counts += words.counts().tolist()
+            for first, found in zip(words.first, hits[row:row + len(block)].to_pylist()):
+                right = [h for h in found or [] if _window_text(data, words, first + h["start"], h["n"]) == h["words"]]
+                spans.append([(h["start"], h["start"] + h["n"]) for h in right])
+                items.append({i for h in right for i in h["items"]})
+            row += len(block)
+        return _leak_array(counts, spans, items)
 
-    found = cut_texts.select("_text", F.col("c.n_words").alias("n")).join(hits, "_text", "left") \
-        .select("_text", F.arrow_udf(fold, LEAKS)("n", "s", "i").alias("_leaks"))
-    return docs.drop(into).withColumn("_text", key).join(found, "_text") \
-        .withColumn(into, F.col("_leaks")).drop("_text", "_leaks")
+    # Equal texts have equal leaks, so texts are matched once each.
+    key, other = fresh(docs, "_text"), fresh(docs, "_same_text")
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    texts = docs.select(digest.alias(other), F.col(text).alias("text")).dropDuplicates([other])
+    each = texts.select(other, F.explode(F.arrow_udf(cut, "array<struct<n:int,hash:bigint,start:bigint>>")("text")).alias("w"))
+    hits = each.select(other, "w.*").join(windows, ["n", "hash"]).groupBy(other).agg(
+        F.collect_list(F.struct("start", "n", "words", "items")).alias("hits"))
+    found = texts.join(hits, other, "left").select(other, F.arrow_udf(confirm, LEAKS)("text", "hits").alias(into))
+    return docs.drop(into).withColumn(key, digest).join(found, F.col(key) == F.col(other)).drop(key, other)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text",
@@ -194,6 +193,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_t
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The documents without any benchmark window, with their columns unchanged."""
-    mark = "_leaks"
+    mark = fresh(docs, "_leaks")
     found = find_leaks(docs, benchmark, text, into=mark, **options)
     return found.where(F.col(f"{mark}.n_hit") == 0).drop(mark)

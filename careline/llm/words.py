@@ -2,9 +2,9 @@
 
 Both kinds of word are maximal runs of bytes of one class.  Every byte of a
 multi-byte character belongs to a word in both, so working on bytes gives the
-same words as working on characters.  Texts are handled in blocks of about a
-megabyte, so memory does not depend on how many texts a batch holds; one longer
-text makes a block of its own.
+same words as working on characters.  Texts are handled in blocks of a quarter of a
+megabyte, since numpy's intermediate results take many times that; so memory does not
+depend on how many texts a batch holds.  One longer text makes a block of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: Bytes between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
