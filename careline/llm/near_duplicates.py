@@ -213,10 +213,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     full = each.where("n > 0")
     classes = full.groupBy("n", "a", "b").agg(F.min(F.struct("id", "keys")).alias("first")) \
         .select("n", "a", "b", "first.*")
-    keyed = classes.select("id", "n", F.explode("keys").alias("key"))
-    leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")) \
-        .where("leader < last").select("key", "leader")
-    members = checkpointed(keyed.join(leaders, "key").select("leader", "id", "n").distinct())
+    keyed = classes.select("id", F.explode("keys").alias("key"))
+    leaders = keyed.groupBy("key").agg(F.min("id").alias("leader"))
+    # A leader is a member of its group if others are.
+    met = keyed.join(leaders, "key").where("leader < id").select("leader", F.explode(F.array("leader", "id")).alias("id"))
+    members = checkpointed(met.distinct().join(full.select("id", "n"), "id").select("leader", "id", "n"))
 
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(members.select("id").distinct(), "id")
     sets = texts.select("id", shingle_hashes(F.col("text")).alias("shingles")) \
