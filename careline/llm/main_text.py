@@ -12,7 +12,7 @@ decoded, white space within a block becomes one space, and blocks are joined in
 by an empty line.
 
 Defined results: a null or empty page, and a page without main text, give an empty text;
-markup that is not closed ends with the element around it; nothing is cut off, however long
+markup that is not closed ends with the element around it, hidden elements included; nothing is cut off, however long
 a page is.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 from pathlib import Path
@@ -37,6 +38,8 @@ HIDDEN = frozenset("script style title noscript template textarea select button
 #: An element on the left ends when one on the right begins inside it, up to the nearest other element.
 ENDED_BY = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody"},
             "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"}}
+#: Hidden elements that end where another of them begins.
+NEVER_NESTED = frozenset("button select".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 STEPS, STEP_SIZE, DECAY = 500, 0.03, 0.05
@@ -51,7 +54,10 @@ class Page(HTMLParser):
         self.parents, self.tags, self.names, self.marks = [-1], ["html"], [()], [None]
         self.words, self.linked = [0], [0]
         self.texts: list[tuple[int, str]] = []
-        self.open, self.hidden, self.in_link, self.pieces = [0], None, False, []
+        self.open, self.in_link, self.pieces = [0], False, []
+        self.opened = Counter(["html"])
+        # What is open of a hidden element: itself, and elements inside it.
+        self.hidden: list[str] = []
         self.feed(html)
         self.close()
         self._end_text()
@@ -62,11 +68,18 @@ class Page(HTMLParser):
             self.texts.append((self.open[-1], text))
         self.pieces = []
 
+    def _close(self, at: int) -> None:
+        """End an open element and all inside it."""
+        self.opened.subtract(self.tags[i] for i in self.open[at:])
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if self.hidden:
+            if tag in BLOCKS or tag in HIDDEN and not (tag in NEVER_NESTED and tag in self.hidden):
+                self.hidden.append(tag)
             return
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden = [tag]
         elif tag == "a":
             self.in_link = True
         elif tag in ("br", "hr", "img"):
@@ -74,7 +87,7 @@ class Page(HTMLParser):
         elif tag in BLOCKS:
             self._end_text()
             while len(self.open) > 1 and tag in ENDED_BY.get(self.tags[self.open[-1]], ()):
-                self.open.pop()
+                self._close(-1)
             known = dict(attributes)
             named = " ".join(known.get(k) or "" for k in ("class", "id", "role"))
             self.parents.append(self.open[-1])
@@ -84,17 +97,23 @@ class Page(HTMLParser):
             self.words.append(0)
             self.linked.append(0)
             self.open.append(len(self.tags) - 1)
+            self.opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            self.hidden = None if tag == self.hidden else self.hidden
-        elif tag == "a":
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            if not self.opened[tag]:
+                return
+            # The element around the hidden one ends, and with it the hidden one.
+            self.hidden = []
+        if tag == "a":
             self.in_link = False
-        elif tag in BLOCKS:
-            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag), None)
-            if at is not None:
-                self._end_text()
-                del self.open[at:]
+        elif tag in BLOCKS and self.opened[tag] and tag != "html":
+            self._end_text()
+            self._close(next(i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag))
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         if tag not in HIDDEN:
