@@ -10,8 +10,13 @@ Of records with equal payloads, the one with the largest key holds the payload a
 others become ``revisit`` records that refer to it.
 
 Tasks write under temporary names that no other attempt uses and report their files; only
-reported files get their final names, and the manifest comes last.  A lost executor or a
-task that ran twice leaves nothing behind that a reader would see.
+reported files get their final names, and the manifest comes last.  Files are renamed by
+tasks, too.  A lost executor or a task that ran twice leaves nothing behind that a reader
+would see.
+
+Folders are named as for Spark: without a scheme they lie in the cluster's default file
+system.  Tasks reach them through pyarrow, so its file systems can be used (local, HDFS, S3,
+Google Cloud Storage, Azure); any other scheme is refused before work begins.
 
 Defined results: a null payload is empty; records with a null key come first and are always
 stored in full; repeated rows of the largest key are all stored in full; a null url leaves
@@ -38,8 +43,9 @@ from pyspark.sql import functions as F
 from careline.llm.columns import checkpointed
 
 #: Payload bytes of a shard, and compressed bytes after which a file is full: a usual shard fills several.
-SHARD_BYTES = 128 << 20
-FILE_BYTES = 8 << 20
+#: 100 TB of pages give about 100,000 shards.
+SHARD_BYTES = 1 << 30
+FILE_BYTES = 64 << 20
 SAMPLE_KEYS = 50_000
 DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "manifest.json"
@@ -49,6 +55,24 @@ _FILES = "temporary string, name string, records bigint, bytes bigint, sha256 st
 _READ = "key bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
 
 
+#: Schemes that Spark and pyarrow name differently.
+SAME_STORE = {"s3a": "s3", "s3n": "s3"}
+
+
+def store_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme that tasks need to reach the place Spark means by it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.toUri().getScheme():
+        path = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    scheme, _, rest = path.toString().partition(":")
+    found = f"{SAME_STORE.get(scheme, scheme)}:{'//' if scheme == 'file' and not rest.startswith('//') else ''}{rest}"
+    try:
+        fs.FileSystem.from_uri(found)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives cannot be kept in {folder}: tasks cannot reach {scheme} storage") from error
+    return found
+
+
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -121,9 +145,11 @@ def _cuts(keys: DataFrame, shard_bytes: int) -> np.ndarray:
     shards = -(-total // shard_bytes)
     if shards < 2 or not count:
         return np.zeros(0, np.int64)
-    one_in = -(-count // SAMPLE_KEYS)
-    sample = sorted(keys.where(F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0).where("key IS NOT NULL")
-                    .select("key", "size").collect())
+    # Repeated rows count as one key, so there are no more keys in the sample than it should have.
+    each = keys.where("key IS NOT NULL").groupBy("key").agg(F.sum("size").alias("size"))
+    one_in = -(-each.count() // SAMPLE_KEYS)
+    chosen = F.pmod(F.xxhash64("key"), F.lit(one_in)) == 0
+    sample = sorted(each.where(chosen).collect()) or sorted(each.orderBy("key").limit(SAMPLE_KEYS).collect())
     sizes = np.cumsum([r.size for r in sample])
     at = np.searchsorted(sizes, sizes[-1] * np.arange(1, shards) / shards)
     return np.unique(np.array([r.key for r in sample], np.int64)[at])
@@ -135,6 +161,7 @@ def write_archives(records: DataFrame, folder: str, key: str = "key", url: str =
 
     Payloads shorter than ``min_revisit_bytes`` are stored in full each time.
     """
+    manifest, folder = f"{folder}/{MANIFEST}", store_path(records.sparkSession, folder)
     store, path = fs.FileSystem.from_uri(folder)
     if store.get_file_info(f"{path}/{MANIFEST}").type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} already holds archives")
@@ -174,17 +201,25 @@ def write_archives(records: DataFrame, folder: str, key: str = "key", url: str =
             shard.close()
             yield pa.RecordBatch.from_pylist(shard.files)
 
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (here, source), (_, target) = (fs.FileSystem.from_uri(f) for f in (temporary, folder))
+        for batch in batches:
+            for row in batch.to_pylist():
+                # An earlier attempt may have renamed it already.
+                if here.get_file_info(f"{source}/{row['temporary']}").type != fs.FileType.NotFound:
+                    here.move(f"{source}/{row['temporary']}", f"{target}/{row['name']}")
+            yield batch
+
     # One row for each file.
-    files = sorted(dealt.mapInArrow(write, _FILES).collect(), key=lambda f: f.name)
-    for f in files:
-        store.move(f"{fs.FileSystem.from_uri(temporary)[1]}/{f.temporary}", f"{path}/{f.name}")
+    written = checkpointed(dealt.mapInArrow(write, _FILES))
+    files = sorted(written.mapInArrow(rename, _FILES).collect(), key=lambda f: f.name)
     lines = "".join(json.dumps({k: v for k, v in f.asDict().items() if k != "temporary"}) + "\n" for f in files)
     unfinished = f"{fs.FileSystem.from_uri(temporary)[1]}/{MANIFEST}"
     with store.open_output_stream(unfinished) as out:
         out.write(lines.encode())
     store.move(unfinished, f"{path}/{MANIFEST}")
     store.delete_dir(fs.FileSystem.from_uri(temporary)[1])
-    return f"{folder}/{MANIFEST}"
+    return manifest
 
 
 def parse_records(stream) -> Iterator[tuple[dict, bytes]]:
@@ -206,10 +241,11 @@ def parse_records(stream) -> Iterator[tuple[dict, bytes]]:
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each record of the archives in a manifest, payload lengths and digests checked."""
+    place = store_path(spark, folder)
     number = lambda text: int(text) if text not in (None, "None") else None
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = fs.FileSystem.from_uri(place)
         for name in (n for batch in batches for n in batch["name"].to_pylist()):
             rows = []
             with store.open_input_stream(f"{path}/{name}", compression=None) as stream:
