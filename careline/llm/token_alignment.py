@@ -27,19 +27,21 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from careline.llm.byte_bpe import Coder
+from careline.llm.byte_bpe import PATTERN, Coder
 from careline.llm.remembered import Remembered
+from careline.llm.words import mix, run_hashes
 
 #: So many windows are remembered, if they have at most so many tokens.
 REMEMBERED, SHORT = 40_000, 40
 
-#: Texts whose results are packed at a time.
-PART = 500
+#: Texts that are aligned at a time.
+PART = 200
 
 ALIGNMENT = "struct<n_a:bigint,n_b:bigint,groups:string,links:array<bigint>>"
 _ALIGNMENT = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.list_(pa.int64()))])
@@ -57,9 +59,11 @@ class Aligner:
 
     def __init__(self, a_file: bytes, b_file: bytes):
         alphabet, vocabulary = byte_alphabet(), json.loads(a_file)["model"]["vocab"]
-        self.a = Coder({bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items()})
+        ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items()}
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_slowly = Coder(ranks)
         self.b = SentencePieceProcessor(model_proto=b_file)
-        a_bytes = [self.a.tokens.get(i, b"") for i in range(max(self.a.tokens) + 1)]
+        a_bytes = [self.a_slowly.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = [len(t) for t in a_bytes], [len(t) for t in self.b_bytes]
@@ -80,20 +84,40 @@ class Aligner:
                 i, k = to_a, to_b
         return ";".join(groups), array("q", links).tobytes()
 
-    def align(self, text: str | None) -> tuple[int, int, str, bytes]:
-        """Numbers of tokens, groups and links of one text."""
-        if not text:
-            return 0, 0, "", b""
-        a, b = np.frombuffer(self.a.encode(f" {text}"), "<u4"), np.array(self.b.encode(text), "<u4")
-        # The tokens of A always hold all bytes of their text.
-        if b"".join(map(self.b_bytes.__getitem__, b.tolist())) != f" {text}".encode():
-            return 0, 0, "", b""
-        begins = [np.cumsum(sizes[ids]) - sizes[ids] for sizes, ids in zip(self.sizes, (a, b))]
-        shared = np.intersect1d(*[at[spaced[ids]] for at, spaced, ids in zip(begins, self.spaced, (a, b))], assume_unique=True)
-        cuts = [np.append(4 * np.searchsorted(at, shared), 4 * len(at)).tolist() for at in begins]
-        a_ids, b_ids = a.tobytes(), b.tobytes()
-        found = [self.windows[a_ids[i:j], b_ids[k:l]] for i, j, k, l in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-        return len(a), len(b), ";".join([g for g, _ in found]), b"".join([x for _, x in found])
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The whole text in tokens of A and of B, none if they do not hold the same bytes."""
+        if text:
+            try:
+                a = self.a.encode_to_numpy(f" {text}")
+            except ValueError:
+                # The library gives up on white space of about a million characters.
+                a = np.frombuffer(self.a_slowly.encode(f" {text}"), "<u4")
+            b = self.b.encode(text)
+            # The tokens of A always hold all bytes of their text.
+            if b"".join(map(self.b_bytes.__getitem__, b)) == f" {text}".encode():
+                return a, np.array(b, "<u4")
+        return np.zeros(0, "<u4"), np.zeros(0, "<u4")
+
+    def align(self, texts: list[str | None]) -> tuple[list[int], list[int], list[str], list[bytes]]:
+        """Numbers of tokens, groups and links of some texts.  Equal windows among them are looked up once."""
+        each = [self.tokens(t) for t in texts]
+        ids = [np.concatenate(x) for x in zip(*each)]
+        begins = [np.cumsum(sizes[x]) - sizes[x] for sizes, x in zip(self.sizes, ids)]
+        # Every text begins with a space in both, so no window reaches over two texts.
+        shared = np.intersect1d(*[at[spaced[x]] for at, spaced, x in zip(begins, self.spaced, ids)], assume_unique=True)
+        cuts = [np.append(np.searchsorted(at, shared), len(at)) for at in begins]
+        # Windows of one kind have the same ids; 64-bit hashes of both sequences tell the kinds apart.
+        a_kind, b_kind = (run_hashes(mix(x.astype(np.uint64) + np.uint64(1)), at[:-1], at[1:]) for x, at in zip(ids, cuts))
+        _, first, kind = np.unique(mix(a_kind) + b_kind, return_index=True, return_inverse=True)
+        (a_ids, a_cuts), (b_ids, b_cuts) = ((x.tobytes(), (4 * at).tolist()) for x, at in zip(ids, cuts))
+        found = [self.windows[a_ids[a_cuts[w]:a_cuts[w + 1]], b_ids[b_cuts[w]:b_cuts[w + 1]]] for w in first.tolist()]
+        groups, links = [g for g, _ in found], [x for _, x in found]
+
+        counts = [[len(x) for x in side] for side in zip(*each)]
+        bounds = np.searchsorted(cuts[0][:-1], np.cumsum([0, *counts[0]])).tolist()
+        kinds = kind.tolist()
+        of_text = [kinds[i:j] for i, j in zip(bounds, bounds[1:])]
+        return (*counts, [";".join(map(groups.__getitem__, k)) for k in of_text], [b"".join(map(links.__getitem__, k)) for k in of_text])
 
 
 @lru_cache(maxsize=2)
@@ -117,7 +141,7 @@ def align(text: Column, tokenizers: Broadcast) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         aligner, parts = _aligner(*tokenizers.value), [pa.array([], _ALIGNMENT)]
         for first in range(0, len(texts), PART):
-            n_a, n_b, groups, links = zip(*[aligner.align(t.as_py()) for t in texts[first:first + PART]])
+            n_a, n_b, groups, links = aligner.align(texts[first:first + PART].to_pylist())
             ends = np.cumsum([0, *[len(x) // 8 for x in links]]).astype(np.int32)
             each = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), "<i8")))
             parts.append(pa.StructArray.from_arrays(
