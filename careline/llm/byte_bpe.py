@@ -50,7 +50,7 @@ _EXACT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{{L}}--[{LATER}]]+| ?[\p{{N}}--[{LATER}
 WORD_BITS = 8
 WORD_MASK = (1 << WORD_BITS) - 1
 #: So many matches are remembered, if they have at most so many characters.
-REMEMBERED, SHORT = 60_000, 40
+REMEMBERED, SHORT = 250_000, 40
 #: Characters of a text that are split at a time.
 PART_CHARS = 1 << 20
 
@@ -58,9 +58,9 @@ PART_CHARS = 1 << 20
 class Coder:
     """Encodes and decodes single texts."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self.ranks = ranks
-        self.known = Remembered(lambda match: self.join(match.encode()), REMEMBERED, lambda match: len(match) <= SHORT)
+        self.known = Remembered(lambda match: self.join(match.encode()), remembered, lambda match: len(match) <= SHORT)
         self.packed = {token: i.to_bytes(4, "little") for token, i in ranks.items()}
         self.words = [0] * ((max(ranks.values()) >> WORD_BITS) + 1)
         self.tokens = {i: token for token, i in ranks.items()}
@@ -168,3 +168,15 @@ def decode(ids: Column, ranks: Broadcast) -> Column:
         return pa.array((coder.decode(p.as_py()) for p in packed), pa.binary(), size=len(packed))
 
     return F.arrow_udf(run, "binary")(ids)
+
+
+def round_trip(text: Column, ranks: Broadcast) -> Column:
+    """The packed ids of each text and the bytes they stand for, in one pass that needs one worker."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        coder = _coder(ranks.value)
+        ids = pa.array((coder.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
+        decoded = pa.array((coder.decode(i.as_py()) for i in ids), pa.binary(), size=len(texts))
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(run, "struct<ids:binary,decoded:binary>").asNondeterministic()(text)

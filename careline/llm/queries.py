@@ -116,9 +116,9 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     ``tokenizers`` is the folder of vocabulary files; without it, ``TOKENIZER_DIR`` names it.
     """
     ranks = byte_bpe.load_ranks(spark, _tokenizer(tokenizers, "byte_bpe_50k.tiktoken"))
-    docs = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("t"))
+    return docs.select("doc_id", (F.octet_length("t.ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("t.ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def token_alignment_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
