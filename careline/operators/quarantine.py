@@ -64,31 +64,29 @@ def lab_events_quarantine(labevents: DataFrame, icustays: DataFrame,
                           lookback: str = LAB_LOOKBACK) -> DataFrame:
     """Lab rows that attach to no stay: no stay of the admission, not positive, or outside every window.
 
-    The result joins each stay of its admission (results without an admission
-    are spread over the shuffle); per-row flags are then folded by ``row_id``
-    (unique per result).  Folding by row rather than by admission
-    leaves the join free to split a hot admission across tasks.
+    The stay windows of an admission (a handful) are gathered into one array first, so
+    each result meets one row and is shuffled once at most, and the join may still split
+    a hot admission across tasks.  Results without an admission are spread over the shuffle.
     """
+    windows = icustays.where(F.col("hadm_id").isNotNull()).groupBy(F.col("hadm_id").alias("_hadm")).agg(
+        F.collect_list(F.struct((F.col("intime") - F.expr(f"INTERVAL {lookback}")).alias("start"),
+                                F.col("outtime").alias("end"))).alias("_windows")) \
+        .withColumn("_spread", F.xxhash64("_hadm"))
     lab = labevents.select(
         "row_id", "hadm_id", "charttime", "valuenum",
         spread_null_key(F.col("hadm_id"), F.col("row_id")).alias("_join_hadm"))
-    st = icustays.select(F.col("hadm_id").alias("_hadm"), "intime", "outtime")
-    joined = lab.join(st, (lab["_join_hadm"] == st["_hadm"]) & lab["hadm_id"].isNotNull(), "left")
-    in_window = F.coalesce(
-        F.col("charttime").between(F.col("intime") - F.expr(f"INTERVAL {lookback}"), F.col("outtime")),
-        F.lit(False),
-    )
-    per_row = joined.groupBy("row_id").agg(
-        F.max(F.col("_hadm").isNotNull()).alias("has_stay"),
-        F.max(in_window).alias("in_window"),
-        F.max(positive_number(F.col("valuenum"))).alias("positive"),
-    )
+    # Adaptive execution splits a hot key only between two plain shuffles.  Without the second
+    # key the windows would stay as their grouping left them.
+    joined = lab.join(windows, (lab["_join_hadm"] == windows["_hadm"]) & lab["hadm_id"].isNotNull()
+                      & (F.xxhash64(lab["_join_hadm"]) == windows["_spread"]), "left")
+    in_window = F.exists("_windows", lambda w: F.coalesce(
+        F.col("charttime").between(w["start"], w["end"]), F.lit(False)))
     reason = (
-        F.when(~F.col("has_stay"), F.lit("no_stay"))
-        .when(~F.col("positive"), F.lit("not_positive"))
-        .when(~F.col("in_window"), F.lit("outside_window"))
+        F.when(F.col("_hadm").isNull(), F.lit("no_stay"))
+        .when(~positive_number(F.col("valuenum")), F.lit("not_positive"))
+        .when(~in_window, F.lit("outside_window"))
     )
-    return per_row.select("row_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return joined.select("row_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def episode_boundary_rejects(drug_durations: DataFrame, ventilation_durations: DataFrame,

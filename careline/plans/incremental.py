@@ -5,13 +5,17 @@ A stored table lives in ``<table>/data`` as Parquet partitioned by one column
 
 1. build the new contents of the partitions the batch touches, from the stored
    rows of those partitions and the batch (never the whole table);
-2. write them to ``<table>/_staging/batch=<id>`` and log the batch as staged;
+2. write them to ``<table>/_staging`` and note the batch as staged;
 3. replace exactly those partitions in ``data`` (dynamic partition overwrite)
-   and log the batch as committed.
+   and note the batch as committed.
 
-The log makes replays safe: a committed batch is skipped, and a staged one is
-finished from its staged rows, which already hold final values, so a batch
-applied again after a failure changes nothing.
+The notes make replays safe: a committed batch is skipped, and a staged one is
+finished from its staged rows, which already hold final values, before any other
+batch is built.  So a batch applied again after a failure changes nothing, and one
+that stopped halfway is not overtaken by the next.
+
+Nothing grows with the number of batches: each one's staged rows replace those of
+the one before, and the notes are two small files that hold runs of batch ids.
 """
 
 from __future__ import annotations
@@ -38,26 +42,60 @@ PRESENT = "_present"
 
 
 class BatchLog:
-    """Phases reached by each applied batch of one stored table."""
+    """Which batches one stored table holds.
+
+    Committed ids are kept as runs, so ids that count upwards take one row.  Versions of
+    the notes go to two folders in turn, and the latest complete one counts: a stop while
+    one is being written leaves the other.
+    """
+
+    SCHEMA = "version bigint, staged bigint, first bigint, last bigint, slot int"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-
-    def phases(self, batch_id: int) -> set[str]:
-        """The phases (``staged``, ``committed``) batch ``batch_id`` has reached."""
-        log = read_if_exists(self.spark, self.path)
-        if log is None:
-            return set()
-        rows = log.where(F.col("batch_id") == batch_id).select("phase").distinct().collect()
-        return {r["phase"] for r in rows}
-
-    def record(self, batch_id: int, phase: str) -> None:
-        """Append that batch ``batch_id`` reached ``phase``."""
-        # A one-row frame built in the JVM: no Python rows to ship for a log entry.
-        entry = self.spark.range(1).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(phase).alias("phase"))
-        entry.write.mode("append").parquet(self.path)
+        self.version = 0
+        #: Batch whose staged rows are not known to be in the table yet.
+        self.staged: int | None = None
+        self.runs: list[tuple[int, int]] = []
+        try:
+            rows = spark.read.schema(self.SCHEMA).parquet(path).collect()
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            rows = []
+        if rows:
+            self.version = max(r["version"] for r in rows)
+            latest = [r for r in rows if r["version"] == self.version]
+            self.staged = latest[0]["staged"]
+            self.runs = sorted((r["first"], r["last"]) for r in latest if r["first"] is not None)
+
+    def committed(self, batch_id: int) -> bool:
+        return any(first <= batch_id <= last for first, last in self.runs)
+
+    def stage(self, batch_id: int) -> None:
+        """Note that the staged rows are those of ``batch_id``, complete."""
+        self._write(batch_id, self.runs)
+
+    def commit(self) -> None:
+        """Note that the table holds the staged batch."""
+        runs: list[tuple[int, int]] = []
+        for first, last in sorted([*self.runs, (self.staged, self.staged)]):
+            if runs and first <= runs[-1][1] + 1:
+                runs[-1] = (runs[-1][0], max(last, runs[-1][1]))
+            else:
+                runs.append((first, last))
+        self._write(None, runs)
+
+    def _write(self, staged: int | None, runs: list[tuple[int, int]]) -> None:
+        version = self.version + 1
+        # Built in the JVM: no Python rows to ship for a few numbers.
+        values = ", ".join(f"struct({a}L AS first, {b}L AS last)" for a, b in runs) or \
+            "struct(CAST(NULL AS BIGINT) AS first, CAST(NULL AS BIGINT) AS last)"
+        self.spark.range(1, numPartitions=1).select(
+            F.lit(version).cast("bigint").alias("version"), F.lit(staged).cast("bigint").alias("staged"),
+            F.expr(f"inline(array({values}))")).write.mode("overwrite").parquet(f"{self.path}/slot={version % 2}")
+        self.version, self.staged, self.runs = version, staged, runs
 
 
 def apply_batch(spark: SparkSession, table_path: str, batch_id: int, partition_col: str,
@@ -67,20 +105,27 @@ def apply_batch(spark: SparkSession, table_path: str, batch_id: int, partition_c
     ``build(current)`` receives the stored rows (None before the first batch) and
     returns the complete new contents of every partition the batch touches.
     """
-    log = BatchLog(spark, f"{table_path}/_log")
-    done = log.phases(batch_id)
-    if "committed" in done:
+    log = BatchLog(spark, f"{table_path}/_batches")
+    if log.committed(batch_id):
         return False
-    staging = f"{table_path}/_staging/batch={batch_id}"
-    if "staged" not in done:
-        build(read_table(spark, table_path)).write.mode("overwrite").parquet(staging)
-        log.record(batch_id, "staged")
-    # Rebalancing on the partition column lets AQE gather each partition's rows
-    # into few tasks (few files per partition) and split an oversized one.
-    (spark.read.parquet(staging).hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(f"{table_path}/data"))
-    log.record(batch_id, "committed")
+    staging = f"{table_path}/_staging"
+
+    def publish() -> None:
+        # Rebalancing on the partition column lets AQE gather each partition's rows
+        # into few tasks (few files per partition) and split an oversized one.
+        (spark.read.parquet(staging).hint("rebalance", partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(f"{table_path}/data"))
+        log.commit()
+
+    if log.staged is not None:
+        halfway = log.staged
+        publish()
+        if halfway == batch_id:
+            return True
+    build(read_table(spark, table_path)).write.mode("overwrite").parquet(staging)
+    log.stage(batch_id)
+    publish()
     return True
 
 

@@ -160,7 +160,8 @@ def test_distinct_patients_within_five_percent(spark, odd_tables):
         assert abs(approx[item][1] - patients) <= 0.05 * patients
 
 
-def test_hot_admission_is_split_in_lab_join(spark):
+@pytest.mark.parametrize("query", [extract.stay_lab_events, quarantine.lab_events_quarantine])
+def test_hot_admission_is_split_in_lab_join(spark, query):
     """Eight in ten lab rows (made up here) belong to one admission; with broadcast off
     and forced skew handling, AQE splits that admission across tasks."""
     import datetime as dt
@@ -190,10 +191,10 @@ def test_hot_admission_is_split_in_lab_join(spark):
             (F.col("id") % 97 + 1).cast("string").alias("value"),
             (F.col("id") % 97 + 1).cast("double").alias("valuenum"),
             F.lit("mg").alias("valueuom"), F.lit(None).cast("string").alias("flag"))
-        expected = sorted(extract.stay_lab_events(labs, stays).collect())
+        expected = sorted(query(labs, stays).collect())
         for k, v in settings.items():
             spark.conf.set(k, v)
-        df = extract.stay_lab_events(labs, stays)
+        df = query(labs, stays)
         rows = sorted(df.collect())
         plan = df._jdf.queryExecution().executedPlan().toString().lower()
     finally:
