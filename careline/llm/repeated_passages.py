@@ -4,12 +4,17 @@ A byte goes if a string of ``LENGTH`` bytes around it also starts in a document
 smaller id.  To compare only what can be equal, every string of that length is filed under
 the smallest hash of the short strings in it.  Neighbouring strings mostly share that
 smallest hash and travel as one segment, so a text gives one segment for every 16 bytes or
-so.  Segments that occur more than once are folded into one with the smallest id.  The
-different segments filed under one hash are then sorted by their suffixes (see
-``suffixes``), which brings equal strings together.
+so.  The work is done in steps that each move little:
 
-Segments are dealt out by their hash.  What was found for a segment is joined back to its
-places in the documents, so a passage that many documents share is never gathered.
+1. Of equal texts only the one with the smallest id is searched; the others go whole.
+2. Filing hashes alone travel first, packed in arrays.  Those of one text only are done with.
+3. Segments under the remaining hashes follow, equal ones folded into one with the smallest id.
+4. Different segments under one hash are cut down to the strings they have in common with
+   others, folded again, and sorted by their suffixes (see ``suffixes``), which brings equal
+   strings together.
+
+What was found for a segment is joined back to its places in the documents, so a passage
+that many documents share is never gathered.
 
 Defined results: a null text is empty; strings never reach across documents; rows with
 equal ids take nothing from each other; rows with a null id are left as they are and take
@@ -27,13 +32,15 @@ from pyspark.sql import functions as F
 
 from careline.llm.columns import fresh
 from careline.llm.suffixes import suffix_array
-from careline.llm.words import BYTE_VALUES, Block, blocks, run_hashes
+from careline.llm.words import BYTE_VALUES, Block, blocks, mix, run_hashes
 
 LENGTH = 50
 #: Length of the short strings whose smallest hash files a long one.
 SHORT = 20
 #: Bytes whose suffixes are sorted at a time, if the segments under one hash are not more.
 SORT_BYTES = 1 << 18
+#: Filing hashes a task gathers before it sends them, so that they fill long arrays.
+GATHERED = 1 << 20
 
 _RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RANGES = "array<struct<start:bigint,end:bigint>>"
@@ -60,33 +67,97 @@ def _segments(block: Block) -> tuple[np.ndarray, ...]:
     return text[starts], starts, ends, smallest[starts], run_hashes(values, starts, ends)
 
 
-def segment_places(text: Column) -> Column:
-    """Where each segment of a text lies, with its filing hash and fingerprint."""
-    kind = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("filed", pa.int64()), ("print", pa.int64())])
+def _pack(filed: np.ndarray, texts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Different pairs of filing hash and text, as one row of arrays for each of ``parts`` parts."""
+    part = (filed % np.uint64(parts)).astype(np.int32)
+    order = np.lexsort((filed, texts, part))
+    filed, texts, part = filed[order], texts[order], part[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (filed[1:] != filed[:-1]) | (texts[1:] != texts[:-1])
+    filed, texts, part = filed[new], texts[new], part[new]
+    at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    ends = pa.array(np.append(at, len(part)).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(part[at]), pa.ListArray.from_arrays(ends, pa.array(filed.view(np.int64))),
+         pa.ListArray.from_arrays(ends, pa.array(texts))], names=["part", "filed", "texts"])
 
-    def cut(texts: pa.Array) -> pa.Array:
-        parts, sizes = [pa.array([], kind)], [np.zeros(1, np.int64)]
-        for block in blocks(texts):
-            of, starts, ends, filed, prints = _segments(block)
-            begin = block.offsets[of]
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(starts - begin), pa.array(ends - begin), pa.array(filed.view(np.int64)),
-                 pa.array(prints.view(np.int64))], fields=list(kind)))
-            sizes.append(np.bincount(of, minlength=len(block)))
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.concat_arrays(parts))
 
-    return F.arrow_udf(cut, "array<struct<start:bigint,end:bigint,filed:bigint,print:bigint>>")(text)
+def _filing_hashes(parts: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filed, texts, size = [], [], 0
+        for batch in batches:
+            keys, row = batch["key"].to_numpy(), 0
+            for block in blocks(batch["text"]):
+                of, _, _, hashes, _ = _segments(block)
+                filed.append(hashes)
+                texts.append(keys[row:row + len(block)][of])
+                row, size = row + len(block), size + len(of)
+                if size >= GATHERED:
+                    yield _pack(np.concatenate(filed), np.concatenate(texts), parts)
+                    filed, texts, size = [], [], 0
+        if size:
+            yield _pack(np.concatenate(filed), np.concatenate(texts), parts)
+    return send
+
+
+def _of_several_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, sorted by ``filed`` and ``key``, whose filing hash has several keys; each once.
+
+    Only the last row is carried from batch to batch, however many texts share a hash.
+    """
+    carried, sent = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        filed, keys = batch["filed"].to_numpy(), batch["key"].to_numpy()
+        if carried:
+            filed, keys = np.append(carried[0], filed), np.append(carried[1], keys)
+        new = np.append(True, (filed[1:] != filed[:-1]) | (keys[1:] != keys[:-1]))
+        filed, keys = filed[new], keys[new]
+        group = np.cumsum(np.append(True, filed[1:] != filed[:-1])) - 1
+        several = np.bincount(group) > 1
+        several[0] |= sent
+        emit = several[group]
+        emit[0] &= not sent
+        carried, sent = (filed[-1], keys[-1]), bool(several[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[emit]), pa.array(filed[emit])], names=["key", "filed"])
+
+
+def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, tuple[np.ndarray, ...]]]:
+    """Blocks of a batch of texts, the row of each segment, and its segments under ``shared`` hashes."""
+    row, lists = 0, batch["shared"]
+    for block in blocks(batch["text"]):
+        part = lists.slice(row, len(block))
+        of_hash = np.repeat(np.arange(len(block)), part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        hashes = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        found = _segments(block)
+        # A text's hashes differ from those of others in a block once its number is mixed in.
+        salt = lambda of: mix(of.astype(np.uint64) + np.uint64(1))
+        inside = np.isin(found[3] ^ salt(found[0]), hashes ^ salt(of_hash))
+        found = tuple(x[inside] for x in found)
+        yield block, found[0] + row, found
+        row += len(block)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each wanted segment of a text lies, with its filing hash and fingerprint."""
+    for batch in batches:
+        keys, ids = batch["key"].to_numpy(), batch["id"].to_numpy()
+        for block, rows, (of, starts, ends, filed, prints) in _wanted(batch):
+            begin = block.offsets[of]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (keys[rows], ids[rows], starts - begin, ends - begin, filed.view(np.int64),
+                                       prints.view(np.int64))], names=["key", "id", "start", "end", "filed", "print"])
 
 
 def _segment_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different segments of each block of texts, with the smallest and largest id they occur under."""
+    """The different wanted segments of each block of texts, with the smallest and largest id they occur under."""
     for batch in batches:
-        ids, row = batch["id"].to_numpy(), 0
-        for block in blocks(batch["text"]):
-            of, starts, ends, filed, prints = _segments(block)
-            owner, row = ids[row:row + len(block)][of], row + len(block)
+        ids = batch["id"].to_numpy()
+        for block, rows, (of, starts, ends, filed, prints) in _wanted(batch):
             if not len(of):
                 continue
+            owner = ids[rows]
             order = np.lexsort((owner, prints, filed))
             new = np.ones(len(order), bool)
             new[1:] = (filed[order][1:] != filed[order][:-1]) | (prints[order][1:] != prints[order][:-1])
@@ -127,6 +198,38 @@ def repeats_within(segments: list[bytes], first: np.ndarray) -> list[list[dict]]
     return out
 
 
+def repeats_between(segments: list[bytes], first: np.ndarray) -> list[list[dict]]:
+    """As ``repeats_within``, but only what segments of different ids have in common is sorted."""
+    sizes = np.array([len(s) for s in segments])
+    begins = np.cumsum(sizes) - sizes
+    values = BYTE_VALUES[np.frombuffer(b"".join(segments), np.uint8)]
+    owner = np.repeat(np.arange(len(segments)), sizes - LENGTH + 1)
+    at = np.arange(len(owner)) + owner * (LENGTH - 1)
+    hashes = run_hashes(values, at, at + LENGTH)
+    order = np.lexsort((first[owner], hashes))
+    new = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
+    ids = first[owner[order]]
+    common = np.zeros(len(order), bool)
+    common[order] = np.repeat(ids[new] < ids[np.append(new[1:], len(order)) - 1], np.diff(np.append(new, len(order))))
+
+    out: list[list[dict]] = [[] for _ in segments]
+    starts = at[common]
+    if not len(starts):
+        return out
+    edge = np.flatnonzero(np.append(True, owner[common][1:] != owner[common][:-1]))
+    of, lo = owner[common][edge], starts[edge]
+    hi = starts[np.append(edge[1:], len(starts)) - 1] + LENGTH
+    cut = [segments[k][a:b] for k, a, b in zip(of.tolist(), (lo - begins[of]).tolist(), (hi - begins[of]).tolist())]
+    least: dict[bytes, int] = {}
+    for text, id in zip(cut, first[of].tolist()):
+        least[text] = min(id, least.get(text, id))
+    inner = dict(zip(least, repeats_within(list(least), np.array(list(least.values())))))
+    for k, text, offset, id in zip(of.tolist(), cut, (lo - begins[of]).tolist(), first[of].tolist()):
+        ranges = [{"start": 0, "end": len(text)}] if id > least[text] else inner[text]
+        out[k] = [{"start": r["start"] + offset, "end": r["end"] + offset} for r in ranges]
+    return out
+
+
 def _judge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """What repeats among segments sorted by filing hash and fingerprint; no hash is cut in two."""
     filed, prints, first, last = (rows[c].to_numpy() for c in ("filed", "print", "first", "last"))
@@ -147,7 +250,7 @@ def _judge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         ends_here = k + 1 == len(several) or filed[several[k + 1]] != filed[several[k]]
         if ends_here and (total >= SORT_BYTES or k + 1 == len(several)):
             part = several[begin:k + 1]
-            repeats.update(zip(part.tolist(), repeats_within(texts[begin:k + 1], first[part])))
+            repeats.update(zip(part.tolist(), repeats_between(texts[begin:k + 1], first[part])))
             total, begin = 0, k + 1
     keep = [k for k in range(len(at)) if first[k] < last[k] or repeats.get(k)]
     yield pa.RecordBatch.from_arrays([pa.array(filed[keep]), pa.array(prints[keep]), pa.array(first[keep]),
@@ -189,21 +292,38 @@ def _without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``n_bytes``, the bytes ``kept`` and the byte ranges ``removed`` of each text."""
     docs = docs.drop("n_bytes", "kept", "removed")
-    mark, result = fresh(docs, "_row"), fresh(docs, "_result")
-    row = F.struct(F.col(id).cast("bigint").alias("id"), F.xxhash64(text).alias("text"))
-    known = docs.where(F.col(id).isNotNull() & (F.octet_length(text) >= LENGTH))
+    mark, info, result = fresh(docs, "_key"), fresh(docs, "_info"), fresh(docs, "_result")
+    key, id_, text_ = F.xxhash64(text), F.col(id).cast("bigint"), F.col(text)
+    long_enough = id_.isNotNull() & (F.octet_length(text) >= LENGTH)
+    # Texts are equal if this second hash is, too.
+    texts = docs.where(long_enough).groupBy(key.alias("key"), F.xxhash64(F.lit(1), text_).alias("other")) \
+        .agg(F.min(id_).alias("id")).groupBy("key").agg(F.collect_list(F.struct("other", "id")).alias("least"))
+    least = F.filter(f"{info}.least", lambda e: e["other"] == F.xxhash64(F.lit(1), text_))[0]["id"]
 
-    segments = known.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(
-        _segment_texts, "filed bigint, print bigint, first bigint, last bigint, bytes binary")
-    found = segments.repartition("filed").sortWithinPartitions("filed", "print").mapInArrow(
-        _find, f"filed bigint, print bigint, first bigint, repeats {_RANGES}")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = docs.where(long_enough).select(key.alias("key"), text_.alias("text")) \
+        .mapInArrow(_filing_hashes(parts), "part int, filed array<bigint>, texts array<bigint>") \
+        .repartitionById(parts, F.col("part")).select(F.inline(F.arrays_zip("filed", F.col("texts").alias("key")))) \
+        .toDF("filed", "key").sortWithinPartitions("filed", "key").mapInArrow(_of_several_texts, "key bigint, filed bigint")
+    searched = texts.join(shared.groupBy("key").agg(F.collect_list("filed").alias("shared")), "key") \
+        .select(F.col("key").alias(mark), F.struct("least", "shared").alias(info))
+    wanted = docs.join(searched, key == F.col(mark), "left").where(id_ == least) \
+        .select(F.col(mark).alias("key"), id_.alias("id"), text_.alias("text"), f"{info}.shared")
 
-    places = known.select(row.alias("row"), F.explode(segment_places(F.col(text))).alias("s")).select("row", "s.*")
+    found = wanted.mapInArrow(_segment_texts, "filed bigint, print bigint, first bigint, last bigint, bytes binary") \
+        .repartition("filed").sortWithinPartitions("filed", "print") \
+        .mapInArrow(_find, f"filed bigint, print bigint, first bigint, repeats {_RANGES}")
+    places = wanted.mapInArrow(_places, "key bigint, id bigint, start bigint, end bigint, filed bigint, print bigint")
     moved = F.transform("repeats", lambda r: F.struct((r["start"] + F.col("start")).alias("start"),
                                                       (r["end"] + F.col("start")).alias("end")))
-    ranges = F.when(F.col("row.id") > F.col("first"), F.array(F.struct("start", "end"))).otherwise(moved)
-    by_row = places.join(found, ["filed", "print"]).select("row", F.explode(ranges).alias("range")) \
-        .groupBy("row").agg(F.collect_set("range").alias("ranges")).select(F.col("row").alias(mark), "ranges")
+    ranges = F.when(F.col("id") > F.col("first"), F.array(F.struct("start", "end"))).otherwise(moved)
+    by_text = places.join(found, ["filed", "print"]).select("key", "id", F.explode(ranges).alias("range")) \
+        .groupBy("key").agg(F.collect_set(F.struct("id", "range.start", "range.end")).alias("ranges"))
+
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.octet_length(text).cast("bigint").alias("end")))
+    own = F.transform(F.filter(f"{info}.ranges", lambda r: r["id"] == id_), lambda r: F.struct(r["start"], r["end"]))
     cut = F.arrow_udf(_without, f"struct<n_bytes:bigint,kept:binary,removed:{_RANGES}>")
-    return docs.join(by_row, row == F.col(mark), "left") \
-        .withColumn(result, cut(F.col(text), F.col("ranges"))).drop(mark, "ranges").select("*", f"{result}.*").drop(result)
+    known = texts.join(by_text, "key", "left").select(F.col("key").alias(mark), F.struct("least", "ranges").alias(info))
+    return docs.join(known, key == F.col(mark), "left") \
+        .withColumn(result, cut(text_, F.when(id_ > least, whole).otherwise(own))) \
+        .drop(mark, info).select("*", f"{result}.*").drop(result)

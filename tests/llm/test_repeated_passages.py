@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import plain
+from pyspark.sql import functions as F
 
 from careline.llm import queries
 from careline.llm.repeated_passages import remove_repeats
@@ -51,3 +52,18 @@ def test_repeated_and_missing_ids(spark):
     got = sorted((r.doc_id or 0, len(r.removed)) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(0, 0), (5, 0), (5, 0), (9, 1)]
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_common_start_in_many_surroundings(spark):
+    """Made-up texts: one passage in 400 surroundings, with copies of whole texts among them."""
+    rng = random.Random(3)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = letters(70)
+    texts = [letters(40) + passage + letters(40) for _ in range(400)]
+    rows = [(i, t) for i, t in enumerate(texts + texts[::7])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    for name in ("key", "_key", "least", "shared", "ranges", "id", "_info"):
+        docs = docs.withColumn(name, F.lit("own"))
+    got = remove_repeats(docs)
+    assert digest(got) == plain.repeated_bytes(rows)
+    assert got.select("key", "_key", "least", "shared", "ranges", "id", "_info").distinct().collect() == [("own",) * 7]
