@@ -41,6 +41,8 @@ SHORT = 20
 SORT_BYTES = 1 << 18
 #: Filing hashes a task gathers before it sends them, so that they fill long arrays.
 GATHERED = 1 << 20
+#: Segments a task gathers before it sends them, so that equal ones are sent once.
+FOLDED = 1 << 18
 
 _RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RANGES = "array<struct<start:bigint,end:bigint>>"
@@ -150,23 +152,35 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                        prints.view(np.int64))], names=["key", "id", "start", "end", "filed", "print"])
 
 
+def _fold(rows: pa.Table) -> pa.RecordBatch:
+    """Equal segments as one, with the smallest and largest id they occur under."""
+    filed, prints, first, last = (rows[c].to_numpy() for c in ("filed", "print", "first", "last"))
+    order = np.lexsort((prints, filed))
+    new = np.flatnonzero(np.append(True, (filed[order][1:] != filed[order][:-1]) | (prints[order][1:] != prints[order][:-1])))
+    at = order[new]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(filed[at]), pa.array(prints[at]), pa.array(np.minimum.reduceat(first[order], new)),
+         pa.array(np.maximum.reduceat(last[order], new)), rows["bytes"].combine_chunks().take(pa.array(at))], schema=_SEGMENTS)
+
+
 def _segment_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different wanted segments of each block of texts, with the smallest and largest id they occur under."""
+    """The wanted segments of all texts, equal ones folded among each ``FOLDED`` of them."""
+    waiting, size = [], 0
     for batch in batches:
         ids = batch["id"].to_numpy()
-        for block, rows, (of, starts, ends, filed, prints) in _wanted(batch):
-            if not len(of):
+        for block, rows, (_, starts, ends, filed, prints) in _wanted(batch):
+            if not len(rows):
                 continue
-            owner = ids[rows]
-            order = np.lexsort((owner, prints, filed))
-            new = np.ones(len(order), bool)
-            new[1:] = (filed[order][1:] != filed[order][:-1]) | (prints[order][1:] != prints[order][:-1])
-            at, last = order[new], owner[order[np.append(np.flatnonzero(new)[1:], len(order)) - 1]]
-            whole = block.data.tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(filed[at].view(np.int64)), pa.array(prints[at].view(np.int64)), pa.array(owner[at]), pa.array(last),
-                 pa.array([whole[s:e] for s, e in zip(starts[at].tolist(), ends[at].tolist())], pa.binary())],
-                schema=_SEGMENTS)
+            whole, owner = block.data.tobytes(), pa.array(ids[rows])
+            waiting.append(_fold(pa.Table.from_arrays(
+                [pa.array(filed.view(np.int64)), pa.array(prints.view(np.int64)), owner, owner,
+                 pa.array([whole[s:e] for s, e in zip(starts.tolist(), ends.tolist())], pa.binary())], schema=_SEGMENTS)))
+            size += waiting[-1].num_rows
+            if size >= FOLDED:
+                yield _fold(pa.Table.from_batches(waiting))
+                waiting, size = [], 0
+    if waiting:
+        yield _fold(pa.Table.from_batches(waiting))
 
 
 def repeats_within(segments: list[bytes], first: np.ndarray) -> list[list[dict]]:
@@ -293,22 +307,28 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     """``docs`` with ``n_bytes``, the bytes ``kept`` and the byte ranges ``removed`` of each text."""
     docs = docs.drop("n_bytes", "kept", "removed")
     mark, info, result = fresh(docs, "_key"), fresh(docs, "_info"), fresh(docs, "_result")
-    key, id_, text_ = F.xxhash64(text), F.col(id).cast("bigint"), F.col(text)
+    id_, text_ = F.col(id).cast("bigint"), F.col(text)
+    # Texts are equal if both hashes are.
+    key, other = F.xxhash64(text), F.xxhash64(F.lit(1), text_)
     long_enough = id_.isNotNull() & (F.octet_length(text) >= LENGTH)
-    # Texts are equal if this second hash is, too.
-    texts = docs.where(long_enough).groupBy(key.alias("key"), F.xxhash64(F.lit(1), text_).alias("other")) \
-        .agg(F.min(id_).alias("id")).groupBy("key").agg(F.collect_list(F.struct("other", "id")).alias("least"))
-    least = F.filter(f"{info}.least", lambda e: e["other"] == F.xxhash64(F.lit(1), text_))[0]["id"]
+    # Rows without an id match nothing, but must not all meet in one task.
+    row_key = F.coalesce(id_, key)
+    own = F.filter(f"{info}.texts", lambda e: id_.isNotNull() & (e["key"] == key) & (e["other"] == other))[0]
 
+    # Of each text the smallest id; a row that is not among them is a copy.
+    texts = docs.where(long_enough).groupBy(key.alias("key"), other.alias("other")).agg(F.min(id_).alias("id"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = docs.where(long_enough).select(key.alias("key"), text_.alias("text")) \
         .mapInArrow(_filing_hashes(parts), "part int, filed array<bigint>, texts array<bigint>") \
         .repartitionById(parts, F.col("part")).select(F.inline(F.arrays_zip("filed", F.col("texts").alias("key")))) \
         .toDF("filed", "key").sortWithinPartitions("filed", "key").mapInArrow(_of_several_texts, "key bigint, filed bigint")
     searched = texts.join(shared.groupBy("key").agg(F.collect_list("filed").alias("shared")), "key") \
-        .select(F.col("key").alias(mark), F.struct("least", "shared").alias(info))
-    wanted = docs.join(searched, key == F.col(mark), "left").where(id_ == least) \
-        .select(F.col(mark).alias("key"), id_.alias("id"), text_.alias("text"), f"{info}.shared")
+        .groupBy(F.col("id").alias(mark)).agg(F.collect_list(F.struct("key", "other", "shared")).alias("texts")) \
+        .select(mark, F.struct("texts").alias(info))
+    # Both joins of the documents are outer ones, so that Spark shuffles them once for both.  A
+    # plain comparison would turn this one into an inner join.
+    wanted = docs.join(searched, row_key == F.col(mark), "left").where(F.coalesce(F.size(own["shared"]) > 0, F.lit(False))) \
+        .select(key.alias("key"), id_.alias("id"), text_.alias("text"), own["shared"].alias("shared"))
 
     found = wanted.mapInArrow(_segment_texts, "filed bigint, print bigint, first bigint, last bigint, bytes binary") \
         .repartition("filed").sortWithinPartitions("filed", "print") \
@@ -317,13 +337,14 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     moved = F.transform("repeats", lambda r: F.struct((r["start"] + F.col("start")).alias("start"),
                                                       (r["end"] + F.col("start")).alias("end")))
     ranges = F.when(F.col("id") > F.col("first"), F.array(F.struct("start", "end"))).otherwise(moved)
-    by_text = places.join(found, ["filed", "print"]).select("key", "id", F.explode(ranges).alias("range")) \
-        .groupBy("key").agg(F.collect_set(F.struct("id", "range.start", "range.end")).alias("ranges"))
+    by_id = places.join(found, ["filed", "print"]).select("key", "id", F.explode(ranges).alias("range")) \
+        .groupBy("id").agg(F.collect_set(F.struct("key", "range.start", "range.end")).alias("ranges"))
+    known = texts.groupBy("id").agg(F.collect_list(F.struct("key", "other")).alias("texts")).join(by_id, "id", "left") \
+        .select(F.col("id").alias(mark), F.struct("texts", "ranges").alias(info))
 
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.octet_length(text).cast("bigint").alias("end")))
-    own = F.transform(F.filter(f"{info}.ranges", lambda r: r["id"] == id_), lambda r: F.struct(r["start"], r["end"]))
+    inside = F.transform(F.filter(f"{info}.ranges", lambda r: r["key"] == key), lambda r: F.struct(r["start"], r["end"]))
     cut = F.arrow_udf(_without, f"struct<n_bytes:bigint,kept:binary,removed:{_RANGES}>")
-    known = texts.join(by_text, "key", "left").select(F.col("key").alias(mark), F.struct("least", "ranges").alias(info))
-    return docs.join(known, key == F.col(mark), "left") \
-        .withColumn(result, cut(text_, F.when(id_ > least, whole).otherwise(own))) \
+    return docs.join(known, row_key == F.col(mark), "left") \
+        .withColumn(result, cut(text_, F.when(own.isNotNull(), inside).when(long_enough, whole))) \
         .drop(mark, info).select("*", f"{result}.*").drop(result)

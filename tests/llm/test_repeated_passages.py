@@ -48,9 +48,9 @@ def test_odd_rows(spark):
 
 def test_repeated_and_missing_ids(spark):
     text = "x%sy" % ("The same words stand in all of these rows. " * 2)
-    rows = [(None, text, None), (5, text, None), (5, text, None), (9, text, None)]
+    rows = [(None, text, None), (5, text, None), (5, text, None), (9, text, None), (5, "Another text. " + text, None)]
     got = sorted((r.doc_id or 0, len(r.removed)) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect())
-    assert got == [(0, 0), (5, 0), (5, 0), (9, 1)]
+    assert got == [(0, 0), (5, 0), (5, 0), (5, 0), (9, 1)]
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
