@@ -43,11 +43,14 @@ SORT_BYTES = 1 << 18
 GATHERED = 1 << 20
 #: Segments a task gathers before it sends them, so that equal ones are sent once.
 FOLDED = 1 << 18
+#: Bits of a filing hash that travel first.  Should two hashes share them, more is searched, and no more is found.
+FIRST_BITS = np.uint64((1 << 48) - 1)
 
 _RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RANGES = "array<struct<start:bigint,end:bigint>>"
 _SEGMENTS = pa.schema([("filed", pa.int64()), ("print", pa.int64()), ("first", pa.int64()), ("last", pa.int64()),
                        ("bytes", pa.binary())])
+_SENT = "filed bigint, first bigint, more bigint, bytes binary"
 _FOUND = pa.schema([("filed", pa.int64()), ("print", pa.int64()), ("first", pa.int64()), ("repeats", pa.list_(_RANGE))])
 
 
@@ -80,8 +83,9 @@ def _pack(filed: np.ndarray, texts: np.ndarray, parts: int) -> pa.RecordBatch:
     at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     ends = pa.array(np.append(at, len(part)).astype(np.int32))
     return pa.RecordBatch.from_arrays(
-        [pa.array(part[at]), pa.ListArray.from_arrays(ends, pa.array(filed.view(np.int64))),
-         pa.ListArray.from_arrays(ends, pa.array(texts))], names=["part", "filed", "texts"])
+        [pa.array(part[at]), pa.ListArray.from_arrays(ends, pa.array((filed >> np.uint64(32)).astype(np.uint16).view(np.int16))),
+         pa.ListArray.from_arrays(ends, pa.array(filed.astype(np.uint32).view(np.int32))),
+         pa.ListArray.from_arrays(ends, pa.array(texts))], names=["part", "high", "low", "texts"])
 
 
 def _filing_hashes(parts: int):
@@ -91,7 +95,7 @@ def _filing_hashes(parts: int):
             keys, row = batch["key"].to_numpy(), 0
             for block in blocks(batch["text"]):
                 of, _, _, hashes, _ = _segments(block)
-                filed.append(hashes)
+                filed.append(hashes & FIRST_BITS)
                 texts.append(keys[row:row + len(block)][of])
                 row, size = row + len(block), size + len(of)
                 if size >= GATHERED:
@@ -135,7 +139,7 @@ def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, tuple[np
         found = _segments(block)
         # A text's hashes differ from those of others in a block once its number is mixed in.
         salt = lambda of: mix(of.astype(np.uint64) + np.uint64(1))
-        inside = np.isin(found[3] ^ salt(found[0]), hashes ^ salt(of_hash))
+        inside = np.isin((found[3] & FIRST_BITS) ^ salt(found[0]), hashes ^ salt(of_hash))
         found = tuple(x[inside] for x in found)
         yield block, found[0] + row, found
         row += len(block)
@@ -144,12 +148,12 @@ def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, tuple[np
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Where each wanted segment of a text lies, with its filing hash and fingerprint."""
     for batch in batches:
-        keys, ids = batch["key"].to_numpy(), batch["id"].to_numpy()
+        nth, ids = batch["nth"].to_numpy(), batch["id"].to_numpy()
         for block, rows, (of, starts, ends, filed, prints) in _wanted(batch):
             begin = block.offsets[of]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (keys[rows], ids[rows], starts - begin, ends - begin, filed.view(np.int64),
-                                       prints.view(np.int64))], names=["key", "id", "start", "end", "filed", "print"])
+                [pa.array(x) for x in (nth[rows], ids[rows], starts - begin, ends - begin, filed.view(np.int64),
+                                       prints.view(np.int64))], names=["nth", "id", "start", "end", "filed", "print"])
 
 
 def _fold(rows: pa.Table) -> pa.RecordBatch:
@@ -163,6 +167,13 @@ def _fold(rows: pa.Table) -> pa.RecordBatch:
          pa.array(np.maximum.reduceat(last[order], new)), rows["bytes"].combine_chunks().take(pa.array(at))], schema=_SEGMENTS)
 
 
+def _sent(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Segments as they travel: what can be computed again is left out, and small numbers take little room."""
+    more = rows["last"].to_numpy() - rows["first"].to_numpy()
+    return pa.RecordBatch.from_arrays([rows["filed"], rows["first"], pa.array(more), rows["bytes"]],
+                                      names=["filed", "first", "more", "bytes"])
+
+
 def _segment_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted segments of all texts, equal ones folded among each ``FOLDED`` of them."""
     waiting, size = [], 0
@@ -177,10 +188,10 @@ def _segment_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array([whole[s:e] for s, e in zip(starts.tolist(), ends.tolist())], pa.binary())], schema=_SEGMENTS)))
             size += waiting[-1].num_rows
             if size >= FOLDED:
-                yield _fold(pa.Table.from_batches(waiting))
+                yield _sent(_fold(pa.Table.from_batches(waiting)))
                 waiting, size = [], 0
     if waiting:
-        yield _fold(pa.Table.from_batches(waiting))
+        yield _sent(_fold(pa.Table.from_batches(waiting)))
 
 
 def repeats_within(segments: list[bytes], first: np.ndarray) -> list[list[dict]]:
@@ -245,13 +256,18 @@ def repeats_between(segments: list[bytes], first: np.ndarray) -> list[list[dict]
 
 
 def _judge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """What repeats among segments sorted by filing hash and fingerprint; no hash is cut in two."""
-    filed, prints, first, last = (rows[c].to_numpy() for c in ("filed", "print", "first", "last"))
+    """What repeats among segments sorted by filing hash and bytes; no hash is cut in two."""
+    if not rows.num_rows:
+        return
+    filed, first, more = (rows[c].to_numpy() for c in ("filed", "first", "more"))
+    last = first + more
+    held = rows["bytes"].combine_chunks()
+    ends = np.frombuffer(held.buffers()[1], np.int32)[held.offset:held.offset + len(held) + 1].astype(np.int64)
+    values = BYTE_VALUES[np.frombuffer(held.buffers()[2], np.uint8)[ends[0]:ends[-1]]]
+    prints = run_hashes(values, ends[:-1] - ends[0], ends[1:] - ends[0]).view(np.int64)
     new = np.ones(len(filed), bool)
     new[1:] = (filed[1:] != filed[:-1]) | (prints[1:] != prints[:-1])
     at = np.flatnonzero(new)
-    if not len(at):
-        return
     first, last, filed, prints = np.minimum.reduceat(first, at), np.maximum.reduceat(last, at), filed[at], prints[at]
     apart = filed[1:] != filed[:-1]
     alone = np.append(True, apart) & np.append(apart, True)
@@ -313,38 +329,42 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     long_enough = id_.isNotNull() & (F.octet_length(text) >= LENGTH)
     # Rows without an id match nothing, but must not all meet in one task.
     row_key = F.coalesce(id_, key)
-    own = F.filter(f"{info}.texts", lambda e: id_.isNotNull() & (e["key"] == key) & (e["other"] == other))[0]
+    # Which of the texts under its id a row has, from 1; there is more than one only if ids clash.
+    nth = F.array_position(F.transform(f"{info}.texts", lambda e: id_.isNotNull() & (e["key"] == key)
+                                       & (e["other"] == other)), True)
 
     # Of each text the smallest id; a row that is not among them is a copy.
     texts = docs.where(long_enough).groupBy(key.alias("key"), other.alias("other")).agg(F.min(id_).alias("id"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = docs.where(long_enough).select(key.alias("key"), text_.alias("text")) \
-        .mapInArrow(_filing_hashes(parts), "part int, filed array<bigint>, texts array<bigint>") \
-        .repartitionById(parts, F.col("part")).select(F.inline(F.arrays_zip("filed", F.col("texts").alias("key")))) \
-        .toDF("filed", "key").sortWithinPartitions("filed", "key").mapInArrow(_of_several_texts, "key bigint, filed bigint")
-    searched = texts.join(shared.groupBy("key").agg(F.collect_list("filed").alias("shared")), "key") \
-        .groupBy(F.col("id").alias(mark)).agg(F.collect_list(F.struct("key", "other", "shared")).alias("texts")) \
+        .mapInArrow(_filing_hashes(parts), "part int, high array<smallint>, low array<int>, texts array<bigint>") \
+        .repartitionById(parts, F.col("part")).select(F.inline(F.arrays_zip("high", "low", "texts"))) \
+        .select(F.expr("shiftleft(high & 65535L, 32) | (low & 4294967295L)").alias("filed"), F.col("texts").alias("key")) \
+        .sortWithinPartitions("filed", "key").mapInArrow(_of_several_texts, "key bigint, filed bigint")
+    searched = texts.join(shared.groupBy("key").agg(F.collect_list("filed").alias("shared")), "key", "left") \
+        .groupBy(F.col("id").alias(mark)).agg(F.sort_array(F.collect_list(F.struct("key", "other", "shared"))).alias("texts")) \
         .select(mark, F.struct("texts").alias(info))
     # Both joins of the documents are outer ones, so that Spark shuffles them once for both.  A
     # plain comparison would turn this one into an inner join.
-    wanted = docs.join(searched, row_key == F.col(mark), "left").where(F.coalesce(F.size(own["shared"]) > 0, F.lit(False))) \
-        .select(key.alias("key"), id_.alias("id"), text_.alias("text"), own["shared"].alias("shared"))
+    wanted = docs.join(searched, row_key == F.col(mark), "left").where(F.coalesce(nth > 0, F.lit(False))) \
+        .select(nth.alias("nth"), id_.alias("id"), text_.alias("text"),
+                F.element_at(f"{info}.texts", nth.cast("int"))["shared"].alias("shared"))
 
-    found = wanted.mapInArrow(_segment_texts, "filed bigint, print bigint, first bigint, last bigint, bytes binary") \
-        .repartition("filed").sortWithinPartitions("filed", "print") \
+    found = wanted.mapInArrow(_segment_texts, _SENT) \
+        .repartition("filed").sortWithinPartitions("filed", "bytes") \
         .mapInArrow(_find, f"filed bigint, print bigint, first bigint, repeats {_RANGES}")
-    places = wanted.mapInArrow(_places, "key bigint, id bigint, start bigint, end bigint, filed bigint, print bigint")
+    places = wanted.mapInArrow(_places, "nth bigint, id bigint, start bigint, end bigint, filed bigint, print bigint")
     moved = F.transform("repeats", lambda r: F.struct((r["start"] + F.col("start")).alias("start"),
                                                       (r["end"] + F.col("start")).alias("end")))
     ranges = F.when(F.col("id") > F.col("first"), F.array(F.struct("start", "end"))).otherwise(moved)
-    by_id = places.join(found, ["filed", "print"]).select("key", "id", F.explode(ranges).alias("range")) \
-        .groupBy("id").agg(F.collect_set(F.struct("key", "range.start", "range.end")).alias("ranges"))
-    known = texts.groupBy("id").agg(F.collect_list(F.struct("key", "other")).alias("texts")).join(by_id, "id", "left") \
+    by_id = places.join(found, ["filed", "print"]).select("nth", "id", F.explode(ranges).alias("range")) \
+        .groupBy("id").agg(F.collect_set(F.struct("nth", "range.start", "range.end")).alias("ranges"))
+    known = texts.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("key", "other"))).alias("texts")).join(by_id, "id", "left") \
         .select(F.col("id").alias(mark), F.struct("texts", "ranges").alias(info))
 
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.octet_length(text).cast("bigint").alias("end")))
-    inside = F.transform(F.filter(f"{info}.ranges", lambda r: r["key"] == key), lambda r: F.struct(r["start"], r["end"]))
+    inside = F.transform(F.filter(f"{info}.ranges", lambda r: r["nth"] == nth), lambda r: F.struct(r["start"], r["end"]))
     cut = F.arrow_udf(_without, f"struct<n_bytes:bigint,kept:binary,removed:{_RANGES}>")
     return docs.join(known, row_key == F.col(mark), "left") \
-        .withColumn(result, cut(text_, F.when(own.isNotNull(), inside).when(long_enough, whole))) \
+        .withColumn(result, cut(text_, F.when(nth > 0, inside).when(long_enough, whole))) \
         .drop(mark, info).select("*", f"{result}.*").drop(result)
