@@ -27,6 +27,7 @@ JOBS = {
     "derived_tables_build": jobs.derived_tables_build,
     "features_from_derived_tables": jobs.features_from_derived_tables,
     "cohort_hourly_panel": jobs.cohort_hourly_panel,
+    "cohort_treatment_forecast": jobs.cohort_treatment_forecast,
     "cohort_mortality_risk": jobs.cohort_mortality_risk,
 }
 

@@ -15,6 +15,11 @@ def whole_hours(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.expr("INTERVAL '1' HOUR"))
 
 
+def fractional_hours(start: Column, end: Column) -> Column:
+    """Hours from ``start`` to ``end`` with their fraction, exact to the microsecond."""
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND")) / F.lit(3_600_000_000.0)
+
+
 def whole_years(start: Column, end: Column) -> Column:
     """Whole years from ``start`` to ``end``; a year counts once its anniversary is reached."""
     return F.timestamp_diff("YEAR", start, end)

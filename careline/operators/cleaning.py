@@ -103,3 +103,21 @@ def range_audit(events: DataFrame, itemid: int = AUDIT_ITEM,
     """
     value = F.coalesce(F.col("value"), F.lit(0.0))
     return events.where((F.col("itemid") == itemid) & (value >= threshold) & ~F.isnan(value))
+
+
+def uncleaned_items(events: DataFrame, d_items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Items of ``events`` that no rule cleans, and the rule whose label is theirs but for case and spaces.
+
+    ``events`` need ``itemid`` and ``icustay_id``.  Of several near rules, the one that equals
+    the label goes first, then the first by code point.
+    """
+    plain = lambda c: F.lower(F.regexp_replace(F.trim(c), " +", " "))
+    # One row per item and stay first, so the distinct count moves little.
+    found = events.groupBy("itemid", "icustay_id").agg(F.count(F.lit(1)).alias("event_rows")) \
+        .groupBy("itemid").agg(F.sum("event_rows").alias("event_rows"), F.count_if(F.col("icustay_id").isNotNull()).alias("stays")) \
+        .join(item_ranges(d_items, rules), "itemid", "left_anti")
+    labels = d_items.select("itemid", "label")
+    near = labels.join(rules.select("level2"), plain("label") == plain("level2")).groupBy("itemid") \
+        .agg(F.min(F.struct(F.col("level2") != F.col("label"), "level2"))["level2"].alias("near_rule"))
+    return found.join(labels, "itemid", "left").join(near, "itemid", "left") \
+        .select("itemid", "label", "event_rows", "stays", "near_rule")

@@ -128,25 +128,29 @@ def stay_lab_events(labevents: DataFrame, icustays: DataFrame, lookback: str = L
     )
 
 
-def stay_notes(noteevents: DataFrame, icustays: DataFrame) -> DataFrame:
+def stay_notes(noteevents: DataFrame, icustays: DataFrame, first_hours: int | None = None) -> DataFrame:
     """Free-text notes attached to every ICU stay of their admission.
 
     A note with null ``iserror`` joins each stay of its admission when its date
     (at midnight) is not after ``intime`` or its ``charttime`` is not after
     ``outtime``.  There is no lower bound, so an early note attaches to every
-    later stay.  Note text passes through unchanged.
+    later stay.  With ``first_hours``, notes charted more than that many hours after
+    ``intime`` are left out.  Note text passes through unchanged.
     """
     notes = noteevents.where(F.col("iserror").isNull()).select(
         "subject_id", "hadm_id", "chartdate", "charttime", "category", "description", "text"
     )
     st = _stays(icustays, "hadm_id", "icustay_id", "intime", "outtime")
+    in_time = F.lit(True) if first_hours is None else (
+        notes["charttime"].isNull() | (notes["charttime"] <= st["intime"] + F.make_dt_interval(hours=F.lit(first_hours))))
     joined = notes.join(
         st,
         (notes["hadm_id"] == st["hadm_id"])
         & (
             (notes["chartdate"].cast("timestamp_ntz") <= st["intime"])
             | (notes["charttime"] <= st["outtime"])
-        ),
+        )
+        & in_time,
         "inner",
     )
     return joined.select(

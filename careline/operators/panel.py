@@ -34,11 +34,16 @@ def stay_hours(stays: DataFrame) -> DataFrame:
         .withColumn("hour", F.col("hour").cast("bigint"))
 
 
-def hourly_vital_signs(events: DataFrame, d_items: DataFrame) -> DataFrame:
-    """Mean of each vital sign per stay and clock hour, whatever item or unit it was charted under."""
+def vital_sign_values(events: DataFrame, d_items: DataFrame) -> DataFrame:
+    """Complete events that measure a vital sign, with its name as ``sign``."""
     names = F.create_map(*[F.lit(x) for sign, labels in VITAL_SIGNS.items() for label in labels for x in (label, sign)])
     signs = d_items.select("itemid", names[F.col("label")].alias("sign")).where("sign IS NOT NULL")
-    return complete_measurements(events).join(signs, "itemid") \
+    return complete_measurements(events).join(signs, "itemid")
+
+
+def hourly_vital_signs(events: DataFrame, d_items: DataFrame) -> DataFrame:
+    """Mean of each vital sign per stay and clock hour, whatever item or unit it was charted under."""
+    return vital_sign_values(events, d_items) \
         .groupBy("icustay_id", hour_of(F.col("charttime")).alias("hour_start")) \
         .agg(*[F.avg(F.when(F.col("sign") == sign, F.col("value"))).alias(sign) for sign in VITAL_SIGNS])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from careline import schemas
-from careline.operators import cleaning, cohort, extract, hourly, outcomes, panel
+from careline.operators import cleaning, cohort, extract, hourly, outcomes, panel, treatment
 from careline.sources.files import export_csv, store_table
 from careline.sources.rules import read_range_rules
 from careline.sources.stored import StoredTable
@@ -280,7 +280,7 @@ def store_feature_inputs(spark: SparkSession, tables_dir: str | Tables, out_dir:
     run_together({name: (lambda df=df, name=name: store_table(df, f"{out_dir}/{name}", mode)) for name, df in outputs.items()})
 
 
-def _vital_sign_events(t: Tables, stays: DataFrame) -> DataFrame:
+def vital_sign_events(t: Tables, stays: DataFrame) -> DataFrame:
     """Chart events of ``stays``, cleaned by the rules of all items that share a label."""
     ranges = cleaning.item_ranges(t["d_items"], cleaning.range_rules(t["variable_ranges"]), "all")
     events = cohort.restrict_to_stays(extract.stay_chart_events(t["chartevents"], t["icustays"]), stays)
@@ -292,17 +292,25 @@ def cohort_hourly_panel(spark: SparkSession, tables_dir: str | Tables, out_dir:
     t = job_tables(spark, tables_dir)
     study = cohort.cohort(cohort.patient_static(t["icustays"], t["admissions"], t["patients"]))
     hours = panel.hourly_panel(
-        study, _vital_sign_events(t, study), t["d_items"],
+        study, vital_sign_events(t, study), t["d_items"],
         extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor"),
         extract.ventilation_episodes(t["ventilation_durations"], t["icustays"]))
     return store_table(hours, f"{out_dir}/cohort_hourly_panel", mode)
 
 
+def cohort_treatment_forecast(spark: SparkSession, tables_dir: str | Tables, out_dir: str, mode: str = "overwrite",
+                              seen: int = treatment.SEEN_HOURS, skipped: int = treatment.SKIPPED_HOURS,
+                              forecast: int = treatment.FORECAST_HOURS) -> DataFrame:
+    """Store the hourly panel, and from it the table for forecasting treatment (returned)."""
+    hours = cohort_hourly_panel(spark, tables_dir, out_dir, mode)
+    return store_table(treatment.treatment_forecast(hours, seen, skipped, forecast), f"{out_dir}/cohort_treatment_forecast", mode)
+
+
 def cohort_mortality_risk(spark: SparkSession, tables_dir: str | Tables, out_dir: str, mode: str = "overwrite") -> DataFrame:
     """Store the first-day features of the cohort's stays; return each stay's expected hospital mortality."""
     t = job_tables(spark, tables_dir)
     study = cohort.cohort(cohort.patient_static(t["icustays"], t["admissions"], t["patients"]))
-    signs = panel.hourly_vital_signs(_vital_sign_events(t, study), t["d_items"])
+    signs = panel.hourly_vital_signs(vital_sign_events(t, study), t["d_items"])
     hours = panel.stay_hours(study).join(signs, ["icustay_id", "hour_start"])
     rows = store_table(outcomes.first_day_features(study, hours, t["admissions"]), f"{out_dir}/first_day_features", mode)
     return outcomes.mortality_risk(rows, ["age", *panel.VITAL_SIGNS]).select(*hourly.STAY_KEYS, "died", "risk")

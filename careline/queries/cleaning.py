@@ -83,3 +83,24 @@ SELECT * FROM ({IMPUTE_OUTLIERS_SQL})
 WHERE itemid = {cleaning.AUDIT_ITEM} AND coalesce(value, 0) >= {cleaning.AUDIT_THRESHOLD}
   AND NOT isnan(coalesce(value, 0))
 """
+
+
+def uncleaned_items(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Measured items that no plausibility rule cleans, with the rule that almost names them."""
+    t = as_tables(spark, tables_dir)
+    chart = extract.chart_rows_in_stays(t["chartevents"], t["icustays"]).select("itemid", "icustay_id")
+    labs = extract.stay_lab_events(t["labevents"], t["icustays"]).select("itemid", "icustay_id")
+    return cleaning.uncleaned_items(chart.unionByName(labs), t["d_items"], cleaning.range_rules(t["variable_ranges"]))
+
+
+UNCLEANED_ITEMS_SQL = f"""
+WITH events AS (
+  SELECT itemid, icustay_id FROM ({STAY_CHART_EVENTS_CTE}) UNION ALL SELECT itemid, icustay_id FROM ({STAY_LAB_EVENTS_CTE})),
+found AS (SELECT itemid, count(*) AS event_rows, count(DISTINCT icustay_id) AS stays FROM events
+          WHERE itemid NOT IN (SELECT itemid FROM ({ITEM_RANGES_CTE})) GROUP BY itemid)
+SELECT f.itemid, i.label, f.event_rows, f.stays,
+       (SELECT r.level2 FROM variable_ranges r
+        WHERE lower(regexp_replace(trim(r.level2), ' +', ' ', 'g')) = lower(regexp_replace(trim(i.label), ' +', ' ', 'g'))
+        ORDER BY r.level2 <> i.label, r.level2 LIMIT 1) AS near_rule
+FROM found f LEFT JOIN d_items i ON i.itemid = f.itemid
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from careline.operators import cohort as ops
-from careline.operators import extract, hourly, outcomes, reports
+from careline.operators import describe, extract, hourly, outcomes, reports
 from careline.queries.sql_parts import (
     COHORT_CTE,
     PATIENT_STATIC_CTE,
@@ -244,3 +244,50 @@ SELECT c.subject_id, c.hadm_id, c.icustay_id,
        (SELECT count(*) FROM ({STAY_NOTES_CTE}) e WHERE e.icustay_id = c.icustay_id) AS note_rows
 FROM ({COHORT_CTE}) c
 """
+
+
+def cohort_characteristics(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """The cohort's baseline table: size, deaths, age and ICU time of each patient group."""
+    t = as_tables(spark, tables_dir)
+    return describe.characteristics(
+        ops.cohort(_static(t)), t["admissions"], extract.drug_episodes(t["drug_durations"], t["icustays"], "vasopressor"),
+        extract.ventilation_episodes(t["ventilation_durations"], t["icustays"]))
+
+
+COHORT_CHARACTERISTICS_SQL = f"""
+WITH stays AS (
+  SELECT c.*, a.ethnicity, a.hospital_expire_flag,
+         CASE WHEN icustay_id IN (SELECT icustay_id FROM ({EPISODES_VASOPRESSOR_SQL})) THEN 'YES' ELSE 'NO' END AS vasopressor,
+         CASE WHEN icustay_id IN (SELECT icustay_id FROM ({EPISODES_VENTILATION_SQL})) THEN 'YES' ELSE 'NO' END AS ventilation
+  FROM ({COHORT_CTE}) c JOIN admissions a ON a.hadm_id = c.hadm_id),
+grouped AS (
+  SELECT *, unnest(['all', 'gender', 'admission_type', 'insurance', 'first_careunit', 'ethnicity', 'vasopressor', 'ventilation'])
+              AS characteristic,
+         upper(trim(unnest(['ALL', gender, admission_type, insurance, first_careunit, ethnicity, vasopressor, ventilation]))) AS level
+  FROM stays)
+SELECT characteristic, level, count(*) AS stays, count(*) FILTER (WHERE hospital_expire_flag = 1) AS deaths,
+       median(age_adjusted) AS age_median, median(CAST(icudur AS DOUBLE)) AS icudur_median
+FROM grouped GROUP BY ALL
+"""
+
+# Hours of a stay after which notes are too late to predict from.
+NOTE_HOURS = 24
+
+
+def cohort_note_terms(spark: SparkSession, tables_dir: str | Tables, first_hours: int = NOTE_HOURS) -> DataFrame:
+    """Weighted words of the notes known by the end of each cohort stay's first day."""
+    t = as_tables(spark, tables_dir)
+    stays = ops.restrict_to_stays(t["icustays"], _cohort_stays(t))
+    return describe.note_terms(extract.stay_notes(t["noteevents"], stays, first_hours))
+
+
+COHORT_NOTE_TERMS_SQL = f"""
+WITH words AS (
+  SELECT n.icustay_id, lower(unnest(regexp_extract_all(n.text, '\\p{{L}}+'))) AS term
+  FROM ({STAY_NOTES_CTE}) n JOIN ({COHORT_CTE}) c ON c.icustay_id = n.icustay_id
+  WHERE n.charttime IS NULL OR n.charttime <= c.intime + INTERVAL {NOTE_HOURS} HOUR),
+counts AS (SELECT icustay_id, term, count(*) AS occurrences FROM words GROUP BY ALL)
+SELECT icustay_id, term, occurrences, count(*) OVER (PARTITION BY term) AS stays,
+       occurrences * ln((SELECT count(DISTINCT icustay_id) FROM counts) / count(*) OVER (PARTITION BY term)) AS weight
+FROM counts
+"""

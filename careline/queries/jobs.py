@@ -102,8 +102,8 @@ def cohort_hourly_panel(spark: SparkSession, tables_dir: str | Tables) -> DataFr
     return jobs.cohort_hourly_panel(spark, tables_dir, new_run_dir(spark, "cohort_hourly_panel"))
 
 
-_SIGN_EVENTS = f"""
-SELECT e.icustay_id, date_trunc('hour', e.charttime) AS hour_start, i.label,
+SIGN_EVENTS_SQL = f"""
+SELECT e.icustay_id, e.charttime, date_trunc('hour', e.charttime) AS hour_start, i.label,
        CASE WHEN r.level2 IS NOT NULL AND (isnan(e.value) OR e.value < r.valid_low OR e.value > r.valid_high)
             THEN r.impute ELSE e.value END AS value
 FROM ({STAY_CHART_EVENTS_CTE}) e
@@ -125,7 +125,7 @@ signs AS (
          avg(value) FILTER (WHERE label = 'O2 saturation pulseoxymetry') AS oxygen_saturation,
          avg(value) FILTER (WHERE label = 'Non Invasive Blood Pressure systolic') AS systolic_pressure,
          avg(value) FILTER (WHERE label IN ('Temperature Celsius', 'Temperature Fahrenheit')) AS temperature
-  FROM ({_SIGN_EVENTS}) WHERE NOT isnan(value) GROUP BY ALL)
+  FROM ({SIGN_EVENTS_SQL}) WHERE NOT isnan(value) GROUP BY ALL)
 SELECT h.subject_id, h.hadm_id, h.icustay_id, CAST(date_diff('hour', h.first_hour, h.hour_start) AS BIGINT) AS hour,
        h.hour_start, s.heart_rate, s.respiratory_rate, s.oxygen_saturation, s.systolic_pressure, s.temperature,
        EXISTS (SELECT 1 FROM ({EPISODES_VASOPRESSOR_SQL}) v WHERE v.icustay_id = h.icustay_id AND v.starttime <= v.endtime

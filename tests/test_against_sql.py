@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import helpers
-from careline.queries import aggregates, cleaning, cohort, extraction, jobs, reports, streams
+from careline.queries import aggregates, cleaning, cohort, extraction, jobs, reports, streams, treatment
 
 PAIRS = {
     "item_dictionary": (extraction.item_dictionary, extraction.ITEM_DICTIONARY_SQL),
@@ -88,6 +88,12 @@ PAIRS = {
     "cohort_attrition": (cohort.cohort_attrition, cohort.COHORT_ATTRITION_SQL),
     "cohort_stay_event_counts": (cohort.cohort_stay_event_counts, cohort.COHORT_STAY_EVENT_COUNTS_SQL),
     "stay_diagnosis_groups": (extraction.stay_diagnosis_groups, extraction.STAY_DIAGNOSIS_GROUPS_SQL),
+    "cohort_characteristics": (cohort.cohort_characteristics, cohort.COHORT_CHARACTERISTICS_SQL),
+    "cohort_note_terms": (cohort.cohort_note_terms, cohort.COHORT_NOTE_TERMS_SQL),
+    "uncleaned_items": (cleaning.uncleaned_items, cleaning.UNCLEANED_ITEMS_SQL),
+    "treatment_courses": (treatment.treatment_courses, treatment.TREATMENT_COURSES_SQL),
+    "treatment_response": (treatment.treatment_response, treatment.TREATMENT_RESPONSE_SQL),
+    "cohort_treatment_forecast": (treatment.cohort_treatment_forecast, treatment.COHORT_TREATMENT_FORECAST_SQL),
     "chart_events_stream_ingest": (streams.chart_events_stream_ingest,
                                    streams.CHART_EVENTS_STREAM_INGEST_SQL),
     "lab_events_stream_ingest": (streams.lab_events_stream_ingest,
@@ -120,7 +126,9 @@ def test_odd_tables_agree_with_sql(spark, odd_tables, odd_db, name):
 @pytest.mark.parametrize("name", ["stay_chart_events", "stay_lab_events", "hourly_measurements",
                                   "diagnosis_codes", "patient_static", "stay_notes",
                                   "cohort_hourly_panel", "cohort_outcomes", "cohort_attrition",
-                                  "stay_diagnosis_groups"])
+                                  "stay_diagnosis_groups", "cohort_characteristics", "cohort_note_terms",
+                                  "uncleaned_items", "treatment_courses", "treatment_response",
+                                  "cohort_treatment_forecast"])
 def test_small_tables_agree_with_sql(spark, small_tables, name):
     query, sql = PAIRS[name]
     result = helpers.diff(helpers.rows_of_spark(query(spark, small_tables)),
