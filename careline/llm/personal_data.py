@@ -15,6 +15,11 @@ candidate is accepted only above the score from which candidates in held-out lin
 right ``min_precision`` of the time.  Of accepted candidates that overlap, the one furthest
 above its threshold stays.
 
+Texts are searched in pieces of a few thousand characters.  They end where no match can
+reach across: after a line, a comma and space, or a space between a word and a letter.  So
+the time grows with the length of a text, not its square, unless it is one long row of
+numbers without any of these.
+
 The fitted trees go into the query as a plain expression.  No Python runs on executors.
 
 Defined results: a null text is empty; positions are code points, ends exclusive; repeated
@@ -63,8 +68,13 @@ MIN_PRECISION = 0.95
 #: Held-out candidates that a threshold has to rest on.
 MIN_SUPPORT = 30
 
+#: A piece of a text, and how many characters before a candidate its features look at.
+PIECE = r"[\s\S]{4000}[\s\S]*?(?:\n|,\x20|[\p{L}0-9]\x20(?=\p{L}))|[\s\S]+"
+CONTEXT = 15
+
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 CANDIDATES = "array<struct<start:int,kind:int,end:int,bits:int>>"
+_PIECES = f"array<struct<exact:{SPANS},open:{CANDIDATES},size:int>>"
 _FOUND = "array<struct<start:int,end:int,match:string>>"
 
 
@@ -131,9 +141,8 @@ def _checked(kind: str, match: Column) -> Column:
     return match.rlike(r"[\[(]at[\])]")
 
 
-def features(kind: str, match: Column, before: Column, after: Column) -> list[Column]:
+def features(kind: str, match: Column, digits: Column, before: Column, after: Column) -> list[Column]:
     """Yes-or-no features of a candidate; the order gives the bits."""
-    digits = _digits(match)
     return [
         _checked(kind, match), *[digits >= n for n in (8, 9, 10, 11, 12, 16, 20)],
         *[match.contains(c) for c in ".- (@[,"],
@@ -150,16 +159,20 @@ def features(kind: str, match: Column, before: Column, after: Column) -> list[Co
     ]
 
 
-def candidates(text: Column, kind: str) -> Column:
-    """Wide spans of a kind, each with its feature bits."""
+def candidates(text: Column, kind: str, lead: Column) -> Column:
+    """Wide spans of a kind, each with its feature bits; ``lead`` is what stands before the text."""
+    def facts(m: Column) -> Column:
+        near = F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
+        return F.struct(m["start"], m["end"], m["match"], _digits(m["match"]).alias("digits"),
+                        F.right(F.concat(lead, near), F.lit(CONTEXT)).alias("before"), F.substring(text, m["end"] + 1, F.lit(2)).alias("after"))
+
     def described(m: Column) -> Column:
-        before = F.substring(text, F.greatest(m["start"] - 15, F.lit(0)) + 1, F.least(m["start"], F.lit(15)))
-        after = F.substring(text, m["end"] + 1, F.lit(2))
-        bits = [F.when(f, F.lit(1 << i)).otherwise(0) for i, f in enumerate(features(kind, m["match"], before, after))]
+        found = features(kind, m["match"], m["digits"], m["before"], m["after"])
+        bits = [F.when(f, F.lit(1 << i)).otherwise(0) for i, f in enumerate(found)]
         return F.struct(m["start"], F.lit(KINDS.index(kind)).alias("kind"), m["end"], sum(bits[1:], bits[0]).alias("bits"))
 
     found = [located(text, pattern, overlapping=True) for pattern in WIDE[kind]]
-    return F.transform(F.array_distinct(F.concat(*found)), described)
+    return F.transform(F.transform(F.array_distinct(F.concat(*found)), facts), described)
 
 
 def _overlaps(spans: Column, span: Column) -> Column:
@@ -238,16 +251,30 @@ def calibrate(model: Trees, counts: list[tuple[int, float, float]], min_precisio
     return model
 
 
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+
+
 def propose(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``exact_spans`` and ``candidates``, from one pass over the texts."""
-    docs = docs.drop("exact_spans", "candidates")
-    whole = fresh(docs, "_whole")
-    each = lambda spans: F.array_sort(F.concat(*[spans(F.col(whole), k) for k in KINDS]))
-    some = F.col(whole).rlike(r"[0-9@]|[(\[]at[)\]]")
-    return docs.withColumn(whole, F.coalesce(F.col(text), F.lit(""))).withColumns({
-        "exact_spans": F.when(some, each(exact_spans)).otherwise(F.array()).cast(SPANS),
-        "candidates": F.when(some, each(candidates)).otherwise(F.array()).cast(CANDIDATES),
-    }).drop(whole)
+    """``docs`` with what was ``found`` in each piece of a text, from one pass over the texts.
+
+    A piece has its exact spans, the open candidates, which overlap none of them, and its
+    size.  Positions count from the start of the piece.
+    """
+    docs = docs.drop("found")
+    pieces = fresh(docs, "_pieces")
+
+    def search(piece: Column, n: Column) -> Column:
+        lead = F.when(n > 0, F.right(F.get(pieces, n - 1), F.lit(CONTEXT))).otherwise("")
+        exact = F.array_sort(F.concat(*[exact_spans(piece, k) for k in KINDS]))
+        wide = F.array_sort(F.concat(*[candidates(piece, k, lead) for k in KINDS]))
+        return F.struct(exact.alias("exact"), wide.alias("open"), F.length(piece).alias("size"))
+
+    is_open = lambda p: F.filter(p["open"], lambda c: ~_overlaps(p["exact"], c))
+    found = F.transform(F.transform(pieces, search), lambda p: F.struct(p["exact"], is_open(p).alias("open"), p["size"]))
+    some = F.col(text).rlike(r"[0-9@]|[(\[]at[)\]]")
+    return docs.withColumn(pieces, F.when(some, _pieces(F.col(text))).otherwise(F.array())) \
+        .withColumn("found", found.cast(_PIECES)).drop(pieces)
 
 
 def labelled_lines(text: str) -> list[tuple[str, set[tuple[int, int, int]]]]:
@@ -270,25 +297,17 @@ def fit(spark: SparkSession, min_precision: float = MIN_PRECISION) -> list[Trees
     lines = labelled_lines(LABELLED_LINES.read_text(encoding="utf-8"))
     docs = spark.range(1).select(F.posexplode(F.split(F.lit("\n".join(x for x, _ in lines)), "\n")).alias("line", "text"))
     counts: dict[tuple[int, bool], dict[int, list[float]]] = {}
-    for row in propose(docs).select("line", _open_candidates().alias("open")).collect():
+    for row in propose(docs).select("line", F.flatten("found.open").alias("open")).collect():
         for c in row.open:
             right = (c.start, c.kind, c.end) in lines[row.line][1]
             counts.setdefault((c.kind, row.line % 3 == 0), {}).setdefault(c.bits, [0.0, 0.0])[not right] += 1
     part = lambda kind, held: [(bits, *n) for bits, n in sorted(counts.get((kind, held), {}).items())]
-    width = len(features("email", F.lit(""), F.lit(""), F.lit("")))
+    width = len(features("email", F.lit(""), F.lit(0), F.lit(""), F.lit("")))
     return [calibrate(fit_trees(part(k, False), width), part(k, True), min_precision) for k in range(len(KINDS))]
 
 
-def _open_candidates() -> Column:
-    """The candidates that the trees decide about."""
-    return F.filter("candidates", lambda c: ~_overlaps(F.col("exact_spans"), c))
-
-
-def choose(proposed: DataFrame, model: list[Trees]) -> DataFrame:
-    """Replace ``candidates`` by ``spans``: the exact ones and the candidates that the trees accept.
-
-    Spans hold start, kind (its place in ``KINDS``) and end, and are sorted in this order.
-    """
+def _chosen(piece: Column, model: list[Trees]) -> Column:
+    """The exact spans of a piece and the open candidates that the trees accept, sorted."""
     def ranked(c: Column) -> Column:
         above = F.lit(-1.0)
         for kind, trees in enumerate(model):
@@ -300,10 +319,26 @@ def choose(proposed: DataFrame, model: list[Trees]) -> DataFrame:
         return F.when(_overlaps(chosen, c), chosen).otherwise(
             F.concat(chosen, F.array(F.struct(c["start"], c["kind"], c["end"]))).cast(SPANS))
 
-    accepted = F.array_sort(F.filter(F.transform(_open_candidates(), ranked), lambda c: c["below"] <= 0))
+    accepted = F.array_sort(F.filter(F.transform(piece["open"], ranked), lambda c: c["below"] <= 0))
     added = F.aggregate(accepted, F.array().cast(SPANS), add)
-    return proposed.withColumn("spans", F.array_sort(F.array_distinct(F.concat("exact_spans", added)))) \
-        .drop("candidates")
+    return F.array_sort(F.array_distinct(F.concat(piece["exact"], added)))
+
+
+def choose(proposed: DataFrame, model: list[Trees]) -> DataFrame:
+    """Replace ``found`` by ``exact_spans`` and ``spans``, which also has the candidates that the trees accept.
+
+    Spans hold start, kind (its place in ``KINDS``) and end, and are sorted in this order.
+    """
+    begins = F.aggregate("found", F.array(F.lit(0)), lambda at, p: F.concat(at, F.array(F.element_at(at, -1) + p["size"])))
+    begin = fresh(proposed, "_begin")
+
+    def whole(spans) -> Column:
+        moved = lambda p, n: F.transform(spans(p), lambda s: F.struct(
+            (s["start"] + F.get(begin, n)).alias("start"), s["kind"], (s["end"] + F.get(begin, n)).alias("end")))
+        return F.flatten(F.transform("found", moved)).cast(SPANS)
+
+    return proposed.withColumn(begin, begins).withColumns({
+        "exact_spans": whole(lambda p: p["exact"]), "spans": whole(lambda p: _chosen(p, model))}).drop(begin, "found")
 
 
 def span_text(spans: Column) -> Column:
@@ -321,15 +356,18 @@ def redact(docs: DataFrame, model: list[Trees] | None = None, text: str = "text"
     others = F.struct(F.lit(0).alias(fresh(docs, "_")), *[F.col(f"`{c}`") for c in columns if c != text])
     packed = docs.select(others.alias("row"), F.col(text).alias("text"))
     proposed = store_table(propose(packed), new_run_dir(docs.sparkSession, "personal_data_candidates"))
-    found = choose(proposed, model or fit(docs.sparkSession))
+    model = model or fit(docs.sparkSession)
     name = lambda s: F.element_at(F.array(*[F.lit(f"[{k}]") for k in KINDS]), s["kind"] + 1)
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], name(s)).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["text"], gap, mark).alias("text"))
+    def cleaned(piece: Column, found: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            gap = F.substring(piece, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+            mark = F.when(s["start"] >= state["at"], name(s)).otherwise("")
+            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["text"], gap, mark).alias("text"))
+
+        rest = lambda s: F.concat(s["text"], F.substring(piece, s["at"] + 1, F.length(piece)))
+        return F.aggregate(_chosen(found, model), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)
 
-    rest = lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text")))
-    clean = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest))
-    return found.select(*[clean.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in columns])
+    some = F.exists("found", lambda p: (F.size(p["exact"]) > 0) | (F.size(p["open"]) > 0))
+    clean = F.when(some, F.array_join(F.zip_with(_pieces(F.col("text")), "found", cleaned), "")).otherwise(F.col("text"))
+    return proposed.select(*[clean.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in columns])
