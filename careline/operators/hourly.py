@@ -27,12 +27,24 @@ def complete_measurements(events: DataFrame) -> DataFrame:
     return events.where(cond)
 
 
-def bucket_partials(events: DataFrame, width: str = "1 hour") -> DataFrame:
-    """Per stay, item, unit and clock bucket: ``value_sum`` and ``value_count`` of complete rows.
+def bucket_values(events: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Complete rows as sums of one value each: ``value_sum``, ``value_count`` and their clock bucket.
 
-    Sums and counts add up across batches, so this is also the unit of
-    incremental upkeep; the mean is derived at the end.
+    Sums and counts add up in any order, so this is the unit of incremental upkeep.
     """
+    return complete_measurements(events).select(
+        *MEASUREMENT_KEYS, bucket(F.col("charttime"), width).alias("w"), "value"
+    ).select(
+        *MEASUREMENT_KEYS,
+        F.col("w.start").alias("charttime_start"),
+        F.col("w.end").alias("charttime_end"),
+        F.col("value").alias("value_sum"),
+        F.lit(1).cast("bigint").alias("value_count"),
+    )
+
+
+def bucket_partials(events: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Per stay, item, unit and clock bucket: ``value_sum`` and ``value_count`` of complete rows."""
     agg = complete_measurements(events).groupBy(
         *MEASUREMENT_KEYS, bucket(F.col("charttime"), width).alias("w")
     ).agg(

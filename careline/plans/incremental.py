@@ -16,6 +16,9 @@ that stopped halfway is not overtaken by the next.
 
 Nothing grows with the number of batches: each one's staged rows replace those of
 the one before, and the notes are two small files that hold runs of batch ids.
+
+Nor does the memory of a task grow with a batch: rows are counted once they are stored, and
+dealt to as many tasks as it takes.  Bytes would not tell, since stored rows compress well.
 """
 
 from __future__ import annotations
@@ -37,6 +40,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+#: Rows that one task sums up or sorts.
+ROWS_PER_TASK = 250_000
+
 #: False in rows that only stand for a partition.
 PRESENT = "_present"
 
@@ -98,6 +104,11 @@ class BatchLog:
         self.version, self.staged, self.runs = version, staged, runs
 
 
+def _tasks(stored: DataFrame) -> int:
+    """How many tasks share stored rows.  Counting those reads no columns."""
+    return stored.count() // ROWS_PER_TASK + 1
+
+
 def apply_batch(spark: SparkSession, table_path: str, batch_id: int, partition_col: str,
                 build: Callable[[DataFrame | None], DataFrame]) -> bool:
     """Apply one batch to the partitioned table at ``table_path``; False when already applied.
@@ -111,9 +122,10 @@ def apply_batch(spark: SparkSession, table_path: str, batch_id: int, partition_c
     staging = f"{table_path}/_staging"
 
     def publish() -> None:
-        # Rebalancing on the partition column lets AQE gather each partition's rows
-        # into few tasks (few files per partition) and split an oversized one.
-        (spark.read.parquet(staging).hint("rebalance", partition_col).write.mode("overwrite")
+        # Ranges gather each partition's rows into few tasks (few files per partition), and
+        # the hash splits an oversized one.
+        rows = spark.read.parquet(staging)
+        (rows.repartitionByRange(_tasks(rows), F.col(partition_col), F.xxhash64(*rows.columns)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(f"{table_path}/data"))
         log.commit()
@@ -133,8 +145,8 @@ def additive_merge(keys: list[str], measures: list[str], partition_col: str,
                    partials: DataFrame) -> Callable[[DataFrame | None], DataFrame]:
     """Builder for tables of additive measures (sums and counts) keyed by ``keys``.
 
-    ``partials`` holds the batch's own sums per key and ``partition_col``; the
-    stored rows of the touched partitions are added to them key by key.
+    ``partials`` holds the batch's own values with their keys and ``partition_col``, a key in
+    any number of rows; the stored rows of the touched partitions are added to them key by key.
     """
     def build(current: DataFrame | None) -> DataFrame:
         batch = partials.select(*keys, partition_col, *measures)
@@ -145,11 +157,26 @@ def additive_merge(keys: list[str], measures: list[str], partition_col: str,
             old = current.join(touched, partition_col, "left_semi").select(
                 *keys, partition_col, *measures)
             merged = old.unionByName(batch)
-        return merged.groupBy(*keys, partition_col).agg(*[F.sum(m).alias(m) for m in measures])
+        return merged.repartition(_tasks(merged), *keys).groupBy(*keys, partition_col) \
+            .agg(*[F.sum(m).alias(m) for m in measures])
 
     return build
 
 
+def add_batch(spark: SparkSession, table_path: str, batch_id: int, partition_col: str,
+              keys: list[str], measures: list[str], rows: DataFrame) -> bool:
+    """Add ``rows`` to a table of additive measures; False when the batch was already applied.
+
+    The rows are stored in ``<table>/_arrived`` first, so they are computed once.
+    """
+    def build(current: DataFrame | None) -> DataFrame:
+        arrived = f"{table_path}/_arrived"
+        rows.write.mode("overwrite").parquet(arrived)
+        return additive_merge(keys, measures, partition_col, spark.read.schema(rows.schema).parquet(arrived))(current)
+
+    return apply_batch(spark, table_path, batch_id, partition_col, build)
+
+
 def replace_by_key(key: list[str], partition_col: str, rows: DataFrame,
                    replaced_keys: DataFrame | None = None) -> Callable[[DataFrame | None], DataFrame]:
     """Builder for keyed tables: ``rows`` replace stored rows with the same key.

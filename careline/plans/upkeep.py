@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careline.operators import cleaning, cohort, extract, hourly
-from careline.plans.incremental import additive_merge, apply_batch, read_table, replace_by_key
+from careline.plans.incremental import add_batch, apply_batch, read_table, replace_by_key
 
 BUCKET_MONTH = "bucket_month"
 SUBJECT_BUCKET = "subject_bucket"
@@ -42,8 +42,8 @@ def merge_hourly_batch(spark: SparkSession, table_path: str, chart_batch: DataFr
                        icustays: DataFrame, ranges: DataFrame, batch_id: int) -> bool:
     """Add one batch of raw chart rows to the stored hourly measurement table.
 
-    The batch goes through the stay filter, unit conversion and cleaning, is
-    summed per key and hour, and the sums are added to the stored hours.
+    The batch goes through the stay filter, unit conversion and cleaning, and its
+    values are added to the stored hours.
     Returns False when the batch had already been applied.
     """
     events = cleaning.impute_outliers(extract.stay_chart_events(chart_batch, icustays), ranges)
@@ -54,9 +54,8 @@ def merge_events_batch(spark: SparkSession, table_path: str, events: DataFrame,
                        batch_id: int) -> bool:
     """Add one batch of stay events (already scoped, converted and cleaned as wanted) to a
     stored hourly table: sums and counts per key and hour are added to the stored hours."""
-    partials = hourly.bucket_partials(events).withColumn(BUCKET_MONTH, F.trunc("charttime_start", "month"))
-    return apply_batch(spark, table_path, batch_id, BUCKET_MONTH,
-                       additive_merge(HOURLY_KEYS, ["value_sum", "value_count"], BUCKET_MONTH, partials))
+    values = hourly.bucket_values(events).withColumn(BUCKET_MONTH, F.trunc("charttime_start", "month"))
+    return add_batch(spark, table_path, batch_id, BUCKET_MONTH, HOURLY_KEYS, ["value_sum", "value_count"], values)
 
 
 def hourly_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -80,8 +79,7 @@ def merge_starts_batch(spark: SparkSession, table_path: str, episodes_batch: Dat
     episodes = extract.stay_episodes(episodes_batch, icustays, number_col)
     partials = hourly.hourly_starts(episodes, number_col).withColumn(
         BUCKET_MONTH, F.trunc("windowstart", "month"))
-    return apply_batch(spark, table_path, batch_id, BUCKET_MONTH,
-                       additive_merge(STARTS_KEYS, ["intervention_count"], BUCKET_MONTH, partials))
+    return add_batch(spark, table_path, batch_id, BUCKET_MONTH, STARTS_KEYS, ["intervention_count"], partials)
 
 
 def starts_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -59,3 +59,16 @@ def test_stop_after_staging(spark, scratch_dir, monkeypatch, next_batch):
     assert add(spark, path, next_batch, 1, 10 if next_batch == 1 else 100)
     assert contents(spark, path) == {1: 11 if next_batch == 1 else 111}
     assert not add(spark, path, 1, 1, 10)
+
+
+def test_large_batches_are_dealt_to_more_tasks(spark, scratch_dir, monkeypatch):
+    """No task sums up or writes much more than its share, though all rows belong to one partition."""
+    monkeypatch.setattr(incremental, "ROWS_PER_TASK", 500)
+    rows = spark.range(4000).select((F.col("id") % 2000).alias("k"), F.lit(0).alias("part"), F.lit(1).cast("bigint").alias("n"))
+    for batch_id in range(2):
+        assert incremental.add_batch(spark, f"{scratch_dir}/t", batch_id, "part", ["k"], ["n"], rows)
+        assert contents(spark, f"{scratch_dir}/t") == dict.fromkeys(range(2000), 2 * batch_id + 2)
+        for folder in ("_staging", "data/part=0"):
+            stored = spark.read.parquet(*map(str, Path(f"{scratch_dir}/t/{folder}").glob("*.parquet")))
+            sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+            assert len(sizes) >= 4 and max(sizes) < 1000
