@@ -5,9 +5,9 @@ Tokenizer A is a byte-level BPE that joins pairs in the order of their ids (see
 space itself.  Both so cover the same bytes.  Offsets at which tokens
 of both end cut a text into groups, and the two tokens that end there are linked.
 
-Each text is first tokenised as a whole.  Where a token that begins with a space begins in
-both sequences at the same byte, the text is cut into windows, mostly of one word.  Windows
-repeat all the time, so what comes of one is remembered by its token ids.
+Texts are tokenised one by one and aligned many at a time, in arrays: the offsets at which
+tokens end, counted through all of them, are intersected, and the groups are written from a
+table of the ids' digits.
 
 Of two linked tokens one ends with all the bytes of the other.  So there are no more kinds
 of links than tokens have endings, whatever the texts hold: a few hundred thousand for
@@ -21,9 +21,7 @@ each get their own result and count each time.
 from __future__ import annotations
 
 import json
-from array import array
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +32,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from careline.llm.byte_bpe import PATTERN, Coder
-from careline.llm.remembered import Remembered
-from careline.llm.words import mix, run_hashes
-
-#: So many windows are remembered, if they have at most so many tokens.
-REMEMBERED, SHORT = 40_000, 40
 
 #: Texts that are aligned at a time.
 PART = 200
@@ -55,7 +48,7 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Aligner:
-    """Both tokenizers, and what is remembered of them."""
+    """Both tokenizers, the bytes of their tokens, and the digits of their ids."""
 
     def __init__(self, a_file: bytes, b_file: bytes):
         alphabet, vocabulary = byte_alphabet(), json.loads(a_file)["model"]["vocab"]
@@ -66,23 +59,29 @@ class Aligner:
         a_bytes = [self.a_slowly.tokens.get(i, b"") for i in range(max(ranks.values()) + 1)]
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
-        self.a_sizes, self.b_sizes = [len(t) for t in a_bytes], [len(t) for t in self.b_bytes]
-        self.sizes = [np.array(self.a_sizes), np.array(self.b_sizes)]
-        self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (a_bytes, self.b_bytes)]
-        self.windows = Remembered(self.align_window, REMEMBERED, lambda ids: len(ids[0]) + len(ids[1]) <= 4 * SHORT)
-
-    def align_window(self, ids: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """The groups of a window as text, and its links, from packed ids that cover the same bytes."""
-        a, b = (memoryview(x).cast("I").tolist() for x in ids)
-        of_b = dict(zip(accumulate(map(self.b_sizes.__getitem__, b)), range(1, len(b) + 1)))
-        groups, links, i, k = [], [], 0, 0
-        for to_a, end in enumerate(accumulate(map(self.a_sizes.__getitem__, a)), 1):
-            if end in of_b:
-                to_b = of_b[end]
-                groups.append(f"{','.join(map(str, a[i:to_a]))}|{','.join(map(str, b[k:to_b]))}")
-                links.append(a[to_a - 1] << 32 | b[to_b - 1])
-                i, k = to_a, to_b
-        return ";".join(groups), array("q", links).tobytes()
+        self.sizes = [np.array([len(t) for t in tokens]) for tokens in (a_bytes, self.b_bytes)]
+        numbers = [str(i).encode() for i in range(max(map(len, self.sizes)))]
+        self.n_digits = np.array([len(n) for n in numbers])
+        # One more place for the mark that follows an id.
+        width = len(numbers[-1]) + 1
+        self.digits = np.frombuffer(b"".join(n.ljust(width) for n in numbers), np.uint8).reshape(-1, width)
+
+    def write_groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The groups as characters, and how many of them each token takes, those of A before those of B in each group.
+
+        Groups end before the tokens ``a_cuts`` and ``b_cuts``; nothing follows the groups ``last``.
+        """
+        n_a, n_b = (np.diff(cuts, prepend=0) for cuts in (a_cuts, b_cuts))
+        ids, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        ids[np.arange(len(a)) + np.repeat(b_cuts - n_b, n_a)] = a
+        ids[np.arange(len(b)) + np.repeat(a_cuts, n_b)] = b
+        marks[a_cuts + b_cuts - n_b - 1] = ord("|")
+        marks[a_cuts + b_cuts - 1] = ord(";")
+        written, sizes = self.digits[ids], self.n_digits[ids]
+        written[np.arange(len(ids)), sizes] = marks
+        sizes += 1
+        sizes[(a_cuts + b_cuts)[last] - 1] -= 1
+        return written[np.arange(written.shape[1]) < sizes[:, None]], sizes
 
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The whole text in tokens of A and of B, none if they do not hold the same bytes."""
@@ -98,26 +97,20 @@ class Aligner:
                 return a, np.array(b, "<u4")
         return np.zeros(0, "<u4"), np.zeros(0, "<u4")
 
-    def align(self, texts: list[str | None]) -> tuple[list[int], list[int], list[str], list[bytes]]:
-        """Numbers of tokens, groups and links of some texts.  Equal windows among them are looked up once."""
+    def align(self, texts: list[str | None]) -> pa.StructArray:
+        """Numbers of tokens, groups and links of some texts."""
         each = [self.tokens(t) for t in texts]
-        ids = [np.concatenate(x) for x in zip(*each)]
-        begins = [np.cumsum(sizes[x]) - sizes[x] for sizes, x in zip(self.sizes, ids)]
-        # Every text begins with a space in both, so no window reaches over two texts.
-        shared = np.intersect1d(*[at[spaced[x]] for at, spaced, x in zip(begins, self.spaced, ids)], assume_unique=True)
-        cuts = [np.append(np.searchsorted(at, shared), len(at)) for at in begins]
-        # Windows of one kind have the same ids; 64-bit hashes of both sequences tell the kinds apart.
-        a_kind, b_kind = (run_hashes(mix(x.astype(np.uint64) + np.uint64(1)), at[:-1], at[1:]) for x, at in zip(ids, cuts))
-        _, first, kind = np.unique(mix(a_kind) + b_kind, return_index=True, return_inverse=True)
-        (a_ids, a_cuts), (b_ids, b_cuts) = ((x.tobytes(), (4 * at).tolist()) for x, at in zip(ids, cuts))
-        found = [self.windows[a_ids[a_cuts[w]:a_cuts[w + 1]], b_ids[b_cuts[w]:b_cuts[w + 1]]] for w in first.tolist()]
-        groups, links = [g for g, _ in found], [x for _, x in found]
-
-        counts = [[len(x) for x in side] for side in zip(*each)]
-        bounds = np.searchsorted(cuts[0][:-1], np.cumsum([0, *counts[0]])).tolist()
-        kinds = kind.tolist()
-        of_text = [kinds[i:j] for i, j in zip(bounds, bounds[1:])]
-        return (*counts, [";".join(map(groups.__getitem__, k)) for k in of_text], [b"".join(map(links.__getitem__, k)) for k in of_text])
+        a, b = (np.concatenate(x) for x in zip(*each))
+        n_a, n_b = (np.array([len(x) for x in side]) for side in zip(*each))
+        # Both cover the same bytes of every text, so texts end together too.
+        _, a_last, b_last = np.intersect1d(*[np.cumsum(sizes[x]) for sizes, x in zip(self.sizes, (a, b))],
+                                           assume_unique=True, return_indices=True)
+        bounds = np.searchsorted(a_last, np.cumsum(np.append(0, n_a)))
+        written, sizes = self.write_groups(a, b, a_last + 1, b_last + 1, bounds[1:][n_a > 0] - 1)
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum(np.append(0, n_a + n_b))]
+        groups = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(ends), pa.py_buffer(written)).cast(pa.string())
+        links = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(a[a_last].astype(np.int64) << 32 | b[b_last]))
+        return pa.StructArray.from_arrays([pa.array(n_a), pa.array(n_b), groups, links], fields=list(_ALIGNMENT))
 
 
 @lru_cache(maxsize=2)
@@ -139,14 +132,9 @@ def align(text: Column, tokenizers: Broadcast) -> Column:
     """Of each text, its numbers of tokens, its groups as ``a1,a2|b1;a3|b2``, and one link for each group."""
 
     def run(texts: pa.Array) -> pa.Array:
-        aligner, parts = _aligner(*tokenizers.value), [pa.array([], _ALIGNMENT)]
-        for first in range(0, len(texts), PART):
-            n_a, n_b, groups, links = aligner.align(texts[first:first + PART].to_pylist())
-            ends = np.cumsum([0, *[len(x) // 8 for x in links]]).astype(np.int32)
-            each = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), "<i8")))
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), each], fields=list(_ALIGNMENT)))
-        return pa.concat_arrays(parts)
+        aligner = _aligner(*tokenizers.value)
+        parts = [aligner.align(texts[first:first + PART].to_pylist()) for first in range(0, len(texts), PART)]
+        return pa.concat_arrays([pa.array([], _ALIGNMENT), *parts])
 
     return F.arrow_udf(run, ALIGNMENT)(text)
 

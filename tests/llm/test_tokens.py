@@ -63,3 +63,17 @@ def test_no_texts(spark, tmp_path):
     spark.createDataFrame([], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.token_round_trip(spark, str(tmp_path)).count() == 0
     assert queries.token_alignment_counts(spark, str(tmp_path)).count() == 0
+
+
+def test_alignment_of_texts_side_by_side():
+    """Texts aligned together keep apart, also beside texts without tokens."""
+    texts = [None, "don't", "", "", "漢字 and words", " ", "a\nb", None]
+    files = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(FOLDER, name), "rb") as file:
+            files.append(file.read())
+    aligner = token_alignment.Aligner(*files)
+    together = aligner.align(texts).to_pylist()
+    assert together == [aligner.align([t]).to_pylist()[0] for t in texts]
+    assert [(r["n_a"], r["n_b"], r["groups"]) for r in together] == [
+        found[:3] for _, found in sorted(plain.alignments(dict(enumerate(texts)), FOLDER).items())]
