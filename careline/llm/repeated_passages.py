@@ -43,15 +43,20 @@ SORT_BYTES = 1 << 18
 GATHERED = 1 << 20
 #: Segments a task gathers before it sends them, so that equal ones are sent once.
 FOLDED = 1 << 18
-#: Bits of a filing hash that travel first.  Should two hashes share them, more is searched, and no more is found.
-FIRST_BITS = np.uint64((1 << 48) - 1)
+#: Bits of a filing hash that travel first, besides the part it is sent to.  Should two hashes share both, more is
+#: searched, and no more is found.
+FIRST_BITS = 32
+#: Bits of a filing hash that travel with segments.  The lower half is zero, which takes little room in a shuffle;
+#: segments of hashes that share the upper one are searched together.
+LATER_BITS = np.uint64(0xFFFFFFFF << 32)
 
 _RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RANGES = "array<struct<start:bigint,end:bigint>>"
 _SEGMENTS = pa.schema([("filed", pa.int64()), ("print", pa.int64()), ("first", pa.int64()), ("last", pa.int64()),
                        ("bytes", pa.binary())])
 _SENT = "filed bigint, first bigint, more bigint, bytes binary"
-_FOUND = pa.schema([("filed", pa.int64()), ("print", pa.int64()), ("first", pa.int64()), ("repeats", pa.list_(_RANGE))])
+_FOUND = pa.schema([("filed", pa.int64()), ("print", pa.int64()), ("first", pa.int64()), ("size", pa.int64()),
+                    ("repeats", pa.list_(_RANGE))])
 
 
 def _segments(block: Block) -> tuple[np.ndarray, ...]:
@@ -72,8 +77,13 @@ def _segments(block: Block) -> tuple[np.ndarray, ...]:
     return text[starts], starts, ends, smallest[starts], run_hashes(values, starts, ends)
 
 
+def _shorten(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """What travels first of filing hashes: the part as remainder, and ``FIRST_BITS`` more."""
+    return hashes % np.uint64(parts << FIRST_BITS)
+
+
 def _pack(filed: np.ndarray, texts: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Different pairs of filing hash and text, as one row of arrays for each of ``parts`` parts."""
+    """Different pairs of shortened filing hash and text, as one row of arrays for each of ``parts`` parts."""
     part = (filed % np.uint64(parts)).astype(np.int32)
     order = np.lexsort((filed, texts, part))
     filed, texts, part = filed[order], texts[order], part[order]
@@ -83,9 +93,8 @@ def _pack(filed: np.ndarray, texts: np.ndarray, parts: int) -> pa.RecordBatch:
     at = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     ends = pa.array(np.append(at, len(part)).astype(np.int32))
     return pa.RecordBatch.from_arrays(
-        [pa.array(part[at]), pa.ListArray.from_arrays(ends, pa.array((filed >> np.uint64(32)).astype(np.uint16).view(np.int16))),
-         pa.ListArray.from_arrays(ends, pa.array(filed.astype(np.uint32).view(np.int32))),
-         pa.ListArray.from_arrays(ends, pa.array(texts))], names=["part", "high", "low", "texts"])
+        [pa.array(part[at]), pa.ListArray.from_arrays(ends, pa.array((filed // np.uint64(parts)).astype(np.uint32).view(np.int32))),
+         pa.ListArray.from_arrays(ends, pa.array(texts))], names=["part", "rest", "texts"])
 
 
 def _filing_hashes(parts: int):
@@ -95,7 +104,7 @@ def _filing_hashes(parts: int):
             keys, row = batch["key"].to_numpy(), 0
             for block in blocks(batch["text"]):
                 of, _, _, hashes, _ = _segments(block)
-                filed.append(hashes & FIRST_BITS)
+                filed.append(_shorten(hashes, parts))
                 texts.append(keys[row:row + len(block)][of])
                 row, size = row + len(block), size + len(of)
                 if size >= GATHERED:
@@ -129,7 +138,7 @@ def _of_several_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(keys[emit]), pa.array(filed[emit])], names=["key", "filed"])
 
 
-def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, tuple[np.ndarray, ...]]]:
+def _wanted(batch: pa.RecordBatch, parts: int) -> Iterator[tuple[Block, np.ndarray, tuple[np.ndarray, ...]]]:
     """Blocks of a batch of texts, the row of each segment, and its segments under ``shared`` hashes."""
     row, lists = 0, batch["shared"]
     for block in blocks(batch["text"]):
@@ -139,21 +148,22 @@ def _wanted(batch: pa.RecordBatch) -> Iterator[tuple[Block, np.ndarray, tuple[np
         found = _segments(block)
         # A text's hashes differ from those of others in a block once its number is mixed in.
         salt = lambda of: mix(of.astype(np.uint64) + np.uint64(1))
-        inside = np.isin((found[3] & FIRST_BITS) ^ salt(found[0]), hashes ^ salt(of_hash))
-        found = tuple(x[inside] for x in found)
-        yield block, found[0] + row, found
+        inside = np.isin(_shorten(found[3], parts) ^ salt(found[0]), hashes ^ salt(of_hash))
+        of, starts, ends, filed, prints = (x[inside] for x in found)
+        yield block, of + row, (of, starts, ends, filed & LATER_BITS, prints)
         row += len(block)
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where each wanted segment of a text lies, with its filing hash and fingerprint."""
-    for batch in batches:
-        nth, ids = batch["nth"].to_numpy(), batch["id"].to_numpy()
-        for block, rows, (of, starts, ends, filed, prints) in _wanted(batch):
-            begin = block.offsets[of]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (nth[rows], ids[rows], starts - begin, ends - begin, filed.view(np.int64),
-                                       prints.view(np.int64))], names=["nth", "id", "start", "end", "filed", "print"])
+def _places(parts: int):
+    """Where each wanted segment of a text begins, with its filing hash and fingerprint."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nth, ids = batch["nth"].to_numpy(), batch["id"].to_numpy()
+            for block, rows, (of, starts, _, filed, prints) in _wanted(batch, parts):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (nth[rows], ids[rows], filed.view(np.int64), prints.view(np.int64),
+                                           starts - block.offsets[of])], names=["nth", "id", "filed", "print", "start"])
+    return send
 
 
 def _fold(rows: pa.Table) -> pa.RecordBatch:
@@ -174,24 +184,26 @@ def _sent(rows: pa.RecordBatch) -> pa.RecordBatch:
                                       names=["filed", "first", "more", "bytes"])
 
 
-def _segment_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segment_texts(parts: int):
     """The wanted segments of all texts, equal ones folded among each ``FOLDED`` of them."""
-    waiting, size = [], 0
-    for batch in batches:
-        ids = batch["id"].to_numpy()
-        for block, rows, (_, starts, ends, filed, prints) in _wanted(batch):
-            if not len(rows):
-                continue
-            whole, owner = block.data.tobytes(), pa.array(ids[rows])
-            waiting.append(_fold(pa.Table.from_arrays(
-                [pa.array(filed.view(np.int64)), pa.array(prints.view(np.int64)), owner, owner,
-                 pa.array([whole[s:e] for s, e in zip(starts.tolist(), ends.tolist())], pa.binary())], schema=_SEGMENTS)))
-            size += waiting[-1].num_rows
-            if size >= FOLDED:
-                yield _sent(_fold(pa.Table.from_batches(waiting)))
-                waiting, size = [], 0
-    if waiting:
-        yield _sent(_fold(pa.Table.from_batches(waiting)))
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            for block, rows, (_, starts, ends, filed, prints) in _wanted(batch, parts):
+                if not len(rows):
+                    continue
+                whole, owner = block.data.tobytes(), pa.array(ids[rows])
+                waiting.append(_fold(pa.Table.from_arrays(
+                    [pa.array(filed.view(np.int64)), pa.array(prints.view(np.int64)), owner, owner,
+                     pa.array([whole[s:e] for s, e in zip(starts.tolist(), ends.tolist())], pa.binary())], schema=_SEGMENTS)))
+                size += waiting[-1].num_rows
+                if size >= FOLDED:
+                    yield _sent(_fold(pa.Table.from_batches(waiting)))
+                    waiting, size = [], 0
+        if waiting:
+            yield _sent(_fold(pa.Table.from_batches(waiting)))
+    return send
 
 
 def repeats_within(segments: list[bytes], first: np.ndarray) -> list[list[dict]]:
@@ -269,6 +281,7 @@ def _judge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     new[1:] = (filed[1:] != filed[:-1]) | (prints[1:] != prints[:-1])
     at = np.flatnonzero(new)
     first, last, filed, prints = np.minimum.reduceat(first, at), np.maximum.reduceat(last, at), filed[at], prints[at]
+    sizes = np.diff(ends)[at]
     apart = filed[1:] != filed[:-1]
     alone = np.append(True, apart) & np.append(apart, True)
     repeats: dict[int, list[dict]] = {}
@@ -283,7 +296,7 @@ def _judge(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             repeats.update(zip(part.tolist(), repeats_between(texts[begin:k + 1], first[part])))
             total, begin = 0, k + 1
     keep = [k for k in range(len(at)) if first[k] < last[k] or repeats.get(k)]
-    yield pa.RecordBatch.from_arrays([pa.array(filed[keep]), pa.array(prints[keep]), pa.array(first[keep]),
+    yield pa.RecordBatch.from_arrays([pa.array(filed[keep]), pa.array(prints[keep]), pa.array(first[keep]), pa.array(sizes[keep]),
                                       pa.array([repeats.get(k, []) for k in keep], pa.list_(_RANGE))], schema=_FOUND)
 
 
@@ -337,9 +350,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     texts = docs.where(long_enough).groupBy(key.alias("key"), other.alias("other")).agg(F.min(id_).alias("id"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = docs.where(long_enough).select(key.alias("key"), text_.alias("text")) \
-        .mapInArrow(_filing_hashes(parts), "part int, high array<smallint>, low array<int>, texts array<bigint>") \
-        .repartitionById(parts, F.col("part")).select(F.inline(F.arrays_zip("high", "low", "texts"))) \
-        .select(F.expr("shiftleft(high & 65535L, 32) | (low & 4294967295L)").alias("filed"), F.col("texts").alias("key")) \
+        .mapInArrow(_filing_hashes(parts), "part int, rest array<int>, texts array<bigint>") \
+        .repartitionById(parts, F.col("part")).select("part", F.inline(F.arrays_zip("rest", "texts"))) \
+        .select((F.col("rest").bitwiseAND(F.lit(0xFFFFFFFF)) * parts + F.col("part")).alias("filed"), F.col("texts").alias("key")) \
         .sortWithinPartitions("filed", "key").mapInArrow(_of_several_texts, "key bigint, filed bigint")
     searched = texts.join(shared.groupBy("key").agg(F.collect_list("filed").alias("shared")), "key", "left") \
         .groupBy(F.col("id").alias(mark)).agg(F.sort_array(F.collect_list(F.struct("key", "other", "shared"))).alias("texts")) \
@@ -350,13 +363,13 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         .select(nth.alias("nth"), id_.alias("id"), text_.alias("text"),
                 F.element_at(f"{info}.texts", nth.cast("int"))["shared"].alias("shared"))
 
-    found = wanted.mapInArrow(_segment_texts, _SENT) \
+    found = wanted.mapInArrow(_segment_texts(parts), _SENT) \
         .repartition("filed").sortWithinPartitions("filed", "bytes") \
-        .mapInArrow(_find, f"filed bigint, print bigint, first bigint, repeats {_RANGES}")
-    places = wanted.mapInArrow(_places, "nth bigint, id bigint, start bigint, end bigint, filed bigint, print bigint")
+        .mapInArrow(_find, f"filed bigint, print bigint, first bigint, size bigint, repeats {_RANGES}")
+    places = wanted.mapInArrow(_places(parts), "nth bigint, id bigint, filed bigint, print bigint, start bigint")
     moved = F.transform("repeats", lambda r: F.struct((r["start"] + F.col("start")).alias("start"),
                                                       (r["end"] + F.col("start")).alias("end")))
-    ranges = F.when(F.col("id") > F.col("first"), F.array(F.struct("start", "end"))).otherwise(moved)
+    ranges = F.when(F.col("id") > F.col("first"), F.array(F.struct("start", (F.col("start") + F.col("size")).alias("end")))).otherwise(moved)
     by_id = places.join(found, ["filed", "print"]).select("nth", "id", F.explode(ranges).alias("range")) \
         .groupBy("id").agg(F.collect_set(F.struct("nth", "range.start", "range.end")).alias("ranges"))
     known = texts.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("key", "other"))).alias("texts")).join(by_id, "id", "left") \

@@ -6,11 +6,13 @@ import random
 
 import numpy as np
 import plain
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from careline.llm import queries
+from careline.llm import queries, repeated_passages as passages
 from careline.llm.repeated_passages import remove_repeats
 from careline.llm.suffixes import suffix_array
+from careline.llm.words import blocks
 
 SCHEMA = "doc_id bigint, text string, kept string"
 
@@ -67,3 +69,20 @@ def test_common_start_in_many_surroundings(spark):
     got = remove_repeats(docs)
     assert digest(got) == plain.repeated_bytes(rows)
     assert got.select("key", "_key", "least", "shared", "ranges", "id", "_info").distinct().collect() == [("own",) * 7]
+
+
+def test_texts_under_shared_hashes_are_searched_together(monkeypatch):
+    """Made-up texts, filed under so few different hashes that strangers meet: nothing more is found."""
+    monkeypatch.setattr(passages, "FIRST_BITS", 4)
+    monkeypatch.setattr(passages, "LATER_BITS", np.uint64(3 << 62))
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = letters(90)
+    segments = [t.encode() for t in (letters(60) + passage, passage + letters(60), letters(200))]
+    send, texts = passages._segment_texts(3), pa.array([s.decode() for s in segments])
+    shared = [sorted({int(h) % (3 << 4) for h in passages._segments(b)[3]}) for b in blocks(texts, 1)]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), texts, pa.array(shared, pa.list_(pa.int64()))], names=["id", "text", "shared"])
+    rows = pa.Table.from_batches(send(iter([batch]))).sort_by([("filed", "ascending"), ("bytes", "ascending")]).combine_chunks()
+    found = pa.Table.from_batches(passages._find(iter(rows.to_batches()))).to_pylist()
+    assert len(set(rows["filed"].to_pylist())) <= 4 < rows.num_rows
+    assert found and {r["first"] for r in found} <= {1, 2}
