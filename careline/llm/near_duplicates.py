@@ -16,6 +16,9 @@ one link for each two parts that it joins, and links are then followed across gr
 Groups with more than ``GROUP_SHINGLES`` shingles are dealt out as pairs of blocks, so no
 task holds a whole large group.
 
+Most texts have no near copy, so most need no shuffle.  A bitmap of bounded size, sent to all
+tasks, tells which rows cannot be among the wanted ids.  Only the others are joined by id.
+
 Defined results: texts without words have empty sets and link with nothing; texts of
 fewer words than a shingle are one shingle; rows with equal ids are taken as one document
 with the largest of its sets; rows with a null id are left out.
@@ -38,6 +41,9 @@ MIN_PERCENT = 75
 CHUNKS, WIDTH, ERRORS = 8, 4, 1
 #: Shingles of one block of a group; a task holds two blocks at most.
 GROUP_SHINGLES = 2_000_000
+#: Size of the bitmap of wanted ids: 2,000 parts of 4 KB, which with what Spark adds fit into 8 MB.
+#: The more ids there are, the more other rows get through; none is missed.
+ID_BITS = 2000 * 32768
 
 _SEEDS = np.random.default_rng(75).integers(1, 2**64, (2, CHUNKS * WIDTH), np.uint64) | np.uint64(1)
 _KEPT = list(combinations(range(WIDTH), WIDTH - ERRORS))
@@ -205,6 +211,24 @@ def _group_links(members: DataFrame, sets: DataFrame, min_percent: int) -> DataF
     return dealt.join(sets, "id").groupBy("leader", "low", "high").applyInArrow(link, "a bigint, b bigint")
 
 
+def guess_wanted(rows: DataFrame, id: str, wanted: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a column ``name``: true if ``id`` is in the only column of ``wanted``, false for most others.
+
+    Each wanted id sets one bit of a bitmap, so ``rows`` are told apart where they are.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_BITS)) + 1
+    held, at = fresh(rows, "_held"), F.bitmap_bit_position(bit(F.col(id)))
+    # Dealt by part of the bitmap first: otherwise every task would make parts of full size.
+    parts = wanted.select(bit(F.col(wanted.columns[0])).alias("bit")) \
+        .select(F.bitmap_bucket_number("bit").alias("part"), F.bitmap_bit_position("bit").alias("at")) \
+        .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")) \
+        .select(F.struct("part", "bits").alias(held))
+    byte = F.conv(F.hex(F.substring(F.col(f"{held}.bits"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(parts), F.bitmap_bucket_number(bit(F.col(id))) == F.col(f"{held}.part"), "left") \
+        .withColumn(name, F.col(id).isNotNull() & F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))) \
+        .drop(held)
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
                     min_percent: int = MIN_PERCENT) -> DataFrame:
     """``id``, its set's size ``n_shingles``, its component's smallest id, and whether it is that one."""
@@ -219,7 +243,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
     met = keyed.join(leaders, "key").where("leader < id").select("leader", F.explode(F.array("leader", "id")).alias("id"))
     members = checkpointed(met.distinct().join(full.select("id", "n"), "id").select("leader", "id", "n"))
 
-    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(members.select("id").distinct(), "id")
+    wanted = members.select("id").distinct()
+    texts = guess_wanted(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), "id", wanted, "wanted") \
+        .where("wanted").join(wanted, "id")
     sets = texts.select("id", shingle_hashes(F.col("text")).alias("shingles")) \
         .groupBy("id").agg(F.max_by("shingles", F.size("shingles")).alias("shingles"))
     labels = components(_group_links(members, sets, min_percent))
@@ -238,15 +264,18 @@ def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text"
     Rows with equal ids and texts are one document, of which one row stays.  Different texts
     under one id are documents of their own.  They are told apart by a 64-bit hash.
     """
-    key, mark = fresh(docs, "_document"), fresh(docs, "_kept")
+    key, changed, gone = fresh(docs, "_document"), fresh(docs, "_changed"), fresh(docs, "_gone")
     keyed = docs.withColumn(key, F.when(F.col(id).isNotNull(), F.xxhash64(F.col(id), F.col(text))))
     each = checkpointed(keyed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
                         .agg(F.min(id).alias("id"), F.count(F.lit(1)).alias("rows")))
     found = near_duplicates(keyed, key, text, **options).select(F.col(key).alias("key"), "component_id")
     kept = found.join(each, "key").groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")) \
-        .select(F.col("first.key").alias(mark))
-    out = keyed.join(kept, F.col(key) == F.col(mark), "left").where(F.col(key).isNull() | F.col(mark).isNotNull())
-    if not each.where("rows > 1").isEmpty():
-        # Rows without an id each get a number of their own, so none of them is dropped.
-        out = out.withColumn(mark, F.when(F.col(key).isNull(), F.monotonically_increasing_id())).dropDuplicates([key, mark])
-    return out.drop(key, mark)
+        .select("first.key", F.lit(True).alias("kept"))
+    # Documents of which some row goes; all other rows stay as they are.
+    cut = checkpointed(each.join(kept, "key", "left").where("kept is null or rows > 1").select("key", "kept"))
+    rows = guess_wanted(keyed, key, cut.select("key"), changed)
+    left = rows.where(changed).join(cut.where("kept is null").select(F.col("key").alias(gone)),
+                                    F.col(key) == F.col(gone), "left_anti")
+    if not cut.where("kept").isEmpty():
+        left = left.dropDuplicates([key])
+    return rows.where(~F.col(changed)).unionByName(left).drop(key, changed)
