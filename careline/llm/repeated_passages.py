@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from careline.llm.columns import fresh
 from careline.llm.suffixes import suffix_array
-from careline.llm.words import BYTE_VALUES, Block, blocks, mix, run_hashes
+from careline.llm.words import BYTE_VALUES, Block, blocks, mix, run_hashes, window_hashes
 
 LENGTH = 50
 #: Length of the short strings whose smallest hash files a long one.
@@ -64,17 +64,20 @@ def _segments(block: Block) -> tuple[np.ndarray, ...]:
     data, n = block.data, len(block.data) - LENGTH + 1
     if n < 1:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    values, at = BYTE_VALUES[data], np.arange(len(data) - SHORT + 1)
-    smallest, width = run_hashes(values, at, at + SHORT), 1
+    values = BYTE_VALUES[data]
+    smallest, width = window_hashes(values, SHORT), 1
     while width < LENGTH - SHORT + 1:
         step = min(width, LENGTH - SHORT + 1 - width)
         smallest, width = np.minimum(smallest[:-step], smallest[step:]), width + step
-    text = np.repeat(np.arange(len(block)), np.diff(block.offsets))
-    whole = text[:n] == text[LENGTH - 1:]
-    same = (smallest[1:] == smallest[:-1]) & whole[1:] & whole[:-1] & (text[1:n] == text[:n - 1])
-    starts = np.flatnonzero(whole & ~np.concatenate([[False], same]))
-    ends = np.flatnonzero(whole & ~np.concatenate([same, [False]])) + LENGTH
-    return text[starts], starts, ends, smallest[starts], run_hashes(values, starts, ends)
+    # Strings that begin in the last bytes of a text would reach into the next one.
+    whole, edges = np.ones(n, bool), np.unique(block.offsets[1:-1])
+    for back in range(1, LENGTH):
+        at = edges - back
+        whole[at[(at >= 0) & (at < n)]] = False
+    same = (smallest[1:] == smallest[:-1]) & whole[1:] & whole[:-1]
+    starts = np.flatnonzero(whole & ~np.append(False, same))
+    ends = np.flatnonzero(whole & ~np.append(same, False)) + LENGTH
+    return np.searchsorted(block.offsets, starts, "right") - 1, starts, ends, smallest[starts], run_hashes(values, starts, ends)
 
 
 def _shorten(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -116,7 +119,7 @@ def _filing_hashes(parts: int):
 
 
 def _of_several_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows, sorted by ``filed`` and ``key``, whose filing hash has several keys; each once.
+    """The rows, sorted by ``filed``, whose filing hash has several keys; each once in a batch.
 
     Only the last row is carried from batch to batch, however many texts share a hash.
     """
@@ -127,6 +130,13 @@ def _of_several_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         filed, keys = batch["filed"].to_numpy(), batch["key"].to_numpy()
         if carried:
             filed, keys = np.append(carried[0], filed), np.append(carried[1], keys)
+        # Most hashes stand alone; the others' keys are put in order.  The last hash stays, as it may go on.
+        same = filed[1:] == filed[:-1]
+        kept = np.append(False, same) | np.append(same, True)
+        kept[0] = True
+        filed, keys = filed[kept], keys[kept]
+        order = np.lexsort((keys, filed))
+        filed, keys = filed[order], keys[order]
         new = np.append(True, (filed[1:] != filed[:-1]) | (keys[1:] != keys[:-1]))
         filed, keys = filed[new], keys[new]
         group = np.cumsum(np.append(True, filed[1:] != filed[:-1])) - 1
@@ -260,7 +270,9 @@ def repeats_between(segments: list[bytes], first: np.ndarray) -> list[list[dict]
     least: dict[bytes, int] = {}
     for text, id in zip(cut, first[of].tolist()):
         least[text] = min(id, least.get(text, id))
-    inner = dict(zip(least, repeats_within(list(least), np.array(list(least.values())))))
+    # Folded texts have less in common than before, so they are cut again while that leaves much less to sort.
+    search = repeats_between if 4 * sum(map(len, least)) <= 3 * len(values) else repeats_within
+    inner = dict(zip(least, search(list(least), np.array(list(least.values())))))
     for k, text, offset, id in zip(of.tolist(), cut, (lo - begins[of]).tolist(), first[of].tolist()):
         ranges = [{"start": 0, "end": len(text)}] if id > least[text] else inner[text]
         out[k] = [{"start": r["start"] + offset, "end": r["end"] + offset} for r in ranges]
@@ -351,9 +363,9 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = docs.where(long_enough).select(key.alias("key"), text_.alias("text")) \
         .mapInArrow(_filing_hashes(parts), "part int, rest array<int>, texts array<bigint>") \
-        .repartitionById(parts, F.col("part")).select("part", F.inline(F.arrays_zip("rest", "texts"))) \
-        .select((F.col("rest").bitwiseAND(F.lit(0xFFFFFFFF)) * parts + F.col("part")).alias("filed"), F.col("texts").alias("key")) \
-        .sortWithinPartitions("filed", "key").mapInArrow(_of_several_texts, "key bigint, filed bigint")
+        .repartitionById(parts, F.col("part")).select("part", "texts", F.posexplode("rest").alias("at", "rest")) \
+        .select((F.col("rest").bitwiseAND(F.lit(0xFFFFFFFF)) * parts + F.col("part")).alias("filed"), F.get("texts", "at").alias("key")) \
+        .sortWithinPartitions("filed").mapInArrow(_of_several_texts, "key bigint, filed bigint")
     searched = texts.join(shared.groupBy("key").agg(F.collect_list("filed").alias("shared")), "key", "left") \
         .groupBy(F.col("id").alias(mark)).agg(F.sort_array(F.collect_list(F.struct("key", "other", "shared"))).alias("texts")) \
         .select(mark, F.struct("texts").alias(info))

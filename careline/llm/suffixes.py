@@ -30,6 +30,25 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     last = n - 1
     while last >= 0:
         first = group[order[last]]
+        if first == last:
+            # Most groups hold one suffix, and so move one at most.
+            i = order[last]
+            done[i] = 1
+            j, passed = i - 1, [i]
+            while j >= 0 and done[j]:
+                passed.append(j)
+                j = skip[j]
+            for p in passed:
+                skip[p] = j
+            previous[i] = j
+            if j >= 0 and size[old := group[j]] > 1:
+                size[old] -= 1
+                to, at = old + size[old], place[j]
+                other = order[to]
+                order[to], order[at], place[j], place[other] = j, other, to, at
+                size[to], group[j] = 1, to
+            last -= 1
+            continue
         members = sorted(order[first:last + 1])
         pointers: dict[int, int] = {}
         for i in members:

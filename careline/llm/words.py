@@ -65,6 +65,14 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """What ``run_hashes`` gives for every run of ``length`` values, from the first on."""
+    up, down = powers(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * down[:len(values) - length + 1])
+
+
 @dataclass
 class Block:
     """Some texts of a column: their bytes end to end, and where each begins."""

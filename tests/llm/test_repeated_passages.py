@@ -71,6 +71,17 @@ def test_common_start_in_many_surroundings(spark):
     assert got.select("key", "_key", "least", "shared", "ranges", "id", "_info").distinct().collect() == [("own",) * 7]
 
 
+def test_one_passage_in_several_surroundings_is_not_sorted(monkeypatch):
+    """Made-up texts: what a passage's surroundings have in common by chance is cut off before suffixes are sorted."""
+    sorted_texts = []
+    search = passages.repeats_within
+    monkeypatch.setattr(passages, "repeats_within", lambda texts, first: sorted_texts.extend(texts) or search(texts, first))
+    passage = "".join(random.Random(7).choice("abcdefgh ") for _ in range(90)).encode()
+    found = passages.repeats_between([b"12" + passage, b"34" + passage, b"52" + passage], np.array([1, 2, 3]))
+    assert found == [[], [{"start": 2, "end": 92}], [{"start": 1, "end": 92}]]
+    assert not sorted_texts
+
+
 def test_texts_under_shared_hashes_are_searched_together(monkeypatch):
     """Made-up texts, filed under so few different hashes that strangers meet: nothing more is found."""
     monkeypatch.setattr(passages, "FIRST_BITS", 4)
