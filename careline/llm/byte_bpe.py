@@ -8,6 +8,10 @@ going through the match again.  Joining a pair changes the pairs beside it; what
 buckets still say about those is skipped when its turn comes.  A match of *n* bytes takes
 about *n* steps, however long it is.  Matches are remembered while they are short.
 
+The short matches that some texts bring up for the first time are joined together.  Their
+pairs lie in common buckets, one for each run of neighbouring ranks, and a bitmap tells the
+first that holds something.  Each match joins the lowest of its pairs there, all matches at once.
+
 Token ids are one binary value per text, each id in four bytes, lowest byte first.
 
 Defined results: a null text is empty and gives no tokens, as does an empty one; strings
@@ -18,6 +22,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -53,6 +58,14 @@ WORD_MASK = (1 << WORD_BITS) - 1
 REMEMBERED, SHORT = 250_000, 40
 #: Characters of a text that are split at a time.
 PART_CHARS = 1 << 20
+#: Characters of texts whose new matches are joined together.
+TOGETHER_CHARS = 1 << 21
+#: So many of them at most, which bounds memory where texts hold few spaces.
+TOGETHER = 50_000
+#: Ranks in one bucket of matches that are joined together, as a power of two.
+BUCKET_BITS = 8
+#: The rank of a pair that is no token.
+NO_RANK = np.iinfo(np.int32).max
 
 
 class Coder:
@@ -64,6 +77,13 @@ class Coder:
         self.packed = {token: i.to_bytes(4, "little") for token, i in ranks.items()}
         self.words = [0] * ((max(ranks.values()) >> WORD_BITS) + 1)
         self.tokens = {i: token for token, i in ranks.items()}
+        # Tokens by the two tokens they can be joined from.  Bytes that are no tokens get numbers behind all ranks.
+        self.end = max(ranks.values()) + 1
+        numbers = {bytes([b]): self.end + b for b in range(256)} | ranks
+        self.bytes = np.array([numbers[bytes([b])] for b in range(256)], np.int32)
+        joined = sorted((numbers[token[:k]] << 32 | numbers[token[k:]], i) for token, i in ranks.items()
+                        for k in range(1, len(token)) if token[:k] in numbers and token[k:] in numbers)
+        self.joined, self.joined_ranks = (np.array(x) for x in zip(*joined, (NO_RANK << 32, NO_RANK)))
         self.split = regex.compile(PATTERN)
         self.split_exactly, self.later = regex.compile(_EXACT, regex.V1), re.compile(f"[{LATER}]")
 
@@ -116,6 +136,67 @@ class Coder:
             i = after[i]
         return b"".join(ids)
 
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.joined, pairs)
+        return np.where(self.joined[at] == pairs, self.joined_ranks[at], NO_RANK)
+
+    def join_all(self, matches: list[str]) -> list[bytes]:
+        """What ``join`` gives for each match.  A token is known by the position of its first byte in all of them."""
+        pieces = [m.encode() for m in matches]
+        several = [p for p in pieces if p not in self.packed]
+        if not several:
+            return [self.packed[p] for p in pieces]
+        sizes = np.array([len(p) for p in several])
+        n = int(sizes.sum())
+        # The last place stands for what lies before the first match and behind the last.
+        owner = np.append(np.repeat(np.arange(len(several), dtype=np.int32), sizes), np.int32(-1))
+        tokens = np.append(self.bytes[np.frombuffer(b"".join(several), np.uint8)], np.int32(0))
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        ranks, alive = np.full(n + 1, NO_RANK, np.int32), np.ones(n, bool)
+        buckets: dict[int, list[np.ndarray]] = {}
+        filled, changed = 0, np.flatnonzero(owner[1:] == owner[:-1])
+        ranks[changed] = self.pair_ranks(tokens[changed], tokens[changed + 1])
+        while True:
+            changed = changed[ranks[changed] != NO_RANK]
+            of = ranks[changed] >> BUCKET_BITS
+            order = np.argsort(of, kind="stable")
+            changed, of = changed[order], of[order]
+            cuts = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(of) else of
+            for bucket, start, end in zip(of[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(of)]):
+                buckets.setdefault(bucket, []).append(changed[start:end])
+                filled |= 1 << bucket
+            if not filled:
+                break
+            bucket = (filled & -filled).bit_length() - 1
+            filled &= filled - 1
+            at = np.concatenate(buckets.pop(bucket))
+            at = np.sort(at[ranks[at] >> BUCKET_BITS == bucket])
+            at = at[np.append(True, at[1:] != at[:-1])[:len(at)]]
+            if not len(at):
+                changed = at
+                continue
+            first = np.flatnonzero(np.append(True, owner[at][1:] != owner[at][:-1]))
+            lowest = np.repeat(np.minimum.reduceat(ranks[at], first), np.diff(np.append(first, len(at))))
+            i = at[ranks[at] == lowest]
+            i = i[np.append(True, owner[i][1:] != owner[i][:-1])]
+            second = after[i]
+            end, left = after[second], before[i]
+            tokens[i], after[i], before[end] = ranks[i], end, i
+            alive[second], ranks[second] = False, NO_RANK
+            ranks[i] = np.where(owner[end] == owner[i], self.pair_ranks(tokens[i], tokens[end]), NO_RANK)
+            inside = owner[left] == owner[i]
+            left, right = left[inside], i[inside]
+            ranks[left] = self.pair_ranks(tokens[left], tokens[right])
+            changed = np.concatenate([at, left])
+        ids = tokens[:-1][alive]
+        if (ids >= self.end).any():
+            raise KeyError("a byte that is no token")
+        ends = (4 * np.cumsum(np.bincount(owner[:-1][alive]))).tolist()
+        packed = ids.astype("<u4").tobytes()
+        found = iter([packed[a:b] for a, b in zip([0, *ends], ends)])
+        return [self.packed[p] if p in self.packed else next(found) for p in pieces]
+
     def matches(self, text: str):
         """The matches of the split pattern, in lists of limited size."""
         split = self.split if text.isascii() or not self.later.search(text) else self.split_exactly
@@ -132,7 +213,29 @@ class Coder:
         yield part
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(b"".join(map(self.known.__getitem__, part)) for part in self.matches(text or ""))
+        return b"".join(ids for part in self.matches(text or "") for ids in self.encode_parts([part]))
+
+    def encode_parts(self, parts: list[list[str]]) -> list[bytes]:
+        """The packed ids of each list of matches."""
+        self.known.learn(set().union(*parts), lambda new: (
+            ids for first in range(0, len(new), TOGETHER) for ids in self.join_all(new[first:first + TOGETHER])))
+        return [b"".join(map(self.known.__getitem__, part)) for part in parts]
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """What ``encode`` gives for each text."""
+        parts, size = [], 0
+        for text in texts:
+            if len(text or "") > PART_CHARS:
+                yield from self.encode_parts(parts)
+                yield self.encode(text)
+                parts, size = [], 0
+                continue
+            parts += self.matches(text or "")
+            size += len(text or "")
+            if size >= TOGETHER_CHARS:
+                yield from self.encode_parts(parts)
+                parts, size = [], 0
+        yield from self.encode_parts(parts)
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
@@ -155,7 +258,7 @@ def encode(text: Column, ranks: Broadcast) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks.value)
-        return pa.array((coder.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
+        return pa.array(coder.encode_all(t.as_py() for t in texts), pa.binary(), size=len(texts))
 
     return F.arrow_udf(run, "binary").asNondeterministic()(text)
 
@@ -175,7 +278,7 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks.value)
-        ids = pa.array((coder.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
+        ids = pa.array(coder.encode_all(t.as_py() for t in texts), pa.binary(), size=len(texts))
         decoded = pa.array((coder.decode(i.as_py()) for i in ids), pa.binary(), size=len(texts))
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 

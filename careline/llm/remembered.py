@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 
 
 class Remembered(dict):
@@ -19,7 +19,17 @@ class Remembered(dict):
         if not self.small(key):
             return self.make(key)
         if len(self) >= self.size:
-            self.older = dict(self)
-            self.clear()
+            self.age()
         found = self[key] = self.older[key] if key in self.older else self.make(key)
         return found
+
+    def age(self) -> None:
+        self.older = dict(self)
+        self.clear()
+
+    def learn(self, keys: set, make_all: Callable[[list], Iterable]) -> None:
+        """Make the results of all small new arguments at once."""
+        new = [key for key in keys.difference(self, self.older) if self.small(key)]
+        if len(self) + len(new) > self.size:
+            self.age()
+        self.update(zip(new, make_all(new)))

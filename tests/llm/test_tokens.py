@@ -38,6 +38,16 @@ def test_ids_equal_those_of_the_library(spark):
         assert bytes(back).decode() == (texts[i] or "")
 
 
+def test_matches_joined_together():
+    """Made-up matches get the same ids together as each gets alone, also where equal pairs overlap."""
+    with open(RANKS, "rb") as file:
+        coder = byte_bpe.Coder({base64.b64decode(a): int(b) for a, b in map(bytes.split, file)})
+    rng = random.Random(6)
+    pools = ["etaoinsrh", "aA1!' ", "ab", "a", "éßñ漢字"]
+    matches = [" the", "x", *["".join(rng.choice(pool) for _ in range(rng.randint(1, 40))) for pool in pools for _ in range(300)]]
+    assert coder.join_all(matches) == [coder.join(m.encode()) for m in matches]
+
+
 def test_round_trip_of_a_table(spark, small_tables):
     texts = {r.doc_id: r.text for r in queries.table(spark, small_tables, "documents").select("doc_id", "text").collect()}
     got = {r.doc_id: r for r in queries.token_round_trip(spark, small_tables).collect()}
